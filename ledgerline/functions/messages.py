@@ -35,6 +35,11 @@ def has_string(variant: Column, path: str) -> Column:
     return F.coalesce(_field_type(variant, path) == F.lit("STRING"), F.lit(False))
 
 
+def has_string_or_null(variant: Column, path: str) -> Column:
+    """The field is present and holds a string or JSON null."""
+    return F.coalesce(_field_type(variant, path).isin("STRING", "VOID"), F.lit(False))
+
+
 def has_number(variant: Column, path: str) -> Column:
     kind = _field_type(variant, path)
     return F.coalesce(kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL("), F.lit(False))
@@ -46,10 +51,15 @@ def message_id(variant: Column) -> Column:
                   F.try_variant_get(variant, "$.id", "bigint"))
 
 
-def rejection_reason(variant: Column) -> Column:
-    """'undecodable', 'missing_id', 'missing_field', or NULL for a valid login."""
-    complete = (has_string(variant, "$.user") & has_string(variant, "$.event")
-                & has_number(variant, "$.timestamp"))
+def rejection_reason(variant: Column, nullable: tuple[str, ...] = ()) -> Column:
+    """'undecodable', 'missing_id', 'missing_field', or NULL for a valid login.
+
+    ``nullable`` names text fields ('user', 'event') that may hold JSON null,
+    for producers that publish a missing value as null.
+    """
+    def text(name: str) -> Column:
+        return has_string_or_null(variant, f"$.{name}") if name in nullable else has_string(variant, f"$.{name}")
+    complete = text("user") & text("event") & has_number(variant, "$.timestamp")
     return (F.when(~is_object(variant), "undecodable")
             .when(~has_integer(variant, "$.id"), "missing_id")
             .when(~complete, "missing_field"))

@@ -59,8 +59,12 @@ def status_counts(outbox: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.min("event_time").alias("oldest_event_time")))
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Messages with their decoded fields and rejection reason (NULL if valid)."""
+def decode(messages: DataFrame, nullable: tuple[str, ...] = ()) -> DataFrame:
+    """Messages with their decoded fields and rejection reason (NULL if valid).
+
+    ``nullable`` lists text fields that may be JSON null (see
+    :func:`ledgerline.functions.messages.rejection_reason`).
+    """
     v = msg.parsed_value(F.col("value"))
     return messages.select(
         "msg_partition", "msg_offset", "msg_time",
@@ -68,7 +72,7 @@ def decode(messages: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.user", "string").alias("username"),
         F.try_variant_get(v, "$.event", "string").alias("event_type"),
         msg.epoch_seconds_floor(v).alias("event_time"),
-        msg.rejection_reason(v).alias("reason"))
+        msg.rejection_reason(v, nullable).alias("reason"))
 
 
 def valid_logins(decoded: DataFrame) -> DataFrame:

@@ -70,9 +70,10 @@ SELECT id, username, event_type, event_time, CASE WHEN sent_to_kafka = false THE
 """
 
 
-def load_messages(spark: SparkSession, messages_stream: DataFrame, run_dir: str) -> DataFrame:
+def load_messages(spark: SparkSession, messages_stream: DataFrame, run_dir: str,
+                  nullable: tuple[str, ...] = ()) -> DataFrame:
     srelay.wait_all(srelay.start_login_loader(messages_stream, f"{run_dir}/sink", f"{run_dir}/quarantine",
-                                              f"{run_dir}/checkpoints"))
+                                              f"{run_dir}/checkpoints", nullable=nullable))
     return spark.read.parquet(f"{run_dir}/sink")
 
 
@@ -157,7 +158,9 @@ def relay_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     outbox = read_table(spark, tables_dir, OUTBOX)
     publish(spark, outbox, f"{run}/topic", f"{run}/sent_ledger", f"{run}/increment")
     messages = folder_stream(spark, f"{run}/topic", TOPIC_SCHEMA)
-    return load_messages(spark, messages, f"{run}/load")
+    # This publisher writes a missing user or event as JSON null; such logins
+    # are still delivered, byte for byte.  Only a missing time quarantines.
+    return load_messages(spark, messages, f"{run}/load", nullable=("user", "event"))
 
 
 RELAY_LOGINS_SQL = """

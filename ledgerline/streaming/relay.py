@@ -11,7 +11,8 @@ SINK_COLUMNS = ["id", "username", "event_type", "event_time"]
 
 
 def start_login_loader(messages: DataFrame, sink_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, processing_time: str | None = None) -> list[StreamingQuery]:
+                       available_now: bool = True, processing_time: str | None = None,
+                       nullable: tuple[str, ...] = ()) -> list[StreamingQuery]:
     """Start the two queries that load valid logins and quarantine the rest.
 
     Valid messages are deduplicated on id across all batches by the
@@ -19,7 +20,7 @@ def start_login_loader(messages: DataFrame, sink_dir: str, quarantine_dir: str,
     state live in ``checkpoint_dir`` so a restart neither loses nor repeats
     rows.  The file sinks commit each batch atomically through their logs.
     """
-    decoded = rl.decode(messages)
+    decoded = rl.decode(messages, nullable)
     valid = rl.valid_logins(decoded).dropDuplicates(["id"]).select(*SINK_COLUMNS)
     queries = []
     for name, df, out in (("sink", valid, sink_dir), ("quarantine", rl.quarantine(decoded), quarantine_dir)):
