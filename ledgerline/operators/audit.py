@@ -98,6 +98,14 @@ def previous_day_rows(df: DataFrame, ts: str, as_of: str | datetime) -> DataFram
     return df.where((F.col(ts) >= day_start - F.make_dt_interval(F.lit(1))) & (F.col(ts) < day_start))
 
 
+def _numbered(changes: Column, number: int) -> Column:
+    """Prefix each (field, old, new) entry with its statement number."""
+    label = F.lit(number)
+    return F.transform(changes, lambda c: F.struct(
+        label.alias("statement_no"), c.field_changed.alias("field_changed"),
+        c.old_value.alias("old_value"), c.new_value.alias("new_value")))
+
+
 @dataclass(frozen=True)
 class Statement:
     """An UPDATE: rows where ``condition`` holds get the ``assignments``.
@@ -136,11 +144,12 @@ def replay_statements(users: DataFrame, statements: Sequence[Statement], as_of:
         df = df.withColumns(new_values)
         if "updated_at" in users.columns:
             df = df.withColumn("updated_at", F.when(F.col(match_col), stamp).otherwise(F.col("updated_at")))
-        changes = changed_fields({f: F.col(renamed[f]) for f in fields}, {f: F.col(f) for f in fields}, fields)
+        after = {f: f"_s{number}_new_{f}" for f in fields}
+        df = df.withColumns({after[f]: F.col(f) for f in fields})
+        changes = changed_fields({f: F.col(renamed[f]) for f in fields}, {f: F.col(after[f]) for f in fields},
+                                 fields)
         # Unmatched rows keep their values, so only matched rows show changes.
-        audits.append(F.transform(changes, lambda c, n=number: F.struct(
-            F.lit(n).alias("statement_no"), c.field_changed.alias("field_changed"),
-            c.old_value.alias("old_value"), c.new_value.alias("new_value"))))
+        audits.append(_numbered(changes, number))
     wide = df
     new_users = wide.select(*users.columns)
     audit = (wide.select(F.col(key).alias("user_id"), F.inline(F.flatten(F.array(*audits))))
