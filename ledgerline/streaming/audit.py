@@ -5,6 +5,10 @@ role), kept in Spark's state store across micro-batches and restarts.  Each
 batch's writes of a user are diffed against that state and against each
 other, vectorised in pandas per user group, and appended to a file sink
 whose commit log makes every audit row appear exactly once.
+
+The stream must deliver each user's writes in version order across
+micro-batches (a landing folder filled in commit order does); a write older
+than the user's remembered one is not audited again.
 """
 
 from __future__ import annotations
