@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import wall_clock
+from ledgerline.operators.skew import DEFAULT_MIN_ROWS, with_previous
 
 AUDITED_FIELDS = ("name", "email", "role")
 AUDIT_COLUMNS = ["version_id", "user_id", "changed_at", "changed_by", "field_changed",
@@ -45,20 +46,20 @@ def changed_fields(old: dict[str, Column], new: dict[str, Column],
     return F.filter(F.array(*[F.when(c, e) for c, e in zip(changed, entries)]), lambda x: x.isNotNull())
 
 
-def field_changes(versions: DataFrame, fields: Sequence[str] = AUDITED_FIELDS) -> DataFrame:
+def field_changes(versions: DataFrame, fields: Sequence[str] = AUDITED_FIELDS,
+                  hot_min_rows: int = DEFAULT_MIN_ROWS, bucket_width: int = 1 << 20) -> DataFrame:
     """One audit row per (write, changed field), each write against the user's previous one.
 
     The first write of a user (its insert) and writes that change nothing
-    give no rows.
+    give no rows.  The previous write is found per user in version order;
+    users with at least ``hot_min_rows`` writes are split into version ranges
+    of ``bucket_width`` so that no task holds one user's whole history.
     """
-    by_user = Window.partitionBy("user_id").orderBy("version_id")
-    with_prev = versions.select(
-        "version_id", "user_id", "updated_at", "changed_by", *fields,
-        F.lag("version_id").over(by_user).alias("_prev_version"),
-        *[F.lag(f).over(by_user).alias(f"_prev_{f}") for f in fields])
+    base = versions.select("version_id", "user_id", "updated_at", "changed_by", *fields)
+    with_prev = with_previous(base, "user_id", "version_id", list(fields), bucket_width, hot_min_rows)
     old = {f: F.col(f"_prev_{f}") for f in fields}
     new = {f: F.col(f) for f in fields}
-    return (with_prev.where(F.col("_prev_version").isNotNull())
+    return (with_prev.where(F.col("_prev_version_id").isNotNull())
             .select("version_id", "user_id", F.col("updated_at").alias("changed_at"), "changed_by",
                     F.inline(changed_fields(old, new, fields))))
 
