@@ -27,40 +27,44 @@ AUDIT_SCHEMA = ("version_id BIGINT, user_id BIGINT, changed_at TIMESTAMP_NTZ, ch
 STATE_SCHEMA = "version_id BIGINT, name STRING, email STRING, role STRING"
 
 
-def _differs(old: pd.Series, new: pd.Series) -> pd.Series:
-    both_null = old.isna() & new.isna()
-    equal = (old == new) & old.notna() & new.notna()
-    return ~(both_null | equal)
+def _same(a, b) -> bool:
+    """Null-safe equality of two stored values (NaN stands for a missing value)."""
+    a_missing = a is None or (isinstance(a, float) and a != a)
+    b_missing = b is None or (isinstance(b, float) and b != b)
+    return (a_missing and b_missing) or (not a_missing and not b_missing and a == b)
 
 
 def audit_user_writes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Audit rows of one user's new writes; remembers the user's last write."""
-    writes = pd.concat(list(batches), ignore_index=True).sort_values("version_id", kind="stable")
-    if state.exists:
-        last = state.get
-        writes = writes[writes["version_id"] > last[0]]
-        prev = pd.DataFrame([{"version_id": last[0], "name": last[1], "email": last[2], "role": last[3]}])
-    else:
-        prev = writes.iloc[:0][["version_id", *AUDITED_FIELDS]]
-    if writes.empty:
-        return
-    history = pd.concat([prev, writes[["version_id", *AUDITED_FIELDS]]], ignore_index=True)
-    shifted = history.shift(1).iloc[len(prev):].reset_index(drop=True)
-    current = writes.reset_index(drop=True)
-    has_prev = shifted["version_id"].notna()
-    parts = []
-    for f in AUDITED_FIELDS:
-        mask = has_prev & _differs(shifted[f].astype(object), current[f].astype(object))
-        if mask.any():
-            rows = current[mask]
-            parts.append(pd.DataFrame({
-                "version_id": rows["version_id"].values, "user_id": rows["user_id"].values,
-                "changed_at": rows["updated_at"].values, "changed_by": rows["changed_by"].values,
-                "field_changed": f, "old_value": shifted.loc[mask, f].values, "new_value": rows[f].values}))
-    newest = current.iloc[-1]
-    state.update((int(newest["version_id"]), newest["name"], newest["email"], newest["role"]))
-    if parts:
-        yield pd.concat(parts, ignore_index=True)[AUDIT_COLUMNS]
+    """Audit rows of one user's new writes; remembers the user's last write.
+
+    A user's writes in one micro-batch are few, so they are walked as plain
+    tuples: for each write, every audited field that differs null-safely from
+    the previous write gives one row.
+    """
+    frames = list(batches)
+    writes = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    cols = ["version_id", "user_id", "updated_at", "changed_by", *AUDITED_FIELDS]
+    records = sorted(zip(*(writes[c].tolist() for c in cols)), key=lambda r: r[0])
+    prev = tuple(state.get) if state.exists else None
+    out = {c: [] for c in AUDIT_COLUMNS}
+    for version_id, user_id, updated_at, changed_by, *values in records:
+        if prev is not None and version_id <= prev[0]:
+            continue
+        if prev is not None:
+            for field_name, old, new in zip(AUDITED_FIELDS, prev[1:], values):
+                if not _same(old, new):
+                    out["version_id"].append(version_id)
+                    out["user_id"].append(user_id)
+                    out["changed_at"].append(updated_at)
+                    out["changed_by"].append(changed_by)
+                    out["field_changed"].append(field_name)
+                    out["old_value"].append(None if old != old else old)
+                    out["new_value"].append(None if new != new else new)
+        prev = (version_id, *values)
+    if prev is not None:
+        state.update(tuple(None if (isinstance(v, float) and v != v) else v for v in prev))
+    if out["version_id"]:
+        yield pd.DataFrame(out)
 
 
 def start_field_audit(writes: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True,
