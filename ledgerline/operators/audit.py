@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import wall_clock
@@ -157,3 +157,27 @@ def replay_statements(users: DataFrame, statements: Sequence[Statement], as_of:
              .select("statement_no", "user_id", stamp.alias("changed_at"), F.lit(actor).alias("changed_by"),
                      "field_changed", "old_value", "new_value"))
     return new_users, audit
+
+
+def reconcile_logs(derived: DataFrame, log: DataFrame) -> DataFrame:
+    """Pair audit rows derived from the write history with a stored audit log.
+
+    Rows pair when user, field, time and both values agree (values compared
+    null-safely); repeated identical rows pair one to one.  Each row of
+    either side comes out once with status 'matched', 'only_in_log' or
+    'only_derived'.
+    """
+    keys = ["user_id", "field_changed", "changed_at", "old_value", "new_value"]
+
+    def numbered(df: DataFrame, side: str) -> DataFrame:
+        occurrence = Window.partitionBy(*keys).orderBy(F.lit(1))
+        return (df.select(*keys).withColumn("_n", F.row_number().over(occurrence))
+                .withColumn(side, F.lit(True)))
+
+    d, lg = numbered(derived, "_derived").alias("d"), numbered(log, "_log").alias("l")
+    cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys] + [F.col("d._n") == F.col("l._n")]
+    joined = d.join(lg, cond, "full_outer")
+    status = (F.when(F.col("d._derived") & F.col("l._log"), "matched")
+              .when(F.col("l._log"), "only_in_log").otherwise("only_derived"))
+    return joined.select(*[F.coalesce(F.col(f"d.{k}"), F.col(f"l.{k}")).alias(k) for k in keys],
+                         status.alias("status"))

@@ -91,3 +91,26 @@ def keys_exist(keys: DataFrame, inventory: DataFrame) -> DataFrame:
     present = inventory.select("key").distinct().withColumn("_present", F.lit(True))
     return (keys.select("key").distinct().join(present, "key", "left")
             .select("key", F.coalesce("_present", F.lit(False)).alias("exists_now")))
+
+
+def storage_usage(versions: DataFrame) -> DataFrame:
+    """Per top-level prefix: current objects and bytes, noncurrent versions and bytes, markers.
+
+    One map-side combined pass per key finds the newest entry and the
+    totals; a second, tiny aggregation rolls keys up to their prefix.
+    """
+    live = ~F.col("is_delete_marker")
+    per_key = versions.groupBy("key").agg(
+        F.max_by(F.struct("is_delete_marker", "size_bytes"), F.struct(*ORDER)).alias("newest"),
+        F.count_if(live).alias("versions"),
+        F.sum(F.when(live, F.col("size_bytes")).otherwise(0)).alias("version_bytes"),
+        F.count_if(F.col("is_delete_marker")).alias("markers"))
+    exists = ~F.col("newest.is_delete_marker")
+    current_bytes = F.when(exists, F.col("newest.size_bytes")).otherwise(0)
+    prefix = F.when(F.instr("key", "/") > 0, F.substring_index("key", "/", 1)).otherwise(F.lit(""))
+    return (per_key.groupBy(prefix.alias("prefix"))
+            .agg(F.count_if(exists).alias("current_objects"),
+                 F.sum(current_bytes).cast("bigint").alias("current_bytes"),
+                 F.sum(F.col("versions") - exists.cast("int")).cast("bigint").alias("noncurrent_versions"),
+                 F.sum(F.col("version_bytes") - current_bytes).cast("bigint").alias("noncurrent_bytes"),
+                 F.sum("markers").cast("bigint").alias("delete_markers")))

@@ -113,3 +113,23 @@ def reconcile(outbox: DataFrame, decoded: DataFrame) -> DataFrame:
               .when(~F.coalesce(F.col("flag"), F.lit(False)), "unflagged")
               .when(n > 1, "duplicated").otherwise("ok"))
     return joined.select("id", "flag", n.alias("deliveries"), status.alias("status"))
+
+
+def delivery_latency(outbox: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Per UTC day of the outbox event: ids delivered and the delay to first delivery.
+
+    The delay runs from the row's event_time, read as UTC, to the publish
+    time of the first message carrying its id.
+    """
+    first = (decoded.where(F.col("id").isNotNull()).groupBy("id")
+             .agg(F.min("msg_time").alias("first_msg_time")))
+    rows = (outbox.where(F.col("event_time").isNotNull()).select("id", "event_time")
+            .join(first, "id", "inner"))
+    delay_micros = F.unix_micros("first_msg_time") - ntz_epoch_micros("event_time")
+    # Whole microseconds are summed exactly; only the final ratio is a double.
+    return (rows.groupBy(F.to_date("event_time").alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("delivered_ids"), F.sum(delay_micros).alias("_sum"),
+                 F.max(delay_micros).alias("_max"))
+            .select("event_date", "delivered_ids",
+                    (F.col("_sum") / F.col("delivered_ids") / F.lit(1e6)).alias("avg_delay_seconds"),
+                    (F.col("_max") / F.lit(1e6)).alias("max_delay_seconds")))

@@ -3,6 +3,7 @@ existing field-level audit log (``audit_trail``)."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,12 +137,15 @@ def backfill_exports(spark: SparkSession, audit: DataFrame, first_day: str | dat
                               .agg(F.count(F.lit(1)).alias("rows")), f"{out_dir}/._backfill_counts")
     fs_rename = _Renamer(spark)
     header = ",".join(EXPORT_COLUMNS) + "\n"
-    d = first
-    while d <= last:
+
+    def publish_day(d: date) -> None:
         target = f"{out_dir}/{export_name(datetime(d.year, d.month, d.day, run_hour) + timedelta(days=1))}"
         if not fs_rename.publish(f"{staging}/export_date={d.isoformat()}", target):
             write_text_file(spark, target, header)
-        d += timedelta(days=1)
+
+    # Publishing is one metadata call per day; issue them concurrently.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(publish_day, [first + timedelta(days=i) for i in range((last - first).days + 1)]))
     fs_rename.drop(staging)
     days = spark.sql(f"SELECT explode(sequence(DATE'{first}', DATE'{last}', INTERVAL 1 DAY)) AS export_date")
     return (days.join(counts, "export_date", "left")
@@ -224,3 +228,30 @@ def ordered_statement_replay(spark: SparkSession, tables_dir: str,
     new_users, audit = au.replay_statements(users, statements, as_of, actor)
     write_table(new_users, f"{run}/users")
     return checkpoint_table(spark, audit, f"{run}/users_audit")
+
+
+def audit_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the stored audit log with the audit derived from the write history."""
+    derived = au.field_changes(read_table(spark, tables_dir, VERSIONS))
+    return au.reconcile_logs(derived, read_table(spark, tables_dir, AUDIT))
+
+
+AUDIT_LOG_RECONCILIATION_SQL = f"""
+WITH d AS (
+  SELECT user_id, field_changed, changed_at, old_value, new_value,
+         row_number() OVER (PARTITION BY user_id, field_changed, changed_at, old_value, new_value) AS n
+  FROM ({AUDITED_USER_UPDATE_SQL})
+), l AS (
+  SELECT user_id, field_changed, changed_at, old_value, new_value,
+         row_number() OVER (PARTITION BY user_id, field_changed, changed_at, old_value, new_value) AS n
+  FROM audit_trail
+)
+SELECT coalesce(d.user_id, l.user_id) AS user_id, coalesce(d.field_changed, l.field_changed) AS field_changed,
+       coalesce(d.changed_at, l.changed_at) AS changed_at, coalesce(d.old_value, l.old_value) AS old_value,
+       coalesce(d.new_value, l.new_value) AS new_value,
+       CASE WHEN d.user_id IS NOT NULL AND l.user_id IS NOT NULL THEN 'matched'
+            WHEN l.user_id IS NOT NULL THEN 'only_in_log' ELSE 'only_derived' END AS status
+FROM d FULL OUTER JOIN l
+  ON d.user_id = l.user_id AND d.field_changed = l.field_changed AND d.changed_at = l.changed_at
+ AND d.old_value IS NOT DISTINCT FROM l.old_value AND d.new_value IS NOT DISTINCT FROM l.new_value AND d.n = l.n
+"""

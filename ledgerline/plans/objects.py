@@ -88,3 +88,27 @@ def read_objects_by_glob(spark: SparkSession, tables_dir: str, pattern: str = "r
 READ_OBJECTS_BY_GLOB_SQL = f"""
 SELECT key, size_bytes, body FROM ({CURRENT_OBJECTS_SQL}) WHERE regexp_full_match(key, 'reports/[^/]*/[^/]*\\.csv')
 """
+
+
+def bucket_storage_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes held per key prefix by current and noncurrent versions, and markers."""
+    return ob.storage_usage(_versions(spark, tables_dir))
+
+
+BUCKET_STORAGE_USAGE_SQL = f"""
+WITH n AS ({_NEWEST_SQL}),
+k AS (
+  SELECT key, count(*) FILTER (WHERE NOT is_delete_marker) AS versions,
+         coalesce(sum(size_bytes) FILTER (WHERE NOT is_delete_marker), 0) AS version_bytes,
+         count(*) FILTER (WHERE is_delete_marker) AS markers
+  FROM object_versions GROUP BY key
+)
+SELECT CASE WHEN strpos(k.key, '/') > 0 THEN split_part(k.key, '/', 1) ELSE '' END AS prefix,
+       count(*) FILTER (WHERE NOT n.is_delete_marker) AS current_objects,
+       CAST(sum(CASE WHEN NOT n.is_delete_marker THEN n.size_bytes ELSE 0 END) AS BIGINT) AS current_bytes,
+       CAST(sum(k.versions - CASE WHEN NOT n.is_delete_marker THEN 1 ELSE 0 END) AS BIGINT) AS noncurrent_versions,
+       CAST(sum(k.version_bytes - CASE WHEN NOT n.is_delete_marker THEN n.size_bytes ELSE 0 END) AS BIGINT)
+         AS noncurrent_bytes,
+       CAST(sum(k.markers) AS BIGINT) AS delete_markers
+FROM k JOIN n USING (key) GROUP BY 1
+"""

@@ -167,3 +167,21 @@ RELAY_LOGINS_SQL = """
 SELECT id, username, event_type, to_timestamp(floor(epoch_us(event_time) / 1e6)) AS event_time
 FROM login_outbox WHERE sent_to_kafka = false AND event_time IS NOT NULL
 """
+
+
+def relay_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many outbox ids reached the topic and how long the first delivery took."""
+    outbox = read_table(spark, tables_dir, OUTBOX)
+    return rl.delivery_latency(outbox, rl.decode(read_table(spark, tables_dir, MESSAGES)))
+
+
+RELAY_DELIVERY_LATENCY_SQL = f"""
+WITH f AS (
+  SELECT CAST(j->>'$.id' AS BIGINT) AS id, min(msg_time) AS first_msg_time
+  FROM ({_DECODED_SQL}) WHERE reason IS NULL OR reason <> 'undecodable' AND reason <> 'missing_id' GROUP BY 1
+)
+SELECT CAST(o.event_time AS DATE) AS event_date, count(*) AS delivered_ids,
+       sum(epoch_us(f.first_msg_time) - epoch_us(o.event_time)) / count(*) / 1e6 AS avg_delay_seconds,
+       max(epoch_us(f.first_msg_time) - epoch_us(o.event_time)) / 1e6 AS max_delay_seconds
+FROM login_outbox o JOIN f USING (id) WHERE o.event_time IS NOT NULL GROUP BY 1
+"""
