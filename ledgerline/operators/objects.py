@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import glob_to_regex
 from ledgerline.functions.time import utc_instant
+from ledgerline.operators.numbering import number_rows
 from ledgerline.operators.skew import DEFAULT_MIN_ROWS, rank_within_key
 
 ORDER = ("last_modified", "version_id")
@@ -114,3 +115,23 @@ def storage_usage(versions: DataFrame) -> DataFrame:
                  F.sum(F.col("versions") - exists.cast("int")).cast("bigint").alias("noncurrent_versions"),
                  F.sum(F.col("version_bytes") - current_bytes).cast("bigint").alias("noncurrent_bytes"),
                  F.sum("markers").cast("bigint").alias("delete_markers")))
+
+
+def apply_object_changes(versions: DataFrame, puts: DataFrame, deletes: DataFrame,
+                         as_of: str | datetime) -> DataFrame:
+    """The version table after a run of puts (key, body) and deletes (key).
+
+    A put adds a version; a delete adds a delete marker, which hides the key
+    from the current view while its versions stay in the history.  New
+    version ids continue after the table's greatest id, puts first.
+    """
+    last_id = versions.agg(F.coalesce(F.max("version_id"), F.lit(0)).alias("m"))
+    changes = (puts.select("key", F.lit(False).alias("is_delete_marker"), "body", F.lit(0).alias("_kind"))
+               .unionByName(deletes.select("key", F.lit(True).alias("is_delete_marker"),
+                                           F.lit(None).cast("string").alias("body"), F.lit(1).alias("_kind"))))
+    numbered = number_rows(changes, ["_kind", "key"], "_n", 1).crossJoin(F.broadcast(last_id))
+    added = numbered.select((F.col("m") + F.col("_n")).alias("version_id"), "key",
+                            utc_instant(as_of).alias("last_modified"), "is_delete_marker",
+                            F.coalesce(F.octet_length("body"), F.lit(0)).cast("bigint").alias("size_bytes"),
+                            "body")
+    return versions.select(*VERSION_COLUMNS).unionByName(added)

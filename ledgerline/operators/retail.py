@@ -67,6 +67,29 @@ def price_present(price: Column | str = "price_per_unit") -> Column:
     return ~price_missing(price)
 
 
+def missing_rows(df: DataFrame, column: str, kind: str = "null") -> DataFrame:
+    """Rows whose ``column`` is 'null', 'empty' (text ''), 'nan' (floats) or 'present'.
+
+    Each test applies only to the types it makes sense for: an empty-text
+    test on a number, or a NaN test on text, selects nothing.
+    """
+    dtype = df.schema[column].dataType
+    c = F.col(column)
+    is_float = isinstance(dtype, (T.DoubleType, T.FloatType))
+    tests = {
+        "null": c.isNull(),
+        "empty": (c == F.lit("")) if isinstance(dtype, T.StringType) else F.lit(False),
+        "nan": F.isnan(c) if is_float else F.lit(False),
+        "present": (c.isNotNull() & ~F.isnan(c)) if is_float else c.isNotNull(),
+    }
+    return df.where(tests[kind])
+
+
+def preview(df: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order`` when given (a top-n), else any ``n``."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
 def fill_price(df: DataFrame) -> DataFrame:
     """Missing (NULL or NaN) price = total / quantity to 2 places, quantity non-zero."""
     qty, total = F.col("quantity"), F.col("total_spent")

@@ -68,3 +68,20 @@ def write_named_files(df: DataFrame, root: str, pairs: list[tuple[str, str]]) ->
             yield pd.DataFrame({"target": targets, "bytes": pd.Series(sizes, dtype="int64")})
 
     return selected.mapInPandas(write, WRITE_RESULT_SCHEMA)
+
+
+def read_objects(spark, uri: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
+    """Object bodies under ``uri`` as rows (path, modificationTime, length, content).
+
+    ``glob`` filters file names.  A zero-byte object yields no row with this
+    reader; take keys from a version table where empty objects matter.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(uri)
+
+
+def list_objects(spark, uri: str, glob: str | None = None) -> DataFrame:
+    """Keys under ``uri`` with size and modification time; bodies are not read."""
+    return read_objects(spark, uri, glob).select("path", "length", "modificationTime")

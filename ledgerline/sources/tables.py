@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import table_path
 
@@ -14,3 +15,67 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     downstream is a DataFrame expression.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+              lower_bound: int | None = None, upper_bound: int | None = None,
+              num_partitions: int | None = None, properties: dict | None = None) -> DataFrame:
+    """Read a relational table over JDBC, split into parallel range reads.
+
+    With a numeric ``partition_column`` and its bounds, each of the
+    ``num_partitions`` tasks reads one range, so a large table is not pulled
+    through a single connection; filters and selected columns are pushed to
+    the database.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism)))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
+def read_documents(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read JSON documents (one per line) under a declared nested schema.
+
+    Fields the schema does not name are ignored; a missing field is NULL.
+    """
+    return spark.read.schema(schema).json(path)
+
+
+def create_table(spark: SparkSession, path: str, schema, partition_by: list[str] | None = None,
+                 replace: bool = False) -> DataFrame:
+    """Create an empty Parquet table at ``path``; replace it only if asked.
+
+    Without ``replace`` an existing table is left as it is.
+    """
+    writer = spark.createDataFrame([], schema).write.mode("overwrite" if replace else "ignore")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def with_defaults(df: DataFrame, columns: list[str], defaults: dict) -> DataFrame:
+    """Complete ``df`` to ``columns``: a column it lacks takes its default (or NULL)."""
+    missing = {c: F.lit(defaults.get(c)) for c in columns if c not in df.columns}
+    return df.withColumns(missing).select(*columns) if missing else df.select(*columns)
+
+
+def append_rows(df: DataFrame, path: str, columns: list[str], defaults: dict | None = None,
+                partition_by: list[str] | None = None) -> None:
+    """Append rows to a table; columns the rows omit take their defaults."""
+    writer = with_defaults(df, columns, defaults or {}).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def add_column_default(df: DataFrame, name: str, default, dtype: str | None = None) -> DataFrame:
+    """Add column ``name`` holding ``default`` unless the table already has it."""
+    if name in df.columns:
+        return df
+    value = F.lit(default)
+    return df.withColumn(name, value.cast(dtype) if dtype else value)
