@@ -89,7 +89,7 @@ def retail_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for name, (report, _, _) in rt.REPORTS.items():
         path = f"{run}/reports/{name}"
-        write_table(rt.as_long_report(name, report(clean)).coalesce(1), path)
+        write_table(rt.as_long_report(name, report(clean)), path)
         parts.append(spark.read.parquet(path))
     result = parts[0]
     for part in parts[1:]:

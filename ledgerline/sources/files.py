@@ -85,7 +85,9 @@ def write_single_csv(df: DataFrame, target: str) -> str:
     """
     spark = df.sparkSession
     staging = f"{target.rsplit('/', 1)[0]}/._staging-{uuid.uuid4().hex}"
-    df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(staging)
+    # repartition (not coalesce) keeps the upstream scan and filter parallel;
+    # only the final write runs in one task.
+    df.repartition(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(staging)
     _publish_single_part(spark, staging, target, ".csv")
     return target
 
@@ -99,7 +101,7 @@ def write_single_json_once(df: DataFrame, target: str) -> bool:
     if path_exists(spark, target):
         return False
     staging = f"{target.rsplit('/', 1)[0]}/._staging-{uuid.uuid4().hex}"
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(staging)
+    df.repartition(1).write.mode("overwrite").option("ignoreNullFields", "false").json(staging)
     _publish_single_part(spark, staging, target, ".json")
     return True
 
