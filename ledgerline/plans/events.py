@@ -147,14 +147,33 @@ def expired_days(spark: SparkSession, table_dir: str, as_of: str = DEFAULT_TTL_A
             .where(F.date_add("event_date", 1) <= utc_date(cutoff)))
 
 
+def drop_day_partitions(spark: SparkSession, table_dir: str, days: list) -> None:
+    """Delete whole day partitions (``event_date=<day>``) of a table folder."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for day in days:
+        path = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/event_date={day}")
+        path.getFileSystem(conf).delete(path, True)
+
+
 def event_ttl_expiry(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_TTL_AS_OF) -> DataFrame:
-    """Rows of ``user_events`` that the 30-day TTL keeps at ``as_of``."""
+    """Rows of ``user_events`` that the 30-day TTL keeps at ``as_of``.
+
+    The job keeps its own day-partitioned copy of the events.  Expiry runs in
+    two steps: whole days that have expired are dropped as partitions (a
+    metadata operation on the copy this run wrote), then the kept rows,
+    including the part of the cutoff day that survives, are written as the
+    new events table.
+    """
     run = new_run_dir(spark, "event-ttl")
     events = load_events(spark, tables_dir)
     day_partitioned = (events.withColumn("event_date", utc_date("event_time"))
                        .repartitionByRange("event_date", "event_time"))
-    write_table(day_partitioned, f"{run}/events_v1", partition_by=["event_date"])
-    kept = expire_events_table(spark, f"{run}/events_v1", f"{run}/events_v2", as_of)
+    owned = f"{run}/events_v1"
+    write_table(day_partitioned, owned, partition_by=["event_date"])
+    expired = [r.event_date for r in expired_days(spark, owned, as_of).collect()]
+    drop_day_partitions(spark, owned, expired)
+    kept = expire_events_table(spark, owned, f"{run}/events_v2", as_of)
     return kept.select(*events.columns)
 
 

@@ -115,3 +115,12 @@ def test_latest_values_treat_null_as_a_value(spark):
     ], AUDIT)
     (row,) = au.latest_values(audit).collect()
     assert (row.latest_value, row.change_count) == ("tie@x", 3)
+
+
+def test_applying_the_same_writes_twice_adds_no_audit_rows(spark, sf001, tmp_path):
+    from ledgerline.plans.audit import apply_writes
+    versions = spark.read.parquet(f"{sf001}/account_versions.parquet")
+    first = apply_writes(spark, versions, str(tmp_path / "users1"), str(tmp_path / "audit")).count()
+    second = apply_writes(spark, versions, str(tmp_path / "users2"), str(tmp_path / "audit")).count()
+    assert first == second > 0
+    assert spark.read.parquet(str(tmp_path / "users2")).count() == versions.select("user_id").distinct().count()
