@@ -1,10 +1,12 @@
 """The current view of a versioned bucket, kept up to date from a change stream.
 
 Every entry (put or delete marker) is appended to the version table under
-its batch id; the view holds each key's newest entry, markers included, so
-an older entry arriving late never replaces a newer one.  Each batch writes
-a new view version from the previous committed version and the batch, so a
-replayed batch rebuilds the same version.
+its batch id.  The view holds each key's newest entry, markers included, so
+an older entry arriving late never replaces a newer one.  The view is
+partitioned into hash buckets of the key; a micro-batch rewrites only the
+buckets its keys fall into (dynamic partition overwrite), so the cost of a
+batch follows the batch, not the size of the bucket.  "Newest entry" is
+idempotent, so a replayed batch leaves the view as it was.
 """
 
 from __future__ import annotations
@@ -14,52 +16,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import objects as ob
+from ledgerline.sources.files import path_exists
 
 VIEW_COLUMNS = ["key", "version_id", "last_modified", "is_delete_marker", "size_bytes", "body"]
+VIEW_BUCKETS = 64
 
 
-def committed_view_versions(spark: SparkSession, view_dir: str) -> list[int]:
-    """Batch ids of view versions whose write committed."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(view_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int")
 
 
-def apply_batch(batch: DataFrame, batch_id: int, versions_dir: str, view_dir: str) -> None:
+def apply_batch(batch: DataFrame, batch_id: int, versions_dir: str, view_dir: str, staging_dir: str,
+                buckets: int = VIEW_BUCKETS) -> None:
     spark = batch.sparkSession
-    batch.select(*ob.VERSION_COLUMNS).write.mode("overwrite").parquet(f"{versions_dir}/batch_id={batch_id}")
-    candidates = ob.newest_entries(batch).select(*VIEW_COLUMNS)
-    previous = [v for v in committed_view_versions(spark, view_dir) if v < batch_id]
-    if previous:
-        candidates = candidates.unionByName(
-            spark.read.parquet(f"{view_dir}/batch_id={previous[-1]}").select(*VIEW_COLUMNS))
-    ob.newest_entries(candidates).select(*VIEW_COLUMNS).write.mode("overwrite").parquet(
-        f"{view_dir}/batch_id={batch_id}")
+    batch = batch.persist()
+    try:
+        batch.select(*ob.VERSION_COLUMNS).write.mode("overwrite").parquet(f"{versions_dir}/batch_id={batch_id}")
+        latest = ob.newest_entries(batch).select(*VIEW_COLUMNS).withColumn("bucket", _bucket(buckets))
+        touched = [r.bucket for r in latest.select("bucket").distinct().collect()]
+        candidates = latest
+        if path_exists(spark, view_dir):
+            current = spark.read.parquet(view_dir).where(F.col("bucket").isin(touched))
+            candidates = candidates.unionByName(current.select(*VIEW_COLUMNS, "bucket"))
+        staged = f"{staging_dir}/batch_id={batch_id}"
+        (ob.newest_entries(candidates.drop("bucket")).select(*VIEW_COLUMNS).withColumn("bucket", _bucket(buckets))
+         .write.mode("overwrite").parquet(staged))
+        (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(view_dir))
+    finally:
+        batch.unpersist()
 
 
 def start_object_view(changes: DataFrame, versions_dir: str, view_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+                      available_now: bool = True, processing_time: str = "1 minute",
+                      buckets: int = VIEW_BUCKETS) -> StreamingQuery:
+    staging = f"{checkpoint_dir.rstrip('/')}_staging"
     writer = (changes.writeStream
-              .foreachBatch(lambda df, bid: apply_batch(df, bid, versions_dir, view_dir))
+              .foreachBatch(lambda df, bid: apply_batch(df, bid, versions_dir, view_dir, staging, buckets))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def serve_current(spark: SparkSession, view_dir: str) -> DataFrame:
-    """Existing keys of the latest committed view."""
-    versions = committed_view_versions(spark, view_dir)
-    if not versions:
+    """Existing keys of the view."""
+    if not path_exists(spark, view_dir):
         return spark.createDataFrame([], "key STRING, version_id BIGINT, last_modified TIMESTAMP, "
                                          "size_bytes BIGINT, body STRING")
-    view = spark.read.parquet(f"{view_dir}/batch_id={versions[-1]}")
-    return (view.where(~F.col("is_delete_marker"))
+    return (spark.read.parquet(view_dir).where(~F.col("is_delete_marker"))
             .select("key", "version_id", "last_modified", "size_bytes", "body"))
