@@ -9,8 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI SQL, adaptive execution
-# (runtime coalescing, skew-join splitting and size-checked broadcast).
+# (runtime coalescing, skew-join splitting and size-checked broadcast), and a
+# disk-backed state store so streaming state (dedup ids, per-user last
+# writes) is not bounded by executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
