@@ -128,3 +128,22 @@ FROM ({actions})
 ARCHIVE_INACTIVE_USERS_SQL = _REPORT_SQL.format(actions=ARCHIVE_UPSERT_ACTIONS_SQL)
 ARCHIVE_INACTIVE_USERS_BY_USER_SQL = _REPORT_SQL.format(actions=_CHOSEN_SQL.format(
     extra=f"AND user_id IN (SELECT user_id FROM ({INACTIVE_CANDIDATES_BY_USER_SQL}))"))
+
+NEXT_ARCHIVE_SQL = f"""
+WITH chosen AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, _id DESC) AS rn
+    FROM activity_docs
+    WHERE user_id IS NOT NULL AND user_info.registration_date < TIMESTAMPTZ '2024-01-05 12:00:00+00'
+      AND event_time < TIMESTAMPTZ '2024-01-21 12:00:00+00')
+  WHERE rn = 1
+), written AS (
+  SELECT c.* FROM chosen c JOIN ({ARCHIVE_UPSERT_ACTIONS_SQL}) a USING (user_id)
+  WHERE a.action IN ('insert', 'replace')
+)
+SELECT user_id, _id, event_type, event_time, user_info, device, session_ms,
+       TIMESTAMPTZ '2024-02-04 12:00:00+00' AS archived_at FROM written
+UNION ALL
+SELECT user_id, _id, event_type, event_time, user_info, device, session_ms, archived_at FROM archive_docs
+WHERE user_id NOT IN (SELECT user_id FROM written)
+"""

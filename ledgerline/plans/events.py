@@ -214,3 +214,12 @@ SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, count(*) AS even
 FROM user_events GROUP BY 1 ORDER BY 1
 """
 
+
+DAILY_UNIQUE_USERS_MERGED_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, count(DISTINCT user_id) AS unique_users
+FROM user_events GROUP BY 1 ORDER BY 1
+"""
+ROLLUP_AFTER_TTL_SQL = f"""
+SELECT * FROM ({DAILY_EVENT_ROLLUP_EXACT_SQL})
+WHERE CAST(event_date + INTERVAL 180 DAY AS TIMESTAMP) > TIMESTAMP '2024-07-01 00:00:00'
+"""

@@ -247,3 +247,21 @@ def _share_sql() -> str:
 
 MISSING_VALUE_PROFILE_SQL = _profile_sql()
 MISSING_SHARE_SQL = _share_sql()
+
+TOP_CATEGORIES_SQL = f"""
+SELECT category, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM ({CLEAN_RETAIL_SQL})
+GROUP BY 1 ORDER BY total_quantity DESC, category ASC NULLS LAST LIMIT 5
+"""
+TOP_CUSTOMERS_SQL = f"""
+SELECT customer_id, sum(total_spent) AS CLV FROM ({CLEAN_RETAIL_SQL})
+GROUP BY 1 ORDER BY CLV DESC, customer_id ASC NULLS LAST LIMIT 10
+"""
+RETAIL_REPORTS_SQL = f"""
+SELECT 'top_categories' AS report, category AS group_key, CAST(total_quantity AS DOUBLE) AS value
+FROM ({TOP_CATEGORIES_SQL})
+UNION ALL SELECT 'avg_spend_by_payment', payment_method, total_spent_avg FROM ({AVG_SPEND_BY_PAYMENT_SQL})
+UNION ALL SELECT 'avg_spend_by_location', location, total_spent_avg FROM ({AVG_SPEND_BY_LOCATION_SQL})
+UNION ALL SELECT 'avg_spend_by_weekday', CAST(day_of_week AS VARCHAR), total_spent_avg FROM ({AVG_SPEND_BY_WEEKDAY_SQL})
+UNION ALL SELECT 'avg_spend_by_month', CAST(transaction_month AS VARCHAR), total_spent_avg FROM ({AVG_SPEND_BY_MONTH_SQL})
+UNION ALL SELECT 'top_customers', customer_id, CLV FROM ({TOP_CUSTOMERS_SQL})
+"""

@@ -7,6 +7,8 @@ def norm(value):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, datetime.datetime) and value.tzinfo is not None:
         return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, dict):
+        return tuple(norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     return value

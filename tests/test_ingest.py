@@ -83,3 +83,27 @@ def test_streaming_etl_publishes_outputs_and_archives(spark, tmp_path):
     assert not (tmp_path / "bucket" / "incoming" / "sales_2025-03-01_12:00:00_filter.csv").exists()
     led = spark.read.parquet(ledger).collect()
     assert len(led) == 4 and sum(r.rows_kept for r in led) == spark.read.parquet(results).count() == 3
+
+
+def test_table_parsing_matches_a_brute_force_reader(spark, sf001):
+    """Every record of every eligible file, parsed with Python's csv module."""
+    import re
+
+    from ledgerline.plans import ingest as plan
+    pattern = re.compile(r"incoming/sales_202\d-\d\d-\d\d_\d\d:\d\d:\d\d\.csv")
+    expected_rows, expected_kept = [], 0
+    for r in spark.read.parquet(f"{sf001}/drop_files.parquet").collect():
+        if not pattern.fullmatch(r.path):
+            continue
+        lines = r.body.split("\n")
+        header = lines[0].split(",")
+        for i, line in enumerate([x for x in lines[1:] if x != ""], start=1):
+            record = dict(zip(header, next(csv.reader([line]))))
+            product = record.get("product") or None
+            expected_rows.append((r.path, r.arrived_at, i, product))
+            expected_kept += "product" in header and product in ("laptop", "telephone")
+    got = [(r.path, r.arrived_at, r.row_no, r.product) for r in plan.drop_rows_by_header(spark, sf001).collect()]
+    assert sorted(got) == sorted(expected_rows)
+    ledger = plan.drop_file_ledger(spark, sf001).collect()
+    assert sum(r.rows_kept for r in ledger) == expected_kept
+    assert sum(r.rows_read for r in ledger) == len(expected_rows)

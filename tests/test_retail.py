@@ -87,3 +87,17 @@ def test_summary_and_describe(spark):
     assert abs(stats["50%"].price_per_unit - 50.0) <= 1.0
     desc = {r.statistic: r for r in rt.describe_stats(rt.clean_retail(df.limit(1))).collect()}
     assert desc["stddev"].price_per_unit is None or math.isnan(desc["stddev"].price_per_unit)
+
+
+def test_summary_quartiles_are_within_one_percent_of_exact_ranks(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/retail_txns.parquet")
+    stats = {r.statistic: r for r in rt.summary_stats(raw).collect()}
+    for column in rt.NUMERIC:
+        values = sorted(v for (v,) in raw.select(column).collect() if v is not None and not math.isnan(v))
+        n = len(values)
+        assert stats["count"][column] == n
+        assert stats["min"][column] == values[0] and stats["max"][column] == values[-1]
+        for label, q in (("25%", 0.25), ("50%", 0.5), ("75%", 0.75)):
+            got = stats[label][column]
+            ranks = [i for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(r - q * (n - 1)) for r in ranks) <= 0.01 * n + 1
