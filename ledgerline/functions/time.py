@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
 def _as_datetime(value: str | datetime | date) -> datetime:
@@ -57,18 +56,8 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86_400))
 
 
-def ntz_as_utc(ts: Column | str) -> Column:
-    """Read a TIMESTAMP_NTZ as a UTC wall clock and return the TIMESTAMP."""
-    return F.timestamp_micros(ntz_epoch_micros(ts))
-
 
 def ntz_epoch_micros(ts: Column | str) -> Column:
     """Microseconds since the epoch of a TIMESTAMP_NTZ read as UTC."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
-def epoch_seconds(ts: Column | str) -> Column:
-    """Fractional epoch seconds of a TIMESTAMP, microseconds kept."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_micros(ts) / F.lit(float(MICROS_PER_SECOND))

@@ -83,12 +83,6 @@ def quarantine(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "reason")
 
 
-def first_delivery_per_id(valid: DataFrame) -> DataFrame:
-    """One row per id: its earliest delivery (time, partition, offset)."""
-    first = F.min_by(F.struct("username", "event_type", "event_time"),
-                     F.struct("msg_time", "msg_partition", "msg_offset"))
-    return valid.groupBy("id").agg(first.alias("m")).select("id", "m.username", "m.event_type", "m.event_time")
-
 
 def deliveries(decoded: DataFrame) -> DataFrame:
     """Per integer id: number of messages and their time span."""

@@ -117,13 +117,6 @@ def write_text_file(spark: SparkSession, target: str, text: str) -> None:
         stream.close()
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the files directly inside ``folder`` (a listing, not data)."""
-    fs, hpath, _ = _hadoop_fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
-
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read.options(**CSV_READ_OPTIONS)

@@ -101,3 +101,17 @@ def test_summary_quartiles_are_within_one_percent_of_exact_ranks(spark, sf001):
             got = stats[label][column]
             ranks = [i for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - q * (n - 1)) for r in ranks) <= 0.01 * n + 1
+
+
+def test_stage_profiles_equal_profiles_of_each_stage(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/retail_txns.parquet")
+    priced = rt.fill_price(rt.normalize_column_names(raw))
+    itemed = rt.fill_item(priced, rt.item_catalog(priced)).select(*rt.CLEAN_COLUMNS)
+    totalled = rt.fill_total(itemed)
+    quantified = rt.fill_quantity(totalled)
+    stages = {"raw": raw, "price_filled": priced.select(*rt.CLEAN_COLUMNS), "item_filled": itemed,
+              "total_filled": totalled, "quantity_filled": quantified, "cleaned": rt.clean_retail(raw)}
+    expected = sorted((stage, r.column_name, r.null_count, r.empty_count, r.nan_count)
+                      for stage, df in stages.items() for r in rt.missing_value_profile(df).collect())
+    got = sorted(tuple(r) for r in rt.missing_value_profile_by_stage(raw).collect())
+    assert got == expected

@@ -77,3 +77,45 @@ def test_landing_folder_with_colon_names_and_objects(spark, tmp_path):
     listed = {os.path.basename(r.path): r.length for r in list_objects(spark, str(root / "reports")).collect()}
     assert listed == {"a.csv": 2}
     assert read_objects(spark, str(root / "reports"), "*.csv").count() == 1
+
+
+def test_snapshot_diff_calendar_and_key_lookup(spark):
+    old = spark.createDataFrame([(1, "a", None, "user"), (2, "b", "b@x", "user")],
+                                "id INT, name STRING, email STRING, role STRING")
+    new = spark.createDataFrame([(1, "a", "a@x", "user"), (2, "b", "b@x", "admin"), (3, "c", None, None)],
+                                "id INT, name STRING, email STRING, role STRING")
+    diffs = sorted((r.id, r.field_changed, r.old_value, r.new_value) for r in au.diff_snapshots(old, new).collect())
+    assert diffs == [(1, "email", None, "a@x"), (2, "role", "user", "admin")]
+    days = spark.createDataFrame([(datetime(2024, 1, 7).date(),)], "transaction_date DATE")
+    (row,) = rt.calendar_features(days).collect()
+    assert (row.day_of_week, row.transaction_month) == (1, 1)     # a Sunday in January
+    keys = spark.createDataFrame([("a",), ("b",), ("b",)], "key STRING")
+    inventory = spark.createDataFrame([("b", 1)], "key STRING, size_bytes BIGINT")
+    assert sorted(ob.keys_exist(keys, inventory).collect()) == [("a", False), ("b", True)]
+
+
+def test_documents_read_under_a_schema(spark, tmp_path):
+    path = tmp_path / "docs.json"
+    # Made-up documents; the second lacks user_info and carries an extra field.
+    path.write_text('{"_id": "a1", "user_id": 1, "user_info": {"registration_date": "2023-06-01T00:00:00Z", '
+                    '"plan": "free"}}\n{"_id": "a2", "user_id": 2, "extra": true}\n')
+    docs = tables.read_documents(spark, str(path), "_id STRING, user_id BIGINT, "
+                                 "user_info STRUCT<registration_date: TIMESTAMP, country: STRING, plan: STRING>")
+    rows = {r._id: r for r in docs.collect()}
+    assert rows["a1"].user_info.plan == "free" and rows["a1"].user_info.country is None
+    assert rows["a2"].user_info is None
+
+
+def test_landing_stream_archives_handled_files(spark, tmp_path):
+    from ledgerline.sources.landing import folder_arrival_stream
+    from ledgerline.streaming.relay import wait_all
+    root = tmp_path / "drop"
+    (root / "incoming").mkdir(parents=True)
+    (root / "incoming" / "sales_2025-03-01_10:00:00.csv").write_text("order_id,product\n1,laptop\n")
+    out = str(tmp_path / "out")
+    stream = folder_arrival_stream(spark, str(root), archive_dir=str(tmp_path / "archive"))
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ckpt"))
+             .trigger(availableNow=True).start(out))
+    wait_all([query])
+    (row,) = spark.read.parquet(out).collect()
+    assert row.path == "incoming/sales_2025-03-01_10:00:00.csv"
