@@ -161,40 +161,24 @@ def replay_statements(users: DataFrame, statements: Sequence[Statement], as_of:
 
 
 def reconcile_logs(derived: DataFrame, log: DataFrame) -> DataFrame:
-    """Pair audit rows derived from the write history with a stored audit log.
+    """Compare audit rows derived from the write history with a stored audit log.
 
-    Rows pair when user, field, time and both values agree (values compared
-    null-safely); repeated identical rows pair one to one.  Each row of
-    either side comes out once with status 'matched', 'only_in_log' or
-    'only_derived'.
+    One row per distinct change (user, field, time, old and new value, values
+    compared null-safely) with how often each side holds it, and a status:
+    'matched' (same count), 'count_mismatch', 'only_in_log' or 'only_derived'.
+    Both sides are counted with map-side combined aggregations before the
+    join, so many identical copies of one change never meet in one task.
     """
     keys = ["user_id", "field_changed", "changed_at", "old_value", "new_value"]
-
-    def numbered(df: DataFrame, side: str) -> DataFrame:
-        occurrence = Window.partitionBy(*keys).orderBy(F.lit(1))
-        return (df.select(*keys).withColumn("_n", F.row_number().over(occurrence))
-                .withColumn(side, F.lit(True)))
-
-    d, lg = numbered(derived, "_derived").alias("d"), numbered(log, "_log").alias("l")
-    cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys] + [F.col("d._n") == F.col("l._n")]
+    d = derived.groupBy(*keys).agg(F.count(F.lit(1)).alias("derived_rows")).alias("d")
+    lg = log.groupBy(*keys).agg(F.count(F.lit(1)).alias("log_rows")).alias("l")
+    cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys]
     joined = d.join(lg, cond, "full_outer")
-    status = (F.when(F.col("d._derived") & F.col("l._log"), "matched")
-              .when(F.col("l._log"), "only_in_log").otherwise("only_derived"))
-    return joined.select(*[F.coalesce(F.col(f"d.{k}"), F.col(f"l.{k}")).alias(k) for k in keys],
-                         status.alias("status"))
-
-
-def stamp_audit(changes: DataFrame, actor: str, as_of: str | datetime, first_id: int = 1,
-                fields: Sequence[str] = AUDITED_FIELDS) -> DataFrame:
-    """Give audit rows dense ids, the run time and the actor.
-
-    Ids follow (user, statement or version, field in the order name, email,
-    role), starting at ``first_id`` (one past the audit table's last id).
-    """
-    order_key = "statement_no" if "statement_no" in changes.columns else "version_id"
-    field_rank = F.array_position(F.array(*[F.lit(f) for f in fields]), F.col("field_changed"))
-    stamped = changes.withColumns({"changed_at": wall_clock(as_of), "changed_by": F.lit(actor),
-                                   "_field_rank": field_rank})
-    numbered = number_rows(stamped, [order_key, "user_id", "_field_rank"], "id", first_id)
-    return numbered.select("id", "user_id", "changed_at", "changed_by", "field_changed", "old_value",
-                           "new_value")
+    derived_rows = F.coalesce(F.col("derived_rows"), F.lit(0)).cast("bigint")
+    log_rows = F.coalesce(F.col("log_rows"), F.lit(0)).cast("bigint")
+    status = (F.when(derived_rows == log_rows, "matched")
+              .when(derived_rows == 0, "only_in_log")
+              .when(log_rows == 0, "only_derived").otherwise("count_mismatch"))
+    side = F.col("d.user_id").isNotNull()
+    return joined.select(*[F.when(side, F.col(f"d.{k}")).otherwise(F.col(f"l.{k}")).alias(k) for k in keys],
+                         derived_rows.alias("derived_rows"), log_rows.alias("log_rows"), status.alias("status"))

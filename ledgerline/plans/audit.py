@@ -238,20 +238,22 @@ def audit_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 AUDIT_LOG_RECONCILIATION_SQL = f"""
 WITH d AS (
-  SELECT user_id, field_changed, changed_at, old_value, new_value,
-         row_number() OVER (PARTITION BY user_id, field_changed, changed_at, old_value, new_value) AS n
-  FROM ({AUDITED_USER_UPDATE_SQL})
+  SELECT user_id, field_changed, changed_at, old_value, new_value, count(*) AS derived_rows
+  FROM ({AUDITED_USER_UPDATE_SQL}) GROUP BY ALL
 ), l AS (
-  SELECT user_id, field_changed, changed_at, old_value, new_value,
-         row_number() OVER (PARTITION BY user_id, field_changed, changed_at, old_value, new_value) AS n
-  FROM audit_trail
+  SELECT user_id, field_changed, changed_at, old_value, new_value, count(*) AS log_rows
+  FROM audit_trail GROUP BY ALL
 )
-SELECT coalesce(d.user_id, l.user_id) AS user_id, coalesce(d.field_changed, l.field_changed) AS field_changed,
-       coalesce(d.changed_at, l.changed_at) AS changed_at, coalesce(d.old_value, l.old_value) AS old_value,
-       coalesce(d.new_value, l.new_value) AS new_value,
-       CASE WHEN d.user_id IS NOT NULL AND l.user_id IS NOT NULL THEN 'matched'
-            WHEN l.user_id IS NOT NULL THEN 'only_in_log' ELSE 'only_derived' END AS status
+SELECT CASE WHEN d.user_id IS NOT NULL THEN d.user_id ELSE l.user_id END AS user_id,
+       CASE WHEN d.user_id IS NOT NULL THEN d.field_changed ELSE l.field_changed END AS field_changed,
+       CASE WHEN d.user_id IS NOT NULL THEN d.changed_at ELSE l.changed_at END AS changed_at,
+       CASE WHEN d.user_id IS NOT NULL THEN d.old_value ELSE l.old_value END AS old_value,
+       CASE WHEN d.user_id IS NOT NULL THEN d.new_value ELSE l.new_value END AS new_value,
+       coalesce(d.derived_rows, 0) AS derived_rows, coalesce(l.log_rows, 0) AS log_rows,
+       CASE WHEN coalesce(d.derived_rows, 0) = coalesce(l.log_rows, 0) THEN 'matched'
+            WHEN d.derived_rows IS NULL THEN 'only_in_log' WHEN l.log_rows IS NULL THEN 'only_derived'
+            ELSE 'count_mismatch' END AS status
 FROM d FULL OUTER JOIN l
   ON d.user_id = l.user_id AND d.field_changed = l.field_changed AND d.changed_at = l.changed_at
- AND d.old_value IS NOT DISTINCT FROM l.old_value AND d.new_value IS NOT DISTINCT FROM l.new_value AND d.n = l.n
+ AND d.old_value IS NOT DISTINCT FROM l.old_value AND d.new_value IS NOT DISTINCT FROM l.new_value
 """

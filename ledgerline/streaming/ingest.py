@@ -28,9 +28,8 @@ def process_arrivals(batch: DataFrame, batch_id: int, bucket_root: str, results_
         rows = ig.records(arrivals)
         (rows.where(F.col("has_required") & ig.kept(F.col("product"))).select(*RESULT_COLUMNS)
          .write.mode("overwrite").parquet(f"{results_dir}/batch_id={batch_id}"))
-        outputs = ig.filtered_outputs(arrivals).join(
-            arrivals.select("path", "arrived_at", "body"), ["path", "arrived_at"])
-        outputs = outputs.withColumn("archive_path", F.regexp_replace("path", r"^incoming/", "archive/"))
+        outputs = ig.filtered_outputs(arrivals).withColumn(
+            "archive_path", F.regexp_replace("path", r"^incoming/", "archive/"))
         written = write_named_files(outputs, bucket_root, [("output_path", "content"), ("archive_path", "body")])
         written.write.mode("overwrite").parquet(f"{published_dir}/batch_id={batch_id}")
         (ig.ledger(arrivals).withColumn("batch_id", F.lit(batch_id))
