@@ -7,17 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.session import table_path
 
 
+# Upper bound of the data one micro-batch reads from a landing folder, so a
+# large backlog is worked off in bounded batches rather than all at once.
+DEFAULT_BYTES_PER_BATCH = 1 << 30
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int = DEFAULT_BYTES_PER_BATCH) -> DataFrame:
     """Read the Parquet table ``name`` of a folder as a stream of its files.
 
     New files landing under the same name pattern arrive as new
-    micro-batches; ``max_files_per_trigger`` bounds each batch.
+    micro-batches.  Each batch reads at most ``max_bytes_per_trigger`` (at
+    least one file), or ``max_files_per_trigger`` files when that is given.
     """
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(tables_dir)
 
 
