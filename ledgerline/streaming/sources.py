@@ -30,11 +30,14 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(tables_dir)
 
 
-def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of a landing folder as a stream, oldest first."""
+def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None,
+                  max_bytes_per_trigger: int = DEFAULT_BYTES_PER_BATCH) -> DataFrame:
+    """Parquet files of a landing folder as a stream, oldest first, in bounded batches."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 
