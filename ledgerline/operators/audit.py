@@ -182,3 +182,19 @@ def reconcile_logs(derived: DataFrame, log: DataFrame) -> DataFrame:
     side = F.col("d.user_id").isNotNull()
     return joined.select(*[F.when(side, F.col(f"d.{k}")).otherwise(F.col(f"l.{k}")).alias(k) for k in keys],
                          derived_rows.alias("derived_rows"), log_rows.alias("log_rows"), status.alias("status"))
+
+
+def stamp_audit(changes: DataFrame, actor: str, as_of: str | datetime, first_id: int = 1,
+                fields: Sequence[str] = AUDITED_FIELDS) -> DataFrame:
+    """Give audit rows dense ids, the run time and the actor.
+
+    Ids follow (statement or version, user, field in the order name, email,
+    role), starting at ``first_id`` (one past the audit table's last id).
+    """
+    order_key = "statement_no" if "statement_no" in changes.columns else "version_id"
+    field_rank = F.array_position(F.array(*[F.lit(f) for f in fields]), F.col("field_changed"))
+    stamped = changes.withColumns({"changed_at": wall_clock(as_of), "changed_by": F.lit(actor),
+                                   "_field_rank": field_rank})
+    numbered = number_rows(stamped, [order_key, "user_id", "_field_rank"], "id", first_id)
+    return numbered.select("id", "user_id", "changed_at", "changed_by", "field_changed", "old_value",
+                           "new_value")
