@@ -141,3 +141,24 @@ def late_arrivals(events: DataFrame) -> DataFrame:
                  F.sum("late").cast("bigint").alias("late_events"),
                  F.max("delay").alias("max_delay_seconds"))
             .orderBy("event_date"))
+
+
+def signup_retention(events: DataFrame, signup_type: str = "signup", days: int = 7) -> DataFrame:
+    """N-day retention per signup day: users whose first signup event falls on
+    the day, and those with any event on days 1 to ``days`` after it.
+
+    Users without a signup event are left out.  Like :func:`retention`, the
+    per-user work runs on distinct active days.
+    """
+    days_df = active_days(events)
+    signups = (events.where(F.col("event_type") == F.lit(signup_type))
+               .groupBy("user_id").agg(utc_date(F.min("event_time")).alias("signup_day")))
+    returned_col = f"returned_in_{days}_days"
+    per_user = (days_df.join(signups, "user_id")
+                .groupBy("user_id", "signup_day")
+                .agg(F.max(F.date_diff("d", "signup_day").between(1, days).cast("int")).alias("returned")))
+    return (per_user.groupBy("signup_day")
+            .agg(F.count(F.lit(1)).alias("signed_up_users"),
+                 F.sum("returned").cast("bigint").alias(returned_col))
+            .withColumn(f"retention_{days}d_percent",
+                        F.bround(F.lit(100.0) * F.col(returned_col) / F.col("signed_up_users"), 2)))

@@ -7,7 +7,7 @@ deduplicating on id (never on content) when loading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import messages as msg
@@ -127,3 +127,22 @@ def delivery_latency(outbox: DataFrame, decoded: DataFrame) -> DataFrame:
             .select("event_date", "delivered_ids",
                     (F.col("_sum") / F.col("delivered_ids") / F.lit(1e6)).alias("avg_delay_seconds"),
                     (F.col("_max") / F.lit(1e6)).alias("max_delay_seconds")))
+
+
+# Age buckets of the backlog monitor, as (label, lower bound in hours).
+BACKLOG_AGE_BUCKETS = [("under_1h", 0), ("1h_to_1d", 1), ("1d_to_7d", 24), ("over_7d", 168)]
+
+
+def backlog_age(outbox: DataFrame, as_of_utc: Column) -> DataFrame:
+    """Pending rows by age at ``as_of``: how long they have waited to be sent.
+
+    Rows without an event time are counted in their own 'unknown' bucket.
+    """
+    hours = (F.unix_micros(as_of_utc) - ntz_epoch_micros("event_time")) / F.lit(3_600_000_000)
+    bucket = F.when(F.col("event_time").isNull(), "unknown")
+    for label, lower in reversed(BACKLOG_AGE_BUCKETS):
+        bucket = bucket.when(hours >= lower, label)
+    bucket = bucket.otherwise("future")
+    return (pending(outbox).groupBy(bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("lowest_id"),
+                 F.min("event_time").alias("oldest_event_time")))

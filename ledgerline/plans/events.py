@@ -75,9 +75,10 @@ SELECT day_0, count(*) AS users FROM (
 def store_partial_states(spark: SparkSession, events: DataFrame, states_dir: str) -> DataFrame:
     """Write per-insert-batch partial states as a table and read it back.
 
-    States carry their ``insert_batch``, so reloading a batch replaces its
-    rows rather than adding to them (see the streaming rollup, which keeps
-    one partition per micro-batch).
+    Every state row carries its ``insert_batch``; the report merges them all,
+    so the result does not depend on how rows were split into inserts.  The
+    streaming rollup maintains the same kind of table one micro-batch at a
+    time.
     """
     return checkpoint_table(spark, ev.rollup_partial_states(events, batch="insert_batch"), states_dir)
 
@@ -223,3 +224,25 @@ ROLLUP_AFTER_TTL_SQL = f"""
 SELECT * FROM ({DAILY_EVENT_ROLLUP_EXACT_SQL})
 WHERE CAST(event_date + INTERVAL 180 DAY AS TIMESTAMP) > TIMESTAMP '2024-07-01 00:00:00'
 """
+
+
+def retention_by_signup_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day retention measured from each user's first signup event."""
+    events = load_events(spark, tables_dir).select("user_id", "event_type", "event_time")
+    return ev.signup_retention(events)
+
+
+RETENTION_BY_SIGNUP_COHORT_SQL = """
+WITH days AS (
+  SELECT DISTINCT user_id, CAST(timezone('UTC', event_time) AS DATE) AS d FROM user_events
+), s AS (
+  SELECT user_id, CAST(timezone('UTC', min(event_time)) AS DATE) AS signup_day FROM user_events
+  WHERE event_type = 'signup' GROUP BY user_id
+), per_user AS (
+  SELECT s.user_id, s.signup_day, max(CASE WHEN d.d - s.signup_day BETWEEN 1 AND 7 THEN 1 ELSE 0 END) AS returned
+  FROM s JOIN days d USING (user_id) GROUP BY ALL
+)
+SELECT signup_day, count(*) AS signed_up_users, CAST(sum(returned) AS BIGINT) AS returned_in_7_days,
+       round_even(100.0 * sum(returned) / count(*), 2) AS retention_7d_percent
+FROM per_user GROUP BY 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.time import utc_instant
 from ledgerline.operators import relay as rl
 from ledgerline.session import new_run_dir
 from ledgerline.sources.files import checkpoint_table, path_exists, write_table
@@ -185,3 +186,20 @@ SELECT CAST(o.event_time AS DATE) AS event_date, count(*) AS delivered_ids,
        max(epoch_us(f.first_msg_time) - epoch_us(o.event_time)) / 1e6 AS max_delay_seconds
 FROM login_outbox o JOIN f USING (id) WHERE o.event_time IS NOT NULL GROUP BY 1
 """
+
+
+def outbox_backlog_age(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Pending outbox rows by how long they have waited at ``as_of``."""
+    return rl.backlog_age(read_table(spark, tables_dir, OUTBOX), utc_instant(as_of))
+
+
+OUTBOX_BACKLOG_AGE_SQL = """
+WITH p AS (
+  SELECT *, (epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(event_time)) / 3600000000.0 AS hours
+  FROM login_outbox WHERE sent_to_kafka = false
+)
+SELECT CASE WHEN event_time IS NULL THEN 'unknown' WHEN hours >= 168 THEN 'over_7d' WHEN hours >= 24 THEN '1d_to_7d'
+            WHEN hours >= 1 THEN '1h_to_1d' WHEN hours >= 0 THEN 'under_1h' ELSE 'future' END AS age_bucket,
+       count(*) AS rows, min(id) AS lowest_id, min(event_time) AS oldest_event_time
+FROM p GROUP BY 1
+"""
