@@ -148,34 +148,45 @@ def expired_days(spark: SparkSession, table_dir: str, as_of: str = DEFAULT_TTL_A
             .where(F.date_add("event_date", 1) <= utc_date(cutoff)))
 
 
-def drop_day_partitions(spark: SparkSession, table_dir: str, days: list) -> None:
-    """Delete whole day partitions (``event_date=<day>``) of a table folder."""
+def _drop_own_day_partitions(spark: SparkSession, own_table_dir: str, days: list) -> None:
+    """Delete whole ``event_date=<day>`` partitions of a table this run wrote."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for day in days:
-        path = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/event_date={day}")
+        path = jvm.org.apache.hadoop.fs.Path(f"{own_table_dir}/event_date={day}")
         path.getFileSystem(conf).delete(path, True)
 
 
 def event_ttl_expiry(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_TTL_AS_OF) -> DataFrame:
     """Rows of ``user_events`` that the 30-day TTL keeps at ``as_of``.
 
-    The job keeps its own day-partitioned copy of the events.  Expiry runs in
-    two steps: whole days that have expired are dropped as partitions (a
-    metadata operation on the copy this run wrote), then the kept rows,
-    including the part of the cutoff day that survives, are written as the
-    new events table.
+    The job keeps its own day-partitioned events table.  Expiry touches only
+    what it must: whole days that have expired are dropped as partitions (a
+    metadata operation), and the one day holding the cutoff is rewritten
+    with its surviving rows through a dynamic partition overwrite.  Every
+    other day's files stay as they are.
     """
     run = new_run_dir(spark, "event-ttl")
     events = load_events(spark, tables_dir)
+    table = f"{run}/events"
     day_partitioned = (events.withColumn("event_date", utc_date("event_time"))
                        .repartitionByRange("event_date", "event_time"))
-    owned = f"{run}/events_v1"
-    write_table(day_partitioned, owned, partition_by=["event_date"])
-    expired = [r.event_date for r in expired_days(spark, owned, as_of).collect()]
-    drop_day_partitions(spark, owned, expired)
-    kept = expire_events_table(spark, owned, f"{run}/events_v2", as_of)
-    return kept.select(*events.columns)
+    write_table(day_partitioned, table, partition_by=["event_date"])
+
+    expired = [r.event_date for r in expired_days(spark, table, as_of).collect()]
+    _drop_own_day_partitions(spark, table, expired)
+
+    cutoff = ev.ttl_cutoff(as_of, RAW_TTL_DAYS)
+    boundary = spark.read.parquet(table).where(F.col("event_date") == utc_date(cutoff))
+    boundary_days = [r.event_date for r in boundary.select("event_date").distinct().collect()]
+    staged = checkpoint_table(spark, boundary.where(F.col("event_time") > cutoff), f"{run}/boundary_day")
+    if staged.isEmpty():
+        # No survivor on the cutoff day: the whole day has expired.
+        _drop_own_day_partitions(spark, table, boundary_days)
+    else:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date").parquet(table))
+    return spark.read.parquet(table).select(*events.columns)
 
 
 EVENT_TTL_EXPIRY_SQL = """
