@@ -70,3 +70,18 @@ def test_streamed_object_view_equals_current_objects(spark, sf001, tmp_path):
     run_with_restart(landing, lambda s: sobjects.start_object_view(s, vdir, view, ckpt))
     assert sorted(sobjects.serve_current(spark, view).collect()) == sorted(ob.current_objects(versions).collect())
     assert spark.read.parquet(vdir).count() == versions.count()
+
+
+def test_compaction_folds_states_and_later_batches_still_count(spark, sf001, tmp_path):
+    events = spark.read.parquet(f"{sf001}/user_events.parquet")
+    landing = Landing(spark, events, "inserted_at", tmp_path)
+    states, ckpt, compacted = str(tmp_path / "states"), str(tmp_path / "ckpt"), str(tmp_path / "compacted")
+    landing.land(1)
+    wait_all([srollup.start_rollup(landing.stream(), states, ckpt)])
+    assert srollup.compact(spark, states, compacted) >= 0
+    landing.land(len(landing.files))
+    wait_all([srollup.start_rollup(landing.stream(), states, ckpt)])
+    served = srollup.serve_rollup(spark, states, compacted).collect()
+    assert sorted(served) == sorted(ev.daily_rollup_exact(events).collect())
+    srollup.compact(spark, states, compacted)
+    assert sorted(srollup.serve_rollup(spark, states, compacted).collect()) == sorted(served)
