@@ -47,15 +47,13 @@ def with_previous(df: DataFrame, key: str, order: str, columns: Sequence[str], b
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(order)
     rows = tagged.withColumn("_prev", F.lag(F.struct(*carried)).over(in_bucket))
     # The first row of a hot key's bucket continues from the last row of the
-    # key's nearest earlier bucket.
-    last_rows = (rows.where(F.col("_hot")).groupBy(key, "_bucket")
+    # key's nearest earlier bucket; the summary has one row per hot bucket.
+    last_rows = (tagged.where(F.col("_hot")).groupBy(key, "_bucket")
                  .agg(F.max_by(F.struct(*carried), F.col(order)).alias("_last")))
     carry = (last_rows.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
              .select(key, "_bucket", "_carry"))
-    needs_carry = F.col("_hot") & F.col("_prev").isNull()
-    fixed = (rows.where(needs_carry).join(carry, [key, "_bucket"], "left")
-             .withColumn("_prev", F.col("_carry")).drop("_carry"))
-    out = rows.where(~needs_carry).unionByName(fixed)
+    out = (rows.join(carry, [key, "_bucket"], "left")
+           .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carry"))))
     return out.select(*df.columns, *[F.col(f"_prev.{c}").alias(f"{prefix}{c}") for c in carried])
 
 
@@ -72,10 +70,9 @@ def rank_within_key(df: DataFrame, key: str, order: Sequence[Column], bucket: Co
         "_bucket", F.when(F.col("_hot"), bucket).otherwise(F.lit(0)).cast("bigint"))
     local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order)))
     earlier = Window.partitionBy(key).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (local.where(F.col("_hot")).groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    offsets = (tagged.where(F.col("_hot")).groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.sum("_n").over(earlier))
                .select(key, "_bucket", "_offset"))
-    hot_rows = local.where(F.col("_hot")).join(offsets, [key, "_bucket"], "left")
-    cold_rows = local.where(~F.col("_hot")).withColumn("_offset", F.lit(0).cast("bigint"))
-    out = cold_rows.unionByName(hot_rows)
-    return out.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name))
+    out = local.join(offsets, [key, "_bucket"], "left")
+    rank = F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))
+    return out.select(*df.columns, rank.cast("int").alias(name))
