@@ -83,18 +83,21 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retail_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All six reports from one persisted clean table, each written on its own."""
+    """All six reports from one persisted clean table.
+
+    The reports are computed in one job over the persisted table and written
+    each to its own folder (``report=<name>``), then read back as one long
+    result.
+    """
     run = new_run_dir(spark, "retail-reports")
     clean = persist_clean(spark, load_retail(spark, tables_dir), run)
-    parts = []
-    for name, (report, _, _) in rt.REPORTS.items():
-        path = f"{run}/reports/{name}"
-        write_table(rt.as_long_report(name, report(clean)), path)
-        parts.append(spark.read.parquet(path))
-    result = parts[0]
+    parts = [rt.as_long_report(name, report(clean)) for name, (report, _, _) in rt.REPORTS.items()]
+    combined = parts[0]
     for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        combined = combined.unionByName(part)
+    path = f"{run}/reports"
+    write_table(combined, path, partition_by=["report"])
+    return spark.read.parquet(path).select("report", "group_key", "value")
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
