@@ -127,8 +127,11 @@ def describe_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table's header names mapped to snake_case; fails on a collision."""
     columns = load_retail(spark, tables_dir).columns
-    rows = rt.column_name_map(columns)
-    return spark.createDataFrame(rows, "position INT, original_name STRING, normalized_name STRING")
+    entries = [F.struct(F.lit(position).cast("int").alias("position"), F.lit(original).alias("original_name"),
+                        F.lit(normalized).alias("normalized_name"))
+               for position, original, normalized in rt.column_name_map(columns)]
+    # Built from literals on the JVM side: the schema is metadata, not data.
+    return spark.range(1).select(F.inline(F.array(*entries)))
 
 
 # --- DuckDB statements of the same results ----------------------------------
