@@ -107,3 +107,30 @@ def test_table_parsing_matches_a_brute_force_reader(spark, sf001):
     ledger = plan.drop_file_ledger(spark, sf001).collect()
     assert sum(r.rows_kept for r in ledger) == expected_kept
     assert sum(r.rows_read for r in ledger) == len(expected_rows)
+
+
+def test_line_wise_folder_reading_matches_whole_file_parsing(spark, tmp_path):
+    from ledgerline.sources.landing import folder_arrivals, folder_records
+    root = tmp_path / "drop" / "incoming"
+    root.mkdir(parents=True)
+    big = "order_id,product,amount,date\n" + "".join(
+        f"{i},{'laptop' if i % 3 else 'mouse'},{i % 90},2025-01-0{1 + i % 9}\n" + ("\n" if i % 50 == 0 else "")
+        for i in range(1, 3000))
+    (root / "sales_2025-03-01_10:00:00.csv").write_text(big)
+    (root / "sales_2025-03-01_11:00:00.csv").write_text(FILES[1][1])
+    (root / "sales_2025-03-01_12:00:00.csv").write_text(FILES[0][1])
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes",
+                                                "spark.sql.execution.arrow.maxRecordsPerBatch")}
+    # Split the big file into many blocks, and each block into several Arrow batches.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        line_wise = folder_records(spark, str(tmp_path / "drop")).select(
+            "path", "row_no", "order_id", "product", "amount", "sale_date", "store_id").collect()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    whole = ig.records(ig.with_header(folder_arrivals(spark, str(tmp_path / "drop")))).select(
+        "path", "row_no", "order_id", "product", "amount", "sale_date", "store_id").collect()
+    assert len(whole) == 2999 + 1 + 6
+    assert sorted(line_wise) == sorted(whole)
