@@ -36,8 +36,13 @@ def publish(spark: SparkSession, outbox: DataFrame, topic_dir: str, ledger_dir:
     """
     ledger = spark.read.parquet(ledger_dir) if path_exists(spark, ledger_dir) else None
     fields = checkpoint_table(spark, rl.message_fields(rl.unsent_increment(outbox, ledger)), staging_dir)
+    # Offsets continue after the topic's last one, so (partition, offset) stays unique across runs.
+    base = 0
+    if path_exists(spark, topic_dir):
+        base = (spark.read.parquet(topic_dir).agg(F.max("msg_offset")).first()[0] or -1) + 1
     messages = rl.message_values(fields).select(
-        F.spark_partition_id().alias("msg_partition"), F.monotonically_increasing_id().alias("msg_offset"),
+        F.spark_partition_id().alias("msg_partition"),
+        (F.lit(base) + F.monotonically_increasing_id()).alias("msg_offset"),
         F.current_timestamp().alias("msg_time"), F.lit(topic).alias("topic"), "key", "value")
     write_table(messages, topic_dir, mode="append")
     write_table(fields.select("id", F.current_timestamp().alias("sent_at")), ledger_dir, mode="append")
