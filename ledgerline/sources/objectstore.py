@@ -9,6 +9,7 @@ its partition, so the driver never holds file contents.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,7 +31,8 @@ def _put(fs, path: str, data: bytes) -> None:
     parent = path.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
     if fs.type_name in ("local", "hdfs"):
-        staging = f"{parent}/.{path.rsplit('/', 1)[1]}.inprogress"
+        # A name per attempt, so a retried or speculative task never shares it.
+        staging = f"{parent}/.{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.inprogress"
         with fs.open_output_stream(staging) as out:
             out.write(data)
         fs.move(staging, path)
