@@ -19,8 +19,14 @@ def _field_type(variant: Column, path: str) -> Column:
 
 
 def parsed_value(value: Column) -> Column:
-    """VARIANT of a UTF-8 JSON value; NULL when not UTF-8 or not valid JSON."""
-    return F.when(F.is_valid_utf8(value), F.try_parse_json(value.cast("string")))
+    """VARIANT of a UTF-8 JSON object text; NULL when not UTF-8 or not valid JSON.
+
+    The parser stops after the first complete value, so text after the
+    closing brace (other than JSON whitespace) is rejected here.
+    """
+    text = value.cast("string")
+    ends_as_object = text.rlike(r"\}[ \t\n\r]*$")
+    return F.when(F.is_valid_utf8(value) & ends_as_object, F.try_parse_json(text))
 
 
 def is_object(variant: Column) -> Column:

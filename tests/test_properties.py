@@ -46,3 +46,63 @@ def test_cleaning_never_adds_rows_and_rejects_complete_the_input(spark, rows):
     kept = clean.count()
     assert kept + rt.rejects(df).count() == len(rows)
     assert clean.where(F.col("quantity").isNull() | F.col("category").isNull()).count() == 0
+
+
+csv_field = st.text(alphabet=['a', 'b', ',', '"', ' ', 'é'], max_size=6)
+
+
+@SETTINGS
+@given(rows=st.lists(st.lists(csv_field, min_size=1, max_size=5), min_size=1, max_size=20))
+def test_csv_field_split_matches_the_csv_module(spark, rows):
+    import csv
+    import io
+
+    from ledgerline.functions.text import csv_fields
+    lines = []
+    for fields in rows:
+        buffer = io.StringIO()
+        csv.writer(buffer, lineterminator="").writerow(fields)
+        lines.append(buffer.getvalue())
+    got = [r.f for r in spark.createDataFrame([(x,) for x in lines], "line STRING")
+           .select(csv_fields(F.col("line")).alias("f")).collect()]
+    expected = [[v if v != "" else None for v in next(csv.reader([x]))] if x != "" else [None] for x in lines]
+    assert got == expected
+
+
+def classify(value):
+    """Reason a message is rejected, decided with Python's json module."""
+    import json
+    if value is None:
+        return "undecodable"
+    try:
+        obj = json.loads(value.decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return "undecodable"
+    if not isinstance(obj, dict):
+        return "undecodable"
+    if not (isinstance(obj.get("id"), int) and not isinstance(obj.get("id"), bool)):
+        return "missing_id"
+    ok_text = all(isinstance(obj.get(k), str) for k in ("user", "event"))
+    ts = obj.get("timestamp")
+    ok_ts = isinstance(ts, (int, float)) and not isinstance(ts, bool)
+    return None if ok_text and ok_ts else "missing_field"
+
+
+json_value = st.one_of(st.none(), st.booleans(), st.integers(-10 ** 6, 10 ** 12),
+                       st.floats(0, 2e9, allow_nan=False).map(lambda x: round(x, 6)),
+                       st.text(alphabet=['a', 'ü', "'", ' ', '"'], max_size=4))
+message = st.one_of(
+    st.fixed_dictionaries({}, optional={"id": json_value, "user": json_value, "event": json_value,
+                                        "timestamp": json_value}).map(lambda d: __import__("json").dumps(d)),
+    st.text(alphabet=['{', '}', '"', ':', '1', 'a', ','], max_size=8))
+
+
+@SETTINGS
+@given(values=st.lists(message, min_size=1, max_size=25))
+def test_message_reasons_match_the_json_module(spark, values):
+    from ledgerline.operators import relay as rl
+    rows = [(0, i, T0, "t", v.encode("utf-8")) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, topic STRING, "
+                                     "value BINARY")
+    got = {r.msg_offset: r.reason for r in rl.decode(df).select("msg_offset", "reason").collect()}
+    assert [got[i] for i in range(len(values))] == [classify(v.encode("utf-8")) for v in values]
