@@ -134,3 +134,13 @@ def test_line_wise_folder_reading_matches_whole_file_parsing(spark, tmp_path):
         "path", "row_no", "order_id", "product", "amount", "sale_date", "store_id").collect()
     assert len(whole) == 2999 + 1 + 6
     assert sorted(line_wise) == sorted(whole)
+
+
+def test_named_fields_keep_every_column_of_every_layout(spark):
+    df = ig.with_header(ig.eligible(arrivals(spark, FILES)))
+    rows = {(r.path[-12:-4], r.row_no): {f.name: f.value for f in r.fields}
+            for r in ig.named_fields(df).collect()}
+    assert rows[("11:00:00", 1)] == {"date": "2025-02-01", "product": "telephone", "order_id": "9",
+                                     "amount": "99", "store_id": "S1"}
+    assert rows[("12:00:00", 1)]["item"] == "laptop"
+    assert rows[("10:00:00", 4)]["product"] == "laptop, x"
