@@ -58,6 +58,13 @@ def utc_midnight(day: Column | str) -> Column:
 
 
 def ntz_epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since the epoch of a TIMESTAMP_NTZ read as UTC."""
+    """Microseconds since the epoch of a TIMESTAMP_NTZ read as UTC.
+
+    Built from the wall-clock fields, so no session time zone (and no
+    daylight-saving gap) takes part.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    seconds = (F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(86_400)
+               + F.hour(ts) * F.lit(3_600) + F.minute(ts) * F.lit(60))
+    fraction = (F.date_part(F.lit("SECOND"), ts) * F.lit(MICROS_PER_SECOND)).cast("bigint")
+    return seconds * F.lit(MICROS_PER_SECOND) + fraction
