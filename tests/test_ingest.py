@@ -144,3 +144,12 @@ def test_named_fields_keep_every_column_of_every_layout(spark):
                                      "amount": "99", "store_id": "S1"}
     assert rows[("12:00:00", 1)]["item"] == "laptop"
     assert rows[("10:00:00", 4)]["product"] == "laptop, x"
+
+
+def test_very_long_lines_and_separator_characters_split_correctly(spark):
+    long_line = ",".join(f'"v{i}, x"' if i % 3 == 0 else f"v{i}" for i in range(16000))
+    odd_line = 'a\u0000b,"c,d",e'   # made-up line holding the internal separator character
+    rows = spark.createDataFrame([(long_line,), (odd_line,)], "line STRING").select(
+        csv_fields(F.col("line")).alias("f")).collect()
+    assert len(rows[0].f) == 16000 and rows[0].f[0] == "v0, x" and rows[0].f[1] == "v1"
+    assert rows[1].f == ["a\u0000b", "c,d", "e"]
