@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.session import table_path
 
@@ -58,16 +59,19 @@ def create_table(spark: SparkSession, path: str, schema, partition_by: list[str]
     return spark.read.schema(schema).parquet(path)
 
 
-def with_defaults(df: DataFrame, columns: list[str], defaults: dict) -> DataFrame:
-    """Complete ``df`` to ``columns``: a column it lacks takes its default (or NULL)."""
-    missing = {c: F.lit(defaults.get(c)) for c in columns if c not in df.columns}
-    return df.withColumns(missing).select(*columns) if missing else df.select(*columns)
+def with_defaults(df: DataFrame, schema, defaults: dict) -> DataFrame:
+    """Shape ``df`` to ``schema``: columns it lacks take their default (or NULL),
+    and every column is cast to the schema's type."""
+    fields = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fields
+    return df.select(*[
+        (F.col(f.name) if f.name in df.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+        for f in fields])
 
 
-def append_rows(df: DataFrame, path: str, columns: list[str], defaults: dict | None = None,
+def append_rows(df: DataFrame, path: str, schema, defaults: dict | None = None,
                 partition_by: list[str] | None = None) -> None:
-    """Append rows to a table; columns the rows omit take their defaults."""
-    writer = with_defaults(df, columns, defaults or {}).write.mode("append")
+    """Append rows to a table of the given schema; columns the rows omit take their defaults."""
+    writer = with_defaults(df, schema, defaults or {}).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -45,7 +45,8 @@ def test_object_changes_put_and_delete(spark):
 def test_table_helpers(spark, tmp_path):
     path = str(tmp_path / "t")
     tables.create_table(spark, path, "id BIGINT, flag BOOLEAN, note STRING")
-    tables.append_rows(spark.createDataFrame([(1,)], "id BIGINT"), path, ["id", "flag", "note"], {"flag": False})
+    tables.append_rows(spark.createDataFrame([(1,)], "id BIGINT"), path, "id BIGINT, flag BOOLEAN, note STRING",
+                       {"flag": False})
     (row,) = spark.read.parquet(path).collect()
     assert (row.id, row.flag, row.note) == (1, False, None)
     again = tables.create_table(spark, path, "id BIGINT, flag BOOLEAN, note STRING")
