@@ -30,14 +30,17 @@ def parsed_value(value: Column) -> Column:
 
 
 def is_object(variant: Column) -> Column:
+    """The value is a JSON object."""
     return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
 
 
 def has_integer(variant: Column, path: str) -> Column:
+    """The field holds a JSON integer."""
     return F.coalesce(_field_type(variant, path).isin(*INTEGER_TYPES), F.lit(False))
 
 
 def has_string(variant: Column, path: str) -> Column:
+    """The field holds a JSON string."""
     return F.coalesce(_field_type(variant, path) == F.lit("STRING"), F.lit(False))
 
 
@@ -47,6 +50,7 @@ def has_string_or_null(variant: Column, path: str) -> Column:
 
 
 def has_number(variant: Column, path: str) -> Column:
+    """The field holds a JSON number (integer, decimal or float)."""
     kind = _field_type(variant, path)
     return F.coalesce(kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL("), F.lit(False))
 

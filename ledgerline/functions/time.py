@@ -39,6 +39,7 @@ def wall_clock(value: str | datetime | date) -> Column:
 
 
 def date_literal(value: str | date) -> Column:
+    """A DATE literal."""
     if isinstance(value, datetime):
         value = value.date()
     return F.lit(str(value)).cast("date")

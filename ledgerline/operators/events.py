@@ -113,6 +113,7 @@ def daily_unique_users(states: DataFrame) -> DataFrame:
 
 
 def ttl_cutoff(as_of: str | datetime | Column, days: int) -> Column:
+    """The instant ``days`` before ``as_of``: rows at or before it have expired."""
     as_of_col = as_of if isinstance(as_of, Column) else utc_instant(as_of)
     return as_of_col - F.make_dt_interval(F.lit(days))
 

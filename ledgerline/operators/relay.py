@@ -76,10 +76,12 @@ def decode(messages: DataFrame, nullable: tuple[str, ...] = ()) -> DataFrame:
 
 
 def valid_logins(decoded: DataFrame) -> DataFrame:
+    """Decoded messages that can be loaded."""
     return decoded.where(F.col("reason").isNull())
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
+    """Decoded messages that cannot be loaded, with the reason."""
     return decoded.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "reason")
 
 
@@ -92,6 +94,7 @@ def deliveries(decoded: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(decoded: DataFrame) -> DataFrame:
+    """Ids delivered two or more times."""
     return deliveries(decoded).where(F.col("deliveries") >= 2)
 
 

@@ -55,15 +55,18 @@ def column_name_map(columns: list[str]) -> list[tuple[int, str, str]]:
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Rename columns to snake_case; raises on a collision."""
     return df.toDF(*[n for _, _, n in column_name_map(df.columns)])
 
 
 def price_missing(price: Column | str = "price_per_unit") -> Column:
+    """A price is missing when NULL or NaN."""
     price = F.col(price) if isinstance(price, str) else price
     return price.isNull() | F.isnan(price)
 
 
 def price_present(price: Column | str = "price_per_unit") -> Column:
+    """A price is present when neither NULL nor NaN."""
     return ~price_missing(price)
 
 
@@ -332,18 +335,22 @@ def _avg_spend(clean: DataFrame, key: Column | str, name: str) -> DataFrame:
 
 
 def category_quantities(clean: DataFrame) -> DataFrame:
+    """Total quantity per category (text groups as stored, NULL its own group)."""
     return clean.groupBy("category").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
 
 
 def top_categories(clean: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` categories with the most quantity; ties broken by name."""
     return category_quantities(clean).orderBy(F.desc("total_quantity"), F.asc_nulls_last("category")).limit(k)
 
 
 def avg_spend_by_payment(clean: DataFrame) -> DataFrame:
+    """Average spend per payment method, highest first."""
     return _avg_spend(clean, "payment_method", "payment_method").orderBy(F.desc("total_spent_avg"))
 
 
 def avg_spend_by_location(clean: DataFrame) -> DataFrame:
+    """Average spend per location, highest first."""
     return _avg_spend(clean, "location", "location").orderBy(F.desc("total_spent_avg"))
 
 
@@ -353,18 +360,22 @@ def calendar_features(df: DataFrame, date_col: str = "transaction_date") -> Data
 
 
 def avg_spend_by_weekday(clean: DataFrame) -> DataFrame:
+    """Average spend per day of the week, in weekday order."""
     return _avg_spend(clean, F.dayofweek("transaction_date"), "day_of_week").orderBy("day_of_week")
 
 
 def avg_spend_by_month(clean: DataFrame) -> DataFrame:
+    """Average spend per month number, all years pooled."""
     return _avg_spend(clean, F.month("transaction_date"), "transaction_month").orderBy("transaction_month")
 
 
 def customer_lifetime_value(clean: DataFrame) -> DataFrame:
+    """Unrounded total spend per customer."""
     return clean.groupBy("customer_id").agg(F.sum("total_spent").alias("CLV"))
 
 
 def top_customers(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest lifetime value; ties broken by id."""
     return customer_lifetime_value(clean).orderBy(F.desc("CLV"), F.asc_nulls_last("customer_id")).limit(k)
 
 

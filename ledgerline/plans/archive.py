@@ -18,6 +18,7 @@ REPORT_SCHEMA = "date STRING, archived_users_count BIGINT, archived_user_ids ARR
 
 
 def inactive_candidates(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Documents that pass the inactivity test at ``as_of``."""
     return ar.inactive_candidates(read_table(spark, tables_dir, DOCS), as_of)
 
 
@@ -29,6 +30,7 @@ WHERE user_info.registration_date < TIMESTAMPTZ '2024-01-05 12:00:00+00'
 
 
 def inactive_candidates_by_user(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Users inactive as a whole at ``as_of``."""
     return ar.inactive_users(read_table(spark, tables_dir, DOCS), as_of)
 
 
@@ -41,6 +43,7 @@ HAVING max(event_time) < TIMESTAMPTZ '2024-01-21 12:00:00+00'
 
 
 def archive_upsert_actions(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per candidate user: the chosen document and insert, replace or unchanged."""
     docs = read_table(spark, tables_dir, DOCS)
     archive = read_table(spark, tables_dir, ARCHIVE)
     return ar.upsert_actions(ar.chosen_documents(docs, as_of), archive).select("user_id", "_id", "action")

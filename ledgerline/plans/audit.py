@@ -87,6 +87,7 @@ FROM ({AUDITED_USER_UPDATE_SQL}) GROUP BY 1, 2
 
 
 def export_name(run_time: datetime) -> str:
+    """File name of the export run at ``run_time``."""
     return f"users_audit_export_{run_time:%Y%m%d_%H%M}.csv"
 
 

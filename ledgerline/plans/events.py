@@ -23,6 +23,7 @@ DEFAULT_TTL_AS_OF = "2024-07-01 00:00:00"
 
 
 def load_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw user events table."""
     return read_table(spark, tables_dir, EVENTS)
 
 

@@ -19,6 +19,7 @@ def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Existing keys with their newest version and body."""
     return ob.current_objects(_versions(spark, tables_dir))
 
 
@@ -32,6 +33,7 @@ SELECT key, version_id, last_modified, size_bytes, body FROM ({_NEWEST_SQL}) WHE
 
 
 def object_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Existing keys with size and modification time."""
     return ob.object_inventory(_versions(spark, tables_dir))
 
 
@@ -39,6 +41,7 @@ OBJECT_INVENTORY_SQL = f"SELECT key, size_bytes, last_modified FROM ({_NEWEST_SQ
 
 
 def objects_exist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key ever written and whether it exists now."""
     return ob.objects_exist(_versions(spark, tables_dir))
 
 
@@ -46,6 +49,7 @@ OBJECTS_EXIST_SQL = f"SELECT key, NOT is_delete_marker AS exists_now FROM ({_NEW
 
 
 def object_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions ranked newest first per key, delete markers left out."""
     return (ob.version_history(_versions(spark, tables_dir))
             .select("key", "version_id", "last_modified", "size_bytes", "version_rank"))
 
@@ -58,6 +62,7 @@ FROM object_versions WHERE NOT is_delete_marker
 
 
 def previous_object_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The second-newest version of every key, with its body."""
     return ob.previous_version(_versions(spark, tables_dir))
 
 
@@ -82,6 +87,7 @@ FROM object_versions
 
 
 def read_objects_by_glob(spark: SparkSession, tables_dir: str, pattern: str = "reports/*/*.csv") -> DataFrame:
+    """Bodies of the current objects whose keys match a glob pattern."""
     return ob.objects_matching(ob.current_objects(_versions(spark, tables_dir)), pattern)
 
 

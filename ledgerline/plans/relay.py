@@ -19,6 +19,7 @@ TOPIC_SCHEMA = "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, topic
 
 
 def pending_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbox rows still flagged unsent: the relay's next increment."""
     return rl.pending(read_table(spark, tables_dir, OUTBOX))
 
 
@@ -78,6 +79,7 @@ SELECT id, username, event_type, event_time, CASE WHEN sent_to_kafka = false THE
 
 def load_messages(spark: SparkSession, messages_stream: DataFrame, run_dir: str,
                   nullable: tuple[str, ...] = ()) -> DataFrame:
+    """Run the topic loader over a stream of messages to completion; the sink."""
     srelay.wait_all(srelay.start_login_loader(messages_stream, f"{run_dir}/sink", f"{run_dir}/quarantine",
                                               f"{run_dir}/checkpoints", nullable=nullable))
     return spark.read.parquet(f"{run_dir}/sink")
@@ -118,6 +120,7 @@ LOGIN_MESSAGE_QUARANTINE_SQL = f"SELECT msg_partition, msg_offset, reason FROM (
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids the topic delivered more than once, with count and time span."""
     return rl.duplicate_deliveries(rl.decode(read_table(spark, tables_dir, MESSAGES)))
 
 
@@ -130,6 +133,7 @@ GROUP BY 1 HAVING count(*) >= 2
 
 
 def outbox_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbox rows and oldest event per delivery state."""
     return rl.status_counts(read_table(spark, tables_dir, OUTBOX))
 
 
@@ -141,6 +145,7 @@ FROM login_outbox GROUP BY 1
 
 
 def relay_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbox flags against topic deliveries, with a status per id."""
     outbox = read_table(spark, tables_dir, OUTBOX)
     return rl.reconcile(outbox, rl.decode(read_table(spark, tables_dir, MESSAGES)))
 

@@ -14,6 +14,7 @@ RETAIL = "retail_txns"
 
 
 def load_retail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw retail transactions table."""
     return read_table(spark, tables_dir, RETAIL)
 
 
@@ -37,48 +38,59 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known (category, item, price) combinations after the price repair."""
     raw = load_retail(spark, tables_dir)
     return rt.item_catalog(rt.fill_price(rt.normalize_column_names(raw)))
 
 
 def ambiguous_catalog_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue keys (category, price) that name more than one item."""
     raw = load_retail(spark, tables_dir)
     return rt.ambiguous_keys(rt.item_catalog(rt.fill_price(rt.normalize_column_names(raw))))
 
 
 def retail_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the cleaning drops, with the first reason each fails."""
     return rt.rejects(load_retail(spark, tables_dir))
 
 
 def category_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total quantity sold per category of the cleaned table."""
     return rt.category_quantities(_clean(spark, tables_dir))
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five categories with the most quantity sold."""
     return rt.top_categories(_clean(spark, tables_dir))
 
 
 def avg_spend_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average spend per transaction per payment method."""
     return rt.avg_spend_by_payment(_clean(spark, tables_dir))
 
 
 def avg_spend_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average spend per transaction per location."""
     return rt.avg_spend_by_location(_clean(spark, tables_dir))
 
 
 def avg_spend_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average spend per transaction per day of the week (1 = Sunday)."""
     return rt.avg_spend_by_weekday(_clean(spark, tables_dir))
 
 
 def avg_spend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average spend per transaction per calendar month, all years pooled."""
     return rt.avg_spend_by_month(_clean(spark, tables_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total spend per customer."""
     return rt.customer_lifetime_value(_clean(spark, tables_dir))
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the highest lifetime value."""
     return rt.top_customers(_clean(spark, tables_dir))
 
 
@@ -101,26 +113,32 @@ def retail_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL, empty-text and NaN counts per raw column."""
     return rt.missing_value_profile(load_retail(spark, tables_dir))
 
 
 def missing_value_profile_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The missing-value profile after each cleaning step."""
     return rt.missing_value_profile_by_stage(load_retail(spark, tables_dir))
 
 
 def missing_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joint-gap counts of the raw rows and the rows cleaning drops."""
     return rt.missing_patterns(load_retail(spark, tables_dir))
 
 
 def missing_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage of raw rows missing each column."""
     return rt.missing_share(load_retail(spark, tables_dir))
 
 
 def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, stddev, min, approximate quartiles and max of the raw numbers."""
     return rt.summary_stats(load_retail(spark, tables_dir))
 
 
 def describe_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, stddev, min and max of the cleaned numbers."""
     return rt.describe_stats(_clean(spark, tables_dir))
 
 

@@ -37,6 +37,7 @@ CSV_READ_OPTIONS = {
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
+    """Write a Parquet table, optionally partitioned."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -58,6 +59,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, hpath, _ = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -119,6 +121,7 @@ def write_text_file(spark: SparkSession, target: str, text: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read headed CSV with the options the writers use, under an optional schema."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)

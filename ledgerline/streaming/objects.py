@@ -28,6 +28,7 @@ def _bucket(buckets: int):
 
 def apply_batch(batch: DataFrame, batch_id: int, versions_dir: str, view_dir: str, staging_dir: str,
                 buckets: int = VIEW_BUCKETS) -> None:
+    """Append one micro-batch to the version table and fold it into the view."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
@@ -50,6 +51,7 @@ def apply_batch(batch: DataFrame, batch_id: int, versions_dir: str, view_dir: st
 def start_object_view(changes: DataFrame, versions_dir: str, view_dir: str, checkpoint_dir: str,
                       available_now: bool = True, processing_time: str = "1 minute",
                       buckets: int = VIEW_BUCKETS) -> StreamingQuery:
+    """Start maintaining the version table and current view from a change stream."""
     staging = f"{checkpoint_dir.rstrip('/')}_staging"
     writer = (changes.writeStream
               .foreachBatch(lambda df, bid: apply_batch(df, bid, versions_dir, view_dir, staging, buckets))

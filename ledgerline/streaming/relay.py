@@ -33,6 +33,7 @@ def start_login_loader(messages: DataFrame, sink_dir: str, quarantine_dir: str,
 
 
 def wait_all(queries: list[StreamingQuery]) -> None:
+    """Wait for streaming queries to finish; raise if one failed."""
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:

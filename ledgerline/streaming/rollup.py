@@ -19,6 +19,7 @@ from ledgerline.operators import events as ev
 
 
 def fold_batch(batch: DataFrame, batch_id: int, states_dir: str) -> None:
+    """Write one micro-batch's partial states to its own partition."""
     (ev.rollup_partial_states(batch, batch=None)
      .write.mode("overwrite").parquet(f"{states_dir}/batch_id={batch_id}"))
 
