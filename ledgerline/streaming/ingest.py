@@ -28,8 +28,12 @@ def process_arrivals(batch: DataFrame, batch_id: int, bucket_root: str, results_
         rows = ig.records(arrivals)
         (rows.where(F.col("has_required") & ig.kept(F.col("product"))).select(*RESULT_COLUMNS)
          .write.mode("overwrite").parquet(f"{results_dir}/batch_id={batch_id}"))
-        outputs = ig.filtered_outputs(arrivals).withColumn(
-            "archive_path", F.regexp_replace("path", r"^incoming/", "archive/"))
+        # A path that arrives twice in one batch is published once, with the
+        # content of its latest arrival, so no two tasks write the same file.
+        latest = F.max_by(F.struct("content", "body"), F.col("arrived_at"))
+        outputs = (ig.filtered_outputs(arrivals).groupBy("path", "output_path").agg(latest.alias("f"))
+                   .select("path", "output_path", "f.content", "f.body",
+                           F.regexp_replace("path", r"^incoming/", "archive/").alias("archive_path")))
         written = write_named_files(outputs, bucket_root, [("output_path", "content"), ("archive_path", "body")])
         written.write.mode("overwrite").parquet(f"{published_dir}/batch_id={batch_id}")
         (ig.ledger(arrivals).withColumn("batch_id", F.lit(batch_id))

@@ -153,3 +153,20 @@ def test_very_long_lines_and_separator_characters_split_correctly(spark):
         csv_fields(F.col("line")).alias("f")).collect()
     assert len(rows[0].f) == 16000 and rows[0].f[0] == "v0, x" and rows[0].f[1] == "v1"
     assert rows[1].f == ["a\u0000b", "c,d", "e"]
+
+
+def test_a_path_arriving_twice_in_one_batch_publishes_its_latest_body(spark, tmp_path):
+    from datetime import timedelta
+    path = "incoming/sales_2025-03-01_10:00:00.csv"
+    t = datetime(2025, 3, 1, 10)
+    first = "order_id,product\n1,laptop\n"
+    second = "order_id,product\n1,laptop\n2,telephone\n"
+    landing = tmp_path / "landing"
+    spark.createDataFrame([(path, t, len(first), first), (path, t + timedelta(minutes=5), len(second), second)],
+                          ARRIVALS).repartition(2).write.parquet(str(landing / "1"))
+    bucket, results, ledger = str(tmp_path / "bucket"), str(tmp_path / "results"), str(tmp_path / "ledger")
+    wait_all([start_file_drop_etl(folder_stream(spark, str(landing / "*"), ARRIVALS), bucket, results, ledger,
+                                  str(tmp_path / "ckpt"))])
+    out = (tmp_path / "bucket" / "incoming" / "sales_2025-03-01_10:00:00_filter.csv").read_text()
+    assert out == "order_id,product\n1,laptop\n2,telephone\n"
+    assert spark.read.parquet(results).count() == 3 and spark.read.parquet(ledger).count() == 2
