@@ -32,6 +32,11 @@ def cohort_sizes(events: DataFrame, user: str = "user_id", ts: str = "event_time
             .groupBy("day_0").agg(F.count(F.lit(1)).alias("users")))
 
 
+def attach_cohort(events: DataFrame, firsts: DataFrame, user: str = "user_id") -> DataFrame:
+    """Events with their user's ``day_0`` (left join; a user without one keeps NULL)."""
+    return events.join(firsts.select(user, "day_0"), user, "left")
+
+
 def active_days(events: DataFrame, user: str = "user_id", ts: str = "event_time") -> DataFrame:
     """Distinct (user, UTC date) pairs; repeated rows and hot users collapse here."""
     return events.select(F.col(user).alias("user_id"), utc_date(ts).alias("d")).distinct()

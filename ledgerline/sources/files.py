@@ -126,3 +126,12 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def publish_dataset(df: DataFrame, uri: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                    mode: str = "overwrite", options: dict | None = None) -> None:
+    """Write a result straight from the executors to any Hadoop URI (s3a://, hdfs://, file://)."""
+    writer = df.write.mode(mode).format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(uri)

@@ -120,3 +120,15 @@ def test_landing_stream_archives_handled_files(spark, tmp_path):
     wait_all([query])
     (row,) = spark.read.parquet(out).collect()
     assert row.path == "incoming/sales_2025-03-01_10:00:00.csv"
+
+
+def test_publish_dataset_and_cohort_attachment(spark, tmp_path):
+    from ledgerline.operators import events as ev
+    from ledgerline.sources.files import publish_dataset
+    df = spark.createDataFrame([(1, datetime(2024, 1, 2, tzinfo=timezone.utc)), (2, datetime(2024, 1, 3, tzinfo=timezone.utc))],
+                               "user_id BIGINT, event_time TIMESTAMP")
+    firsts = ev.first_activity(df.where("user_id = 1"))
+    attached = {r.user_id: r.day_0 for r in ev.attach_cohort(df, firsts).collect()}
+    assert attached[1].isoformat() == "2024-01-02" and attached[2] is None
+    publish_dataset(df, f"file://{tmp_path}/out", fmt="json")
+    assert spark.read.json(f"file://{tmp_path}/out").count() == 2
