@@ -64,6 +64,23 @@ def retention(events: DataFrame, days: int = 7, user: str = "user_id",
             .orderBy("day_0"))
 
 
+def retention_curve(events: DataFrame, days: int = 30, user: str = "user_id", ts: str = "event_time") -> DataFrame:
+    """Share of each first-activity cohort active on each of days 1 to ``days``.
+
+    One row per (day_0, day_offset) with at least one active user; built on
+    distinct active days like :func:`retention`.
+    """
+    per_user = Window.partitionBy("user_id")
+    dated = active_days(events, user, ts).withColumn("day_0", F.min("d").over(per_user))
+    sizes = dated.groupBy("day_0").agg(F.count_distinct("user_id").alias("cohort_users"))
+    offsets = (dated.withColumn("day_offset", F.date_diff("d", "day_0"))
+               .where(F.col("day_offset").between(1, days))
+               .groupBy("day_0", "day_offset").agg(F.count(F.lit(1)).alias("active_users")))
+    return (offsets.join(sizes, "day_0")
+            .withColumn("active_percent", F.bround(F.lit(100.0) * F.col("active_users") / F.col("cohort_users"), 2))
+            .select("day_0", "day_offset", "cohort_users", "active_users", "active_percent"))
+
+
 def rollup_partial_states(events: DataFrame, batch: str | None = "insert_batch") -> DataFrame:
     """Mergeable partial states per (batch, event_date, event_type).
 

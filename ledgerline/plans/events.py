@@ -258,3 +258,23 @@ SELECT signup_day, count(*) AS signed_up_users, CAST(sum(returned) AS BIGINT) AS
        round_even(100.0 * sum(returned) / count(*), 2) AS retention_7d_percent
 FROM per_user GROUP BY 1
 """
+
+
+def retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-activity cohort active on each of days 1 to 30."""
+    return ev.retention_curve(load_events(spark, tables_dir).select("user_id", "event_time"), days=30)
+
+
+RETENTION_CURVE_SQL = """
+WITH days AS (
+  SELECT DISTINCT user_id, CAST(timezone('UTC', event_time) AS DATE) AS d FROM user_events
+), dated AS (
+  SELECT user_id, d, min(d) OVER (PARTITION BY user_id) AS day_0 FROM days
+), sizes AS (
+  SELECT day_0, count(DISTINCT user_id) AS cohort_users FROM dated GROUP BY 1
+)
+SELECT o.day_0, CAST(o.day_offset AS INTEGER) AS day_offset, s.cohort_users, o.active_users,
+       round_even(100.0 * o.active_users / s.cohort_users, 2) AS active_percent
+FROM (SELECT day_0, d - day_0 AS day_offset, count(*) AS active_users FROM dated
+      WHERE d - day_0 BETWEEN 1 AND 30 GROUP BY 1, 2) o JOIN sizes s USING (day_0)
+"""
