@@ -72,7 +72,9 @@ def retention_curve(events: DataFrame, days: int = 30, user: str = "user_id", ts
     """
     per_user = Window.partitionBy("user_id")
     dated = active_days(events, user, ts).withColumn("day_0", F.min("d").over(per_user))
-    sizes = dated.groupBy("day_0").agg(F.count_distinct("user_id").alias("cohort_users"))
+    # Each user has exactly one active day at offset 0, which gives the cohort sizes.
+    sizes = dated.where(F.col("d") == F.col("day_0")).groupBy("day_0").agg(
+        F.count(F.lit(1)).alias("cohort_users"))
     offsets = (dated.withColumn("day_offset", F.date_diff("d", "day_0"))
                .where(F.col("day_offset").between(1, days))
                .groupBy("day_0", "day_offset").agg(F.count(F.lit(1)).alias("active_users")))
