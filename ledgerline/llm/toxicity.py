@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import WordTable, in_slices
 
+OTHER = ""  # the term that counts all tokens without a chosen term, so that one odd word in a long text weighs little
 STEM = 5  # a word also counts by its first letters, which catches its endings
 BLOCK = 64  # examples per block
 _WORD = re.compile(r"[^\W_]+")
@@ -87,9 +88,11 @@ class Index:
     def vectors(self, texts: list[str | None]) -> Iterator[list[tuple[int, float]]]:
         """The sparse unit vector of each text; empty if it has none of the terms."""
         for text in texts:
-            rows = self.tokens.rows(text.split() if text else [])
-            rows = rows[rows[:, 1] > 0]
+            tokens = self.tokens.rows(text.split() if text else [])
+            rows = tokens[tokens[:, 1] > 0]
             counts = Counter(t for start, size in rows.tolist() for t in self.spans[start:start + size].tolist())
+            if counts and len(tokens) > len(rows):
+                counts[self.number[OTHER]] = len(tokens) - len(rows)
             yield _vector(counts, self.idf) if counts else []
 
     def nearest(self, vector: list[tuple[int, float]], k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,14 +132,15 @@ def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic",
-        most_examples: int = 8000, most_terms: int = 1000) -> Examples:
+        most_examples: int = 12_000, most_terms: int = 1000, least_gain: float = 10.0) -> Examples:
     """Choose terms and index examples from labelled texts (label 0 or 1).
 
     Rows without text or label are ignored.  About ``most_examples`` texts,
     chosen by a hash of the text, serve as examples; of their terms, the
-    ``most_terms`` with the highest likelihood ratio between the labels are
-    used.  Both bound what the driver and every task hold.  Raises
-    ``ValueError`` without any label.
+    ``most_terms`` that tell most about the label are used.  Both bound what the
+    driver and every task hold.  A term's gain is the logarithm of the
+    likelihood ratio of its counts; below ``least_gain`` it may be chance.
+    Raises ``ValueError`` without any label.
     """
     usable = labelled.select(F.col(id_column).alias("id"), F.col(text).alias("text"),
                              F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
@@ -146,7 +150,6 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", labe
     sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < most_examples / rows * 1_000_000).persist()
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     total = sum(sizes.values())
-    # Share of texts with the term, in nats of evidence about the label (log-likelihood ratio).
     seen = sample.mapInArrow(_document_terms, "term string, label int, n bigint").groupBy("term").agg(*[
         F.coalesce(F.sum(F.when(F.col("label") == v, F.col("n"))), F.lit(0)).cast("double").alias(f"n{v}")
         for v in (0, 1)])
@@ -156,10 +159,10 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", labe
     for v in (0, 1):
         have, size = F.col(f"n{v}"), F.lit(float(max(sizes.get(v, 0), 1)))
         parts += [cell(have, both, size), cell(size - have, F.lit(float(total)) - both, size)]
-    chosen = (seen.where(both >= min(3, total)).withColumn("gain", sum(parts[1:], parts[0]))
+    chosen = (seen.withColumn("gain", sum(parts[1:], parts[0])).where(F.col("gain") >= least_gain)
               .orderBy(F.desc("gain"), "term").limit(most_terms).collect())
-    names = tuple(r["term"] for r in chosen)
-    idf = tuple(float(np.log((1 + total) / (1 + r["n0"] + r["n1"])) + 1) for r in chosen)
+    names = (*(r["term"] for r in chosen), OTHER)
+    idf = (*(float(np.log((1 + total) / (1 + r["n0"] + r["n1"])) + 1) for r in chosen), 1.0)
     blank = Examples(names, idf, (), (), (), 0.0)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
