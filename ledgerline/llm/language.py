@@ -27,9 +27,10 @@ from ledgerline.llm.words import WordTable, in_slices, sums_by_text
 UNDETERMINED = "und"
 LONGEST = 32  # letters scored at once; longer runs of letters are scored in parts
 WORDS_AT_ONCE = 8192
+HASH_BITS = 20
 FLOOR = 1e-8  # least probability of a piece, so that products of LONGEST pieces stay above zero
 EVIDENCE_WORDS = 10  # the score weighs a text like this many of its words, however long it is
-_LETTERS = re.compile(r"[^\W\d_]+")
+find_words = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}").findall
 
 
 class Pieces:
@@ -45,6 +46,9 @@ class Pieces:
             hashes[has] = _extend(hashes[has], flat[starts[has] + k])
         order = np.argsort(hashes)
         self.hashes, self.numbers = hashes[order], order
+        # Most substrings are no piece; a look at the first bits of the hash tells so.
+        self.starts = np.zeros(1 << HASH_BITS, bool)
+        self.starts[hashes >> np.uint64(64 - HASH_BITS)] = True
 
     def lattice(self, words: list[str]) -> Lattice:
         """All places of all pieces; a character without a piece counts as piece ``size``."""
@@ -58,11 +62,13 @@ class Pieces:
             if not len(at):
                 break
             hashes = _extend(hashes, flat[at + k])
-            place = np.minimum(np.searchsorted(self.hashes, hashes), self.size - 1)
-            found = self.hashes[place] == hashes
+            maybe = np.flatnonzero(self.starts[hashes >> np.uint64(64 - HASH_BITS)]) if k else slice(None)
+            start, wanted = at[maybe], hashes[maybe]
+            place = np.minimum(np.searchsorted(self.hashes, wanted), self.size - 1)
+            found = self.hashes[place] == wanted
             piece = np.where(found, self.numbers[place], self.size)
             keep = found if k else slice(None)
-            edges.append(np.stack([at[keep], at[keep] + k + 1, piece[keep]]))
+            edges.append(np.stack([start[keep], start[keep] + k + 1, piece[keep]]))
         start, end, piece = np.concatenate(edges, axis=1) if edges else np.zeros((3, 0), np.int64)
         # A word of n characters has n + 1 nodes; words follow each other.
         reached = (end - starts[word[start]]) if len(start) else end
@@ -139,11 +145,6 @@ def vocabulary(model: bytes) -> list[str]:
     return sorted({piece for piece in pieces if piece.isalpha()})
 
 
-def _parts(token: str) -> list[str]:
-    """The runs of letters of a token in lower case, none longer than ``LONGEST``."""
-    return [run[i:i + LONGEST] for run in _LETTERS.findall(token.lower()) for i in range(0, len(run), LONGEST)]
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """Piece probabilities per language; the last piece stands for characters without one."""
@@ -161,7 +162,7 @@ class Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model, self.pieces, self.table = model, Pieces(list(model.pieces)), model.table()
-        self.tokens, self.words = WordTable(self._tokens), WordTable(self._words)
+        self.words = WordTable(self._words)
 
     def _words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word per language."""
@@ -170,22 +171,15 @@ class Scorer:
             parts.append(np.log(self.pieces.lattice(words[start:start + WORDS_AT_ONCE]).words(self.table)))
         return np.concatenate(parts)
 
-    def _tokens(self, tokens: list[str]) -> np.ndarray:
-        """Log probability of each token per language, and its number of runs of letters."""
-        parts = [_parts(token) for token in tokens]
-        counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        logs = self.words.rows([word for found in parts for word in found])
-        return np.column_stack([sums_by_text(logs, counts), counts])
-
     def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Predicted language and confidence of each text."""
         words, counts = [], []
         for text in texts:
-            found = text.split() if text else []
+            found = find_words(text.lower()) if text else []
             words += found
             counts.append(len(found))
-        sums = sums_by_text(self.tokens.rows(words), np.array(counts, np.int64))
-        logs, letters = sums[:, :-1], sums[:, -1].round()
+        letters = np.array(counts, np.int64)
+        logs = sums_by_text(self.words.rows(words), letters)
         logs = logs / np.maximum(1.0, letters / EVIDENCE_WORDS)[:, None]
         best = logs.argmax(axis=1)
         share = 1.0 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
@@ -203,7 +197,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = Counter()
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            counts.update((label, word) for token, n in Counter(text.split()).items() for word in _parts(token) * n)
+            counts.update((label, word) for word in find_words(text.lower()))
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()),
              pa.array(counts.values(), pa.int64())], ["label", "word", "n"])
@@ -217,15 +211,14 @@ def fit(labelled: DataFrame, model: bytes, text: str = "text", label: str = "lan
     texts of each language, chosen by a hash of the text, are used whole; this
     bounds what the driver fits on.  Raises ``ValueError`` without any label.
     """
-    usable = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
-        F.col("text").isNotNull() & F.col("label").isNotNull())
+    usable = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("label is not null")
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     if not sizes:
         raise ValueError("no labelled text to learn languages from")
     languages = tuple(sorted(sizes))
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, texts_per_language / sizes[name])])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000
-    words = (usable.where(drawn).mapInArrow(_count_words, "label string, word string, n bigint")
+    words = (usable.where(F.col("text").isNotNull() & drawn).mapInArrow(_count_words, "label string, word string, n bigint")
              .groupBy("label", "word").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     pieces = vocabulary(model)
     finder, table = Pieces(pieces), []

@@ -23,16 +23,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import WordTable, in_slices
 
-OTHER = ""  # the term that counts all tokens without a chosen term, so that one odd word in a long text weighs little
+OTHER = ""  # the term that counts all words without a chosen term, so that one odd word in a long text weighs little
 STEM = 5  # a word also counts by its first letters, which catches its endings
 BLOCK = 64  # examples per block
-_WORD = re.compile(r"[^\W_]+")
+find_words = re.compile(r"[^\W_]+").findall
 
 
-def terms(token: str) -> list[str]:
-    """The terms of a token: its words in lower case, and the stems of longer ones."""
-    words = _WORD.findall(token.lower())
-    return words + [word[:STEM] + "*" for word in words if len(word) > STEM]
+def terms(word: str) -> list[str]:
+    """A lower-case word, and its stem if it is longer."""
+    return [word, word[:STEM] + "*"] if len(word) > STEM else [word]
 
 
 @dataclass(frozen=True)
@@ -72,47 +71,55 @@ class Index:
         self.most = np.zeros((len(examples.terms), self.blocks))
         np.maximum.at(self.most, (term, self.example // BLOCK), self.weight)
         self.number = {t: i for i, t in enumerate(examples.terms)}
-        self.tokens = WordTable(self._tokens)
-        self.spans = np.zeros(0, np.int64)
-
-    def _tokens(self, tokens: list[str]) -> np.ndarray:
-        """Where each token's known terms lie in ``self.spans``, and how many it has."""
-        if self.tokens.values is None:
-            self.spans = np.zeros(0, np.int64)
-        found = [[self.number[t] for t in terms(token) if t in self.number] for token in tokens]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.spans) + np.cumsum(sizes) - sizes
-        self.spans = np.concatenate([self.spans, np.array([t for ts in found for t in ts], np.int64)])
-        return np.column_stack([starts, sizes])
-
-    def vectors(self, texts: list[str | None]) -> Iterator[list[tuple[int, float]]]:
+        self.words = WordTable(self._words)
+
+    def _words(self, words: list[str]) -> np.ndarray:
+        """The numbers of each word's two possible terms, or -1."""
+        number = self.number.get
+        return np.array([(number(word, -1), number(word[:STEM] + "*", -1) if len(word) > STEM else -1)
+                         for word in words], np.int32).reshape(-1, 2)
+
+    def vectors(self, texts: list[str | None]) -> list[list[tuple[int, float]]]:
         """The sparse unit vector of each text; empty if it has none of the terms."""
+        words, ends = [], [0]
         for text in texts:
-            tokens = self.tokens.rows(text.split() if text else [])
-            rows = tokens[tokens[:, 1] > 0]
-            counts = Counter(t for start, size in rows.tolist() for t in self.spans[start:start + size].tolist())
-            if counts and len(tokens) > len(rows):
-                counts[self.number[OTHER]] = len(tokens) - len(rows)
-            yield _vector(counts, self.idf) if counts else []
+            if text:
+                words += find_words(text.lower())
+            ends.append(len(words))
+        known = self.words.rows(words)
+        at = np.flatnonzero((known >= 0).any(axis=1))
+        cuts, out = np.searchsorted(at, ends), []
+        for i, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
+            counts = Counter(t for pair in known[at[a:b]].tolist() for t in pair if t >= 0)
+            if counts and ends[i + 1] - ends[i] > b - a:
+                counts[self.number[OTHER]] = ends[i + 1] - ends[i] - (b - a)
+            out.append(_vector(counts, self.idf) if counts else [])
+        return out
+
+    def _cosines(self, vector: list[tuple[int, float]], blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All examples of some blocks with a cosine above zero, and the cosines."""
+        at = np.array([t for t, _ in vector])[:, None] * self.blocks + blocks
+        starts, sizes = self.cut[at].ravel(), (self.cut[at + 1] - self.cut[at]).ravel()
+        entries = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        weights = np.repeat(np.repeat([w for _, w in vector], len(blocks)), sizes)
+        cosines = np.bincount(self.example[entries], weights * self.weight[entries], len(self.labels))
+        ids = np.flatnonzero(cosines > 0)
+        return ids, cosines[ids]
 
     def nearest(self, vector: list[tuple[int, float]], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of largest cosine above zero (ties: first example), and the cosines."""
-        at = np.array([t for t, _ in vector], np.int64)
-        weights = np.array([w for _, w in vector])
-        bounds = weights @ self.most[at]
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in vector:
-                a, b = self.cut[t * self.blocks + block], self.cut[t * self.blocks + block + 1]
-                scores[self.example[a:b] - block * BLOCK] += w * self.weight[a:b]
-            hits = np.flatnonzero(scores > 0)
-            ids, cosines = np.append(best_ids, hits + block * BLOCK), np.append(best, scores[hits])
-            order = np.lexsort((ids, -np.round(cosines, 12)))[:k]
-            best_ids, best = ids[order], cosines[order]
-        return best_ids, best
+        bounds = np.array([w for _, w in vector]) @ self.most[[t for t, _ in vector]]
+        order = np.argsort(-bounds, kind="stable")
+        first, rest = np.split(order, [-(-2 * k // BLOCK)])
+        ids, cosines = self._cosines(vector, first)
+        # Blocks whose bound is below the k-th cosine so far hold none of the nearest.
+        least = np.partition(cosines, len(cosines) - k)[len(cosines) - k] - 1e-9 if len(cosines) >= k else 0.0
+        rest = rest[bounds[rest] > least]
+        if len(rest):
+            more_ids, more = self._cosines(vector, rest)
+            ids, cosines = np.append(ids, more_ids), np.append(cosines, more)
+        best = np.lexsort((ids, -np.round(cosines, 12)))[:k]
+        return ids[best], cosines[best]
 
 
 @lru_cache(maxsize=2)
@@ -125,7 +132,7 @@ def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         counts = Counter()
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            counts.update((t, label) for t in {t for token in set(text.split()) for t in terms(token)})
+            counts.update((t, label) for t in {t for word in set(find_words(text.lower())) for t in terms(word)})
         yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in counts], pa.string()),
                                           pa.array([label for _, label in counts], pa.int32()),
                                           pa.array(counts.values(), pa.int64())], ["term", "label", "n"])
@@ -167,7 +174,7 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", labe
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_index(blank).vectors(batch.column("text").to_pylist()))
+            found = _index(blank).vectors(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("label"),
                  pa.array([[t for t, _ in v] for v in found], pa.list_(pa.int32())),
