@@ -26,7 +26,8 @@ from ledgerline.llm.words import WordTable, in_slices
 SPACE = "▁"
 CODE_POINTS = 0x110000
 NO_RANK = np.iinfo(np.int32).max
-MERGED_AT_ONCE = 4096  # segments whose symbols fit a processor's cache
+LISTS_AT_ONCE = 256
+MERGED_AT_ONCE = 8192  # segments whose symbols fit a processor's cache
 
 
 def default_model() -> str:
@@ -46,6 +47,25 @@ def _replace_each_byte(error):
 codecs.register_error("replace-each-byte", _replace_each_byte)
 
 
+def _segment_pattern(neighbours: set[tuple[str, str]]) -> re.Pattern:
+    """Cuts text where no piece can span, given all pairs of adjacent characters inside pieces.
+
+    Usually no piece goes on with a space, or with anything but a letter after a
+    letter, save for a few characters.  A segment is then some spaces, other
+    characters and letters.
+    """
+    letter = re.compile(r"[^\W\d_]").match
+    if any(b == SPACE != a for a, b in neighbours):
+        return re.compile(".+", re.DOTALL)
+    letters, other = r"[^\W\d_]+", rf"(?:[^\w{SPACE}]|[\d_])"
+    unusual = re.escape("".join(sorted({a for a, b in neighbours if letter(a) and not letter(b)})))
+    common = rf"{SPACE}{letters}+"  # a word after one space
+    if unusual:
+        common = rf"{SPACE}[^\W\d_{unusual}]++(?![{unusual}])"
+        letters += rf"(?:(?<=[{unusual}]){other}+(?:{letters})?)*"
+    return re.compile(rf"{common}|{SPACE}*{other}*{letters}|{SPACE}+{other}*|{other}+")
+
+
 class PieceCodec:
     """Encoder and decoder of one model.
 
@@ -87,13 +107,14 @@ class PieceCodec:
                         self.ordered[part] = False
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_into = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int32)
-        spans_space = any(b == SPACE != a for a, b in neighbours)
-        self.segments = re.compile(".+" if spans_space else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL).findall
+        self.segments = _segment_pattern(neighbours).findall
 
         text = [b"" if library.is_control(i) else " ⁇ ".encode() if library.is_unknown(i)
                 else bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace(SPACE, " ").encode()
                 for i, p in enumerate(pieces)]
-        self.surface = text
+        self.text_bytes = np.frombuffer(b"".join(text), np.uint8)
+        self.text_size = np.fromiter(map(len, text), np.int64, size)
+        self.text_start = np.cumsum(self.text_size) - self.text_size
         self.silent = np.array([library.is_control(i) for i in range(size)])
         self.spaced = np.array([p.startswith(SPACE) and not special[i] for i, p in enumerate(pieces)])
         self.table = WordTable(self._learn, limit)
@@ -197,21 +218,28 @@ class PieceCodec:
         _, sizes, texts_at = self._segments(texts)
         return np.diff(np.concatenate([[0], np.cumsum(sizes)])[texts_at])
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of one list of ids; bytes that form no character become U+FFFD each."""
-        silent = np.flatnonzero(self.silent[ids])
-        if len(silent):  # control ids also part the bytes on their two sides
-            runs = [run[self.silent[run[:1]].sum():] for run in np.split(ids, silent)]
-            runs = [run for run in runs if len(run)]
-        else:
-            runs = [ids]
-        text = "".join(b"".join(map(self.surface.__getitem__, run.tolist())).decode("utf-8", "replace-each-byte")
-                       for run in runs)
-        # The leading space that encoding adds belongs to the first id that has any text.
-        return text[1:] if runs and len(runs[0]) and self.spaced[runs[0][0]] else text
-
-
-@lru_cache(maxsize=2)
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The texts of many lists of ids, list i being ``ids[offsets[i]:offsets[i + 1]]``.
+
+        Bytes that form no character become U+FFFD each.
+        """
+        sizes = self.text_size[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat((self.text_start[ids] - ends[:-1]).astype(np.int32), sizes)
+        raw = self.text_bytes[at + np.arange(len(at), dtype=np.int32)].tobytes()
+        cuts, out = ends[offsets].tolist(), []
+        silent = np.flatnonzero(self.silent[ids])  # control ids also part the bytes on their two sides
+        around = np.searchsorted(silent, offsets).tolist()
+        for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            parts = [start, *ends[silent[around[i]:around[i + 1]]].tolist(), end]
+            text = "".join([raw[a:b].decode("utf-8", "replace-each-byte") for a, b in zip(parts, parts[1:])])
+            # The leading space that encoding adds belongs to the first id that has any text.
+            first = offsets[i] + np.argmax(sizes[offsets[i]:offsets[i] + len(parts) - 1] > 0) if text else 0
+            out.append(text[1:] if text and self.spaced[ids[first]] else text)
+        return out
+
+
+@lru_cache(maxsize=1)
 def codec(model: bytes) -> PieceCodec:
     """The codec of a model, built once per Python process."""
     return PieceCodec(model)
@@ -246,8 +274,11 @@ def decode(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        this, offsets = codec(model), lists.offsets.to_numpy()
+        this, offsets, texts = codec(model), lists.offsets.to_numpy(), []
         values = lists.values.to_numpy(zero_copy_only=False)
-        return pa.array([this.decode(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
+        for start in range(0, len(lists), LISTS_AT_ONCE):
+            own = offsets[start:start + LISTS_AT_ONCE + 1]
+            texts += this.decode(values[own[0]:own[-1]], own - own[0])
+        return pa.array(texts, pa.string())
 
     return decoded(ids)

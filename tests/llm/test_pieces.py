@@ -25,13 +25,17 @@ def test_same_ids_as_the_library(texts):
     expected = LIBRARY.encode(texts) if texts else []
     assert ids_of(CODEC, texts) == expected
     assert CODEC.count(texts).tolist() == list(map(len, expected))
-    assert [CODEC.decode(np.array(i, np.int32)) for i in expected] == [LIBRARY.decode(i) for i in expected]
+    assert CODEC.decode(*CODEC.encode(texts)) == [LIBRARY.decode(i) for i in expected]
+
+
+ANY_IDS = st.lists(st.one_of(st.integers(0, 300), st.integers(0, LIBRARY.vocab_size() - 1)), max_size=12)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, LIBRARY.vocab_size() - 1)), max_size=12))
-def test_decodes_any_ids_as_the_library(ids):
-    assert CODEC.decode(np.array(ids, np.int32)) == LIBRARY.decode(ids)
+@given(st.lists(ANY_IDS, max_size=4))
+def test_decodes_any_ids_as_the_library(lists):
+    ends = np.cumsum([0, *map(len, lists)])
+    assert CODEC.decode(np.array(sum(lists, []), np.int32), ends) == [LIBRARY.decode(ids) for ids in lists]
 
 
 @pytest.mark.parametrize("text", ["a" * 20000, "ab" * 5000, " " * 3001, "-=" * 3000, "字" * 3000])
