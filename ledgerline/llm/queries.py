@@ -55,7 +55,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     printed = docs.withColumn("print", fingerprints.fingerprint("text"))
     third = F.floor(F.char_length("text") / 3).cast("int")
-    edited = (with_next(printed, "doc_id", ["text", "print"])
+    edited = (with_next(printed, "doc_id", ["text", "print"], tie=["text"])
               .withColumn("n_chars", F.char_length("text").cast("bigint"))
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.char_length("text") - third),
                                              F.substring("next.text", F.lit(1), third)))

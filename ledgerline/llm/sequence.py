@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_next(df: DataFrame, key: str, columns: list[str], name: str = "next", parts: int | None = None) -> DataFrame:
+def with_next(df: DataFrame, key: str, columns: list[str], name: str = "next", parts: int | None = None,
+              tie: list[str] | None = None) -> DataFrame:
     """Adds struct ``name``: ``columns`` of the row that follows by descending ``key``.
 
     After the last row comes the first; a single row follows itself.  Null
-    keys come last, and rows with equal keys are ordered by a hash of
-    ``columns``.  Rows are cut into ``parts`` ranges of the key, and the first
+    keys come last, and rows with equal keys are ordered by a hash of ``tie``, or
+    else of ``columns``.  Rows are cut into ``parts`` ranges of the key, and the first
     row of each range is also given to the range before it.
     """
     spark = df.sparkSession
@@ -25,7 +26,7 @@ def with_next(df: DataFrame, key: str, columns: list[str], name: str = "next", p
     ranged = (ranges.transform(numeric)
               .withColumn("_range", F.when(F.col(key).isNull(), len(cuts) + 1).otherwise(len(cuts) - F.col("_range"))
                           .cast("int"))
-              .withColumn("_tie", F.xxhash64(*columns)))
+              .withColumn("_tie", F.xxhash64(*(tie or columns))))
     heads = sorted((tuple(r) for r in ranged.groupBy("_range").agg(F.max(F.struct(key, "_tie")).alias("head"))
                     .select("_range", "head.*").collect()), key=lambda r: r[0])
     if not heads:
