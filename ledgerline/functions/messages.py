@@ -11,6 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+END_MARKER = "end of the message"
+# Years 1 to 9999, in epoch seconds.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 NUMERIC_TYPES = INTEGER_TYPES + ("DOUBLE", "FLOAT")
 
 
@@ -21,12 +24,13 @@ def _field_type(variant: Column, path: str) -> Column:
 def parsed_value(value: Column) -> Column:
     """VARIANT of a UTF-8 JSON object text; NULL when not UTF-8 or not valid JSON.
 
-    The parser stops after the first complete value, so text after the
-    closing brace (other than JSON whitespace) is rejected here.
+    The parser stops after the first complete value, so the text is parsed as
+    the first element of an array that must go on with a marker: a second
+    value or other text in between is then rejected.
     """
-    text = value.cast("string")
-    ends_as_object = text.rlike(r"\}[ \t\n\r]*$")
-    return F.when(F.is_valid_utf8(value) & ends_as_object, F.try_parse_json(text))
+    listed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_MARKER}"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == END_MARKER
+    return F.when(F.is_valid_utf8(value) & whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:
@@ -55,6 +59,12 @@ def has_number(variant: Column, path: str) -> Column:
     return F.coalesce(kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL("), F.lit(False))
 
 
+def has_time(variant: Column, path: str) -> Column:
+    """The field holds epoch seconds that a timestamp can express."""
+    seconds = F.floor(F.try_variant_get(variant, path, "decimal(38,18)"))
+    return has_number(variant, path) & F.coalesce(seconds.between(FIRST_SECOND, LAST_SECOND), F.lit(False))
+
+
 def message_id(variant: Column) -> Column:
     """The integer id of a decoded object, else NULL."""
     return F.when(is_object(variant) & has_integer(variant, "$.id"),
@@ -69,7 +79,7 @@ def rejection_reason(variant: Column, nullable: tuple[str, ...] = ()) -> Column:
     """
     def text(name: str) -> Column:
         return has_string_or_null(variant, f"$.{name}") if name in nullable else has_string(variant, f"$.{name}")
-    complete = text("user") & text("event") & has_number(variant, "$.timestamp")
+    complete = text("user") & text("event") & has_time(variant, "$.timestamp")
     return (F.when(~is_object(variant), "undecodable")
             .when(~has_integer(variant, "$.id"), "missing_id")
             .when(~complete, "missing_field"))
@@ -78,4 +88,5 @@ def rejection_reason(variant: Column, nullable: tuple[str, ...] = ()) -> Column:
 def epoch_seconds_floor(variant: Column, path: str = "$.timestamp") -> Column:
     """TIMESTAMP of a numeric epoch-seconds field, cut to whole seconds."""
     seconds = F.try_variant_get(variant, path, "decimal(38,18)")
-    return F.timestamp_seconds(F.floor(seconds))
+    whole = F.floor(seconds)
+    return F.timestamp_seconds(F.when(whole.between(FIRST_SECOND, LAST_SECOND), whole))

@@ -156,8 +156,8 @@ def fill_quantity(df: DataFrame) -> DataFrame:
 
 
 def complete() -> Column:
-    """A row is complete when quantity, total, price and category are present."""
-    return (F.col("quantity").isNotNull() & F.col("total_spent").isNotNull()
+    """A row is complete when total, price and category are present and the quantity is an integer once truncated."""
+    return (F.col("quantity").try_cast("int").isNotNull() & F.col("total_spent").isNotNull()
             & price_present() & F.col("category").isNotNull())
 
 
@@ -177,7 +177,7 @@ def clean_retail(raw: DataFrame) -> DataFrame:
 
 def rejects(raw: DataFrame) -> DataFrame:
     """Rows cleaning drops, after repairs 1 to 4, with the first failing reason."""
-    reason = (F.when(F.col("quantity").isNull(), "missing_quantity")
+    reason = (F.when(F.col("quantity").try_cast("int").isNull(), "missing_quantity")
               .when(F.col("total_spent").isNull(), "missing_total")
               .when(price_missing(), "missing_price")
               .when(F.col("category").isNull(), "missing_category"))

@@ -125,69 +125,18 @@ def daily_unique_users_merged(spark: SparkSession, tables_dir: str) -> DataFrame
     return ev.daily_unique_users(ev.compact_states(states))
 
 
-def expire_events_table(spark: SparkSession, table_dir: str, new_table_dir: str,
-                        as_of: str = DEFAULT_TTL_AS_OF, days: int = RAW_TTL_DAYS) -> DataFrame:
-    """Write the rows of a day-partitioned events table that survive the TTL.
-
-    Whole days that ended on or before the cutoff are pruned at the
-    partition level (no file of theirs is opened); only the day holding the
-    cutoff is filtered row by row.  The old snapshot is left for its owner
-    to drop, partition by partition, with :func:`expired_days`.
-    """
-    cutoff = ev.ttl_cutoff(as_of, days)
-    current = spark.read.parquet(table_dir)
-    kept = (current.where(F.col("event_date") >= utc_date(cutoff)).where(F.col("event_time") > cutoff)
-            .repartitionByRange("event_date", "event_time"))
-    return checkpoint_table(spark, kept, new_table_dir, partition_by=["event_date"])
-
-
-def expired_days(spark: SparkSession, table_dir: str, as_of: str = DEFAULT_TTL_AS_OF,
-                 days: int = RAW_TTL_DAYS) -> DataFrame:
-    """Day partitions of an events table whose every row has expired."""
-    cutoff = ev.ttl_cutoff(as_of, days)
-    return (spark.read.parquet(table_dir).select("event_date").distinct()
-            .where(F.date_add("event_date", 1) <= utc_date(cutoff)))
-
-
-def _drop_own_day_partitions(spark: SparkSession, own_table_dir: str, days: list) -> None:
-    """Delete whole ``event_date=<day>`` partitions of a table this run wrote."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for day in days:
-        path = jvm.org.apache.hadoop.fs.Path(f"{own_table_dir}/event_date={day}")
-        path.getFileSystem(conf).delete(path, True)
-
-
 def event_ttl_expiry(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_TTL_AS_OF) -> DataFrame:
     """Rows of ``user_events`` that the 30-day TTL keeps at ``as_of``.
 
-    The job keeps its own day-partitioned events table.  Expiry touches only
-    what it must: whole days that have expired are dropped as partitions (a
-    metadata operation), and the one day holding the cutoff is rewritten
-    with its surviving rows through a dynamic partition overwrite.  Every
-    other day's files stay as they are.
+    Only survivors are written, to a new table partitioned by day; if every row
+    has expired, the result has no rows.
     """
-    run = new_run_dir(spark, "event-ttl")
+    table = f"{new_run_dir(spark, 'event-ttl')}/events"
     events = load_events(spark, tables_dir)
-    table = f"{run}/events"
-    day_partitioned = (events.withColumn("event_date", utc_date("event_time"))
-                       .repartitionByRange("event_date", "event_time"))
-    write_table(day_partitioned, table, partition_by=["event_date"])
-
-    expired = [r.event_date for r in expired_days(spark, table, as_of).collect()]
-    _drop_own_day_partitions(spark, table, expired)
-
-    cutoff = ev.ttl_cutoff(as_of, RAW_TTL_DAYS)
-    boundary = spark.read.parquet(table).where(F.col("event_date") == utc_date(cutoff))
-    boundary_days = [r.event_date for r in boundary.select("event_date").distinct().collect()]
-    staged = checkpoint_table(spark, boundary.where(F.col("event_time") > cutoff), f"{run}/boundary_day")
-    if staged.isEmpty():
-        # No survivor on the cutoff day: the whole day has expired.
-        _drop_own_day_partitions(spark, table, boundary_days)
-    else:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(table))
-    return spark.read.parquet(table).select(*events.columns)
+    kept = (ev.expire_rows(events, "event_time", RAW_TTL_DAYS, as_of).withColumn("event_date", utc_date("event_time"))
+            .repartitionByRange("event_date", "event_time"))
+    write_table(kept, table, partition_by=["event_date"])
+    return spark.read.schema(kept.schema).parquet(table).select(*events.columns)
 
 
 EVENT_TTL_EXPIRY_SQL = """

@@ -40,7 +40,8 @@ def publish(spark: SparkSession, outbox: DataFrame, topic_dir: str, ledger_dir:
     # Offsets continue after the topic's last one, so (partition, offset) stays unique across runs.
     base = 0
     if path_exists(spark, topic_dir):
-        base = (spark.read.parquet(topic_dir).agg(F.max("msg_offset")).first()[0] or -1) + 1
+        last = spark.read.parquet(topic_dir).agg(F.max("msg_offset")).first()[0]
+        base = 0 if last is None else last + 1
     messages = rl.message_values(fields).select(
         F.spark_partition_id().alias("msg_partition"),
         (F.lit(base) + F.monotonically_increasing_id()).alias("msg_offset"),

@@ -48,8 +48,11 @@ def audit_user_writes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
     prev = tuple(state.get) if state.exists else None
     out = {c: [] for c in AUDIT_COLUMNS}
     for version_id, user_id, updated_at, changed_by, *values in records:
-        if prev is not None and version_id <= prev[0]:
+        if prev is not None and version_id == prev[0]:
             continue
+        if prev is not None and version_id < prev[0]:
+            raise ValueError(f"write {version_id} of user {user_id} arrived after write {prev[0]}: "
+                             "files must land in the order of their writes")
         if prev is not None:
             for field_name, old, new in zip(AUDITED_FIELDS, prev[1:], values):
                 if not _same(old, new):

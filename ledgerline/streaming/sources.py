@@ -17,17 +17,18 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_bytes_per_trigger: int = DEFAULT_BYTES_PER_BATCH) -> DataFrame:
     """Read the Parquet table ``name`` of a folder as a stream of its files.
 
-    New files landing under the same name pattern arrive as new
-    micro-batches.  Each batch reads at most ``max_bytes_per_trigger`` (at
+    The table is one file or a folder of part files; new files landing in that
+    folder arrive as new micro-batches.  Each batch reads at most ``max_bytes_per_trigger`` (at
     least one file), or ``max_files_per_trigger`` files when that is given.
     """
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    return reader.parquet(tables_dir)
+    # As a pattern, the path may name a file as well as a folder.
+    return reader.parquet(table_path(tables_dir, f"{name}[.]parquet").removesuffix(".parquet"))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None,

@@ -13,29 +13,20 @@ VERSIONS = ("version_id BIGINT, user_id BIGINT, updated_at TIMESTAMP_NTZ, name S
 
 
 def test_ordered_statements_see_earlier_writes(spark):
-    # Made-up users for the test.
-    users = spark.createDataFrame([
-        (1, "Mira Tal", "mira@example.com", "user", datetime(2025, 1, 1)),
-        (2, "Oren Dax", "oren@example.com", "user", datetime(2025, 1, 1)),
-        (3, "Lia Sun", "lia@example.com", "user", datetime(2025, 1, 1)),
-    ], USERS)
-    statements = [
-        au.Statement("user_id = 1", {"name": "'Mira Vale'", "email": "'vale@example.com'"}),
-        au.Statement("user_id = 2", {"name": "'Oren Bay'"}),
-        au.Statement("name = 'Oren Bay'", {"email": "'bay@example.com'", "role": "'administrator'"}),
-    ]
-    new_users, audit = au.replay_statements(users, statements, "2025-10-30 12:00:00", "user", key="user_id")
-    rows = sorted((r.statement_no, r.user_id, r.field_changed, r.old_value, r.new_value) for r in audit.collect())
-    assert rows == [
-        (1, 1, "email", "mira@example.com", "vale@example.com"),
-        (1, 1, "name", "Mira Tal", "Mira Vale"),
-        (2, 2, "name", "Oren Dax", "Oren Bay"),
-        (3, 2, "email", "oren@example.com", "bay@example.com"),
-        (3, 2, "role", "user", "administrator"),
-    ]
-    final = {r.user_id: r for r in new_users.collect()}
-    assert final[3].updated_at == datetime(2025, 1, 1)
-    assert final[2].updated_at == datetime(2025, 10, 30, 12)
+    # Made-up team: trainees are promoted, then everyone in the new role gets a shared mailbox.
+    start = datetime(2023, 5, 1)
+    team = [(10, "Ada", None, "trainee", start), (11, "Bo", "bo@team.test", "trainee", start),
+            (12, "Cy", "cy@team.test", "editor", start), (13, "Di", "di@team.test", None, start)]
+    statements = [au.Statement("role = 'trainee' and email is not null", {"role": "'editor'"}),
+                  au.Statement("role = 'editor'", {"email": "concat(lower(name), '+desk@team.test')"}),
+                  au.Statement("role = 'editor' and user_id > 11", {"role": "null"}),
+                  au.Statement("role = 'nobody'", {"name": "'unused'"})]
+    after, audit = au.replay_statements(spark.createDataFrame(team, USERS), statements, "2023-06-01 08:30:00", "ops",
+                                        key="user_id")
+    changes = {(r.statement_no, r.user_id): (r.field_changed, r.old_value, r.new_value) for r in audit.collect()}
+    assert changes == {(1, 11): ("role", "trainee", "editor"), (2, 11): ("email", "bo@team.test", "bo+desk@team.test"),
+                       (2, 12): ("email", "cy@team.test", "cy+desk@team.test"), (3, 12): ("role", "editor", None)}
+    assert {r.user_id for r in after.collect() if r.updated_at != start} == {11, 12}
 
 
 def test_field_changes_are_null_safe_and_skip_noops(spark):
