@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (fingerprints, language, mixing, neighbours, pieces, simhash, toxicity, token_counts,
-                            url_filter, warc)
+from ledgerline.llm import (fingerprints, language, mixing, neighbours, packing, pieces, simhash, toxicity,
+                            token_counts, url_filter, warc)
 from ledgerline.llm.sequence import with_next
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_table
@@ -53,12 +53,16 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     document, which shows how well fingerprints measure partial copies.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    printed = docs.withColumn("print", fingerprints.fingerprint("text"))
+    # Texts are moved to the task that holds their neighbour, so they travel compressed.
+    printed = docs.select("doc_id", F.xxhash64("text").alias("mark"), packing.pack("text").alias("packed"),
+                          fingerprints.fingerprint("text").alias("print"))
     third = F.floor(F.char_length("text") / 3).cast("int")
-    edited = (with_next(printed, "doc_id", ["text", "print"], tie=["text"])
+    edited = (with_next(printed, "doc_id", ["packed", "print"], tie=["mark"])
+              .withColumn("text", packing.unpack("packed"))
+              .withColumn("next_text", packing.unpack("next.packed"))
               .withColumn("n_chars", F.char_length("text").cast("bigint"))
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.char_length("text") - third),
-                                             F.substring("next.text", F.lit(1), third)))
+                                             F.substring("next_text", F.lit(1), third)))
               .select("doc_id", "n_chars", "print", F.col("next.print").alias("next_print"), "edited")
               .withColumn("edited_print", fingerprints.fingerprint("edited")))
     return edited.select(

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints
+from ledgerline.llm import fingerprints, packing
 from ledgerline.llm.sequence import with_next
 from tests.llm.data import ODD_TEXTS, sentence
 
@@ -47,3 +47,9 @@ def test_next_row_over_many_ranges(spark):
     single = with_next(df.limit(1), "doc_id", ["text"]).collect()
     assert [r["next"]["text"] == r["text"] for r in single] == [True]
     assert with_next(df.limit(0), "doc_id", ["text"]).collect() == []
+
+
+def test_packed_texts_come_back(spark):
+    df = spark.createDataFrame([(t,) for t in ODD_TEXTS], "text string")
+    rows = df.select("text", packing.unpack(packing.pack("text")).alias("back")).collect()
+    assert len(rows) == len(ODD_TEXTS) and all(r["text"] == r["back"] for r in rows)
