@@ -7,14 +7,19 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerline.llm.words import in_slices
+
+
+def _each(function, values: pa.Array) -> pa.Array:
+    return pa.array((None if v is None else function(v) for v in values.cast(pa.binary()).to_pylist()), pa.binary())
+
 
 def pack(text: Column | str) -> Column:
     """A text as compressed UTF-8 (``binary``); null stays null."""
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        compress = zstandard.ZstdCompressor().compress
-        return pa.array((None if t is None else compress(t) for t in texts.cast(pa.binary()).to_pylist()), pa.binary())
+        return in_slices(lambda part: _each(zstandard.ZstdCompressor().compress, part), texts, pa.binary())
 
     return packed(text)
 
@@ -24,7 +29,6 @@ def unpack(packed: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def texts(values: pa.Array) -> pa.Array:
-        decompress = zstandard.ZstdDecompressor().decompress
-        return pa.array((None if v is None else decompress(v) for v in values.to_pylist()), pa.binary()).cast(pa.string())
+        return in_slices(lambda part: _each(zstandard.ZstdDecompressor().decompress, part), values, pa.string())
 
     return texts(packed)
