@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import wall_clock
 from ledgerline.operators.numbering import number_rows
-from ledgerline.operators.skew import DEFAULT_MIN_ROWS, with_previous
+from ledgerline.operators.skew import with_previous
 
 AUDITED_FIELDS = ("name", "email", "role")
 AUDIT_COLUMNS = ["version_id", "user_id", "changed_at", "changed_by", "field_changed",
@@ -48,16 +48,16 @@ def changed_fields(old: dict[str, Column], new: dict[str, Column],
 
 
 def field_changes(versions: DataFrame, fields: Sequence[str] = AUDITED_FIELDS,
-                  hot_min_rows: int = DEFAULT_MIN_ROWS, bucket_width: int = 1 << 20) -> DataFrame:
+                  bucket_width: int = 1 << 20) -> DataFrame:
     """One audit row per (write, changed field), each write against the user's previous one.
 
     The first write of a user (its insert) and writes that change nothing
     give no rows.  The previous write is found per user in version order;
-    users with at least ``hot_min_rows`` writes are split into version ranges
-    of ``bucket_width`` so that no task holds one user's whole history.
+    histories are cut into version ranges of ``bucket_width`` so that no task
+    holds one user's whole history.
     """
     base = versions.select("version_id", "user_id", "updated_at", "changed_by", *fields)
-    with_prev = with_previous(base, "user_id", "version_id", list(fields), bucket_width, hot_min_rows)
+    with_prev = with_previous(base, "user_id", "version_id", list(fields), bucket_width)
     old = {f: F.col(f"_prev_{f}") for f in fields}
     new = {f: F.col(f) for f in fields}
     return (with_prev.where(F.col("_prev_version_id").isNotNull())

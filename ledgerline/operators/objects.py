@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import glob_to_regex
 from ledgerline.functions.time import utc_instant
 from ledgerline.operators.numbering import number_rows
-from ledgerline.operators.skew import DEFAULT_MIN_ROWS, rank_within_key
+from ledgerline.operators.skew import rank_within_key
 
 ORDER = ("last_modified", "version_id")
 VERSION_COLUMNS = ["version_id", "key", "last_modified", "is_delete_marker", "size_bytes", "body"]
@@ -48,18 +48,17 @@ def objects_exist(versions: DataFrame) -> DataFrame:
     return versions.groupBy("key").agg((~newest_marker).alias("exists_now"))
 
 
-def version_history(versions: DataFrame, hot_min_rows: int = DEFAULT_MIN_ROWS,
-                    bucket_seconds: int = 3600) -> DataFrame:
+def version_history(versions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Non-marker versions ranked newest first per key, without gaps.
 
-    Keys with at least ``hot_min_rows`` versions are ranked per time bucket
-    of ``bucket_seconds`` and shifted by the counts of newer buckets, so a
-    key with millions of versions is spread over many tasks.
+    Versions are ranked per time bucket of ``bucket_seconds`` and shifted by
+    the counts of newer buckets, so a key with millions of versions is spread
+    over many tasks.
     """
     live = versions.where(~F.col("is_delete_marker"))
     bucket = F.floor(F.unix_seconds("last_modified") / F.lit(bucket_seconds))
     return rank_within_key(live, "key", [F.desc("last_modified"), F.desc("version_id")], bucket,
-                           hot_min_rows, "version_rank")
+                           "version_rank")
 
 
 def previous_version(versions: DataFrame, n: int = 1) -> DataFrame:

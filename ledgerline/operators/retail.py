@@ -132,12 +132,12 @@ def fill_item(priced: DataFrame, catalog: DataFrame) -> DataFrame:
     """A missing item takes the catalogue's item when its key is unambiguous.
 
     Only keys with one item join, so the row count never changes; NULL and
-    NaN keys never match.
+    NaN keys never match.  Rows that have an item, or no key, are not shuffled.
     """
-    keys = unambiguous_keys(catalog)
-    joined = priced.join(keys, ["category", "price_per_unit"], "left")
-    return (joined.withColumn("item", F.coalesce(F.col("item"), F.col("catalog_item")))
-            .drop("catalog_item"))
+    lacking = F.col("item").isNull() & F.col("category").isNotNull() & price_present()
+    filled = (priced.where(lacking).join(unambiguous_keys(catalog), ["category", "price_per_unit"], "left")
+              .withColumn("item", F.col("catalog_item")))
+    return priced.where(~lacking).unionByName(filled.select(*priced.columns))
 
 
 def fill_total(df: DataFrame) -> DataFrame:

@@ -2,14 +2,10 @@
 
 A window partitioned by a key sends all rows of that key to one task.  When
 a single key (a load bot, a heartbeat object) holds a large share of the
-rows, that task becomes the whole job.  These operators first find the hot
-keys with a map-side combined count, then cut only the hot keys' rows into
-range buckets of the ordering column, compute the window within each
-bucket, and carry the result across bucket borders from a small per-bucket
-summary.  Ordinary keys keep a single bucket and pay nothing extra.
-
-The hot-key table is broadcast: it has at most ``total_rows / min_rows``
-entries, a bound that follows from its definition.
+rows, that task becomes the whole job.  These operators cut every key's rows
+into ranges of the ordering column, compute the window within each range, and
+carry the result across range borders from a summary with one row per key
+and range.
 """
 
 from __future__ import annotations
@@ -19,60 +15,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MIN_ROWS = 1_000_000
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
-    """Keys holding at least ``min_rows`` rows (at most total / min_rows of them)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows).select(key)
-
 
-def _tag_hot(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    hot = F.broadcast(hot_keys(df, key, min_rows).withColumn("_hot", F.lit(True)))
-    return df.join(hot, key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+def _beside(rows: DataFrame, summary: DataFrame, key: str, value: str) -> DataFrame:
+    """Adds ``value`` of the summary row with the same key and range; null keys match each other."""
+    other = summary.select(F.col(key).alias("_key"), F.col("_bucket").alias("_at"), value)
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col("_bucket").eqNullSafe(F.col("_at"))
+    return rows.join(other, same, "left")
 
 
 def with_previous(df: DataFrame, key: str, order: str, columns: Sequence[str], bucket_width: int,
-                  min_rows: int = DEFAULT_MIN_ROWS, prefix: str = "_prev_") -> DataFrame:
+                  prefix: str = "_prev_") -> DataFrame:
     """Adds ``<prefix><c>`` = value of ``c`` in the key's previous row by ``order``.
 
     ``order`` must be an integer column with unique values per key (a version
-    id); hot keys are cut into buckets of ``bucket_width`` consecutive values,
-    so no window group holds more than ``bucket_width`` rows of a hot key.
+    id); no window group holds more than ``bucket_width`` rows.
     """
     carried = [order, *columns]
-    tagged = _tag_hot(df, key, min_rows)
-    bucket = F.when(F.col("_hot"), F.floor(F.col(order) / F.lit(bucket_width))).otherwise(F.lit(0))
-    tagged = tagged.withColumn("_bucket", bucket.cast("bigint"))
+    cut = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(order)
-    rows = tagged.withColumn("_prev", F.lag(F.struct(*carried)).over(in_bucket))
-    # The first row of a hot key's bucket continues from the last row of the
-    # key's nearest earlier bucket; the summary has one row per hot bucket.
-    last_rows = (tagged.where(F.col("_hot")).groupBy(key, "_bucket")
-                 .agg(F.max_by(F.struct(*carried), F.col(order)).alias("_last")))
-    carry = (last_rows.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
-             .select(key, "_bucket", "_carry"))
-    out = (rows.join(carry, [key, "_bucket"], "left")
-           .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carry"))))
-    return out.select(*df.columns, *[F.col(f"_prev.{c}").alias(f"{prefix}{c}") for c in carried])
+    rows = cut.withColumn("_before", F.lag(F.struct(*carried)).over(in_bucket))
+    # The first row of a range continues from the last row of the key's nearest earlier range.
+    last_rows = cut.groupBy(key, "_bucket").agg(F.max_by(F.struct(*carried), F.col(order)).alias("_last"))
+    carry = last_rows.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
+    out = _beside(rows, carry, key, "_carry").withColumn("_before", F.coalesce("_before", "_carry"))
+    return out.select(*df.columns, *[F.col(f"_before.{c}").alias(f"{prefix}{c}") for c in carried])
 
 
 def rank_within_key(df: DataFrame, key: str, order: Sequence[Column], bucket: Column,
-                    min_rows: int = DEFAULT_MIN_ROWS, name: str = "rank") -> DataFrame:
+                    name: str = "rank") -> DataFrame:
     """Adds ``name`` = row_number within ``key`` by ``order`` without a hot task.
 
     ``bucket`` must not increase along ``order`` (rows earlier in the order
     sit in greater or equal buckets), e.g. the hour of a timestamp when
-    ordering newest first.  Ranks of a hot key are computed per bucket and
-    shifted by the row counts of the key's earlier buckets.
+    ordering newest first.  Ranks are computed per bucket and shifted by the
+    row counts of the key's earlier buckets.
     """
-    tagged = _tag_hot(df, key, min_rows).withColumn(
-        "_bucket", F.when(F.col("_hot"), bucket).otherwise(F.lit(0)).cast("bigint"))
-    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order)))
+    cut = df.withColumn("_bucket", bucket)
+    local = cut.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order)))
     earlier = Window.partitionBy(key).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (tagged.where(F.col("_hot")).groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.sum("_n").over(earlier))
-               .select(key, "_bucket", "_offset"))
-    out = local.join(offsets, [key, "_bucket"], "left")
-    rank = F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))
-    return out.select(*df.columns, rank.cast("int").alias(name))
+    offsets = (cut.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    rank = F.col("_local") + F.col("_offset")
+    return _beside(local, offsets, key, "_offset").select(*df.columns, rank.cast("int").alias(name))

@@ -9,21 +9,40 @@ its partition, so the driver never holds file contents.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WRITE_RESULT_SCHEMA = "target STRING, bytes BIGINT"
 
 
-def _filesystem(root: str):
+def qualified(spark: SparkSession, root: str) -> str:
+    """``root`` with a scheme: a path without one lies in Spark's default file system."""
+    if re.match(r"[A-Za-z][\w+.-]*:/", root):
+        return root
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def arrow_location(uri: str) -> str:
+    """A location in Arrow's notation: a plain path for local files, else a URI.
+
+    Spark writes S3 addresses as ``s3a://`` and local ones as ``file:/``.
+    """
+    scheme, rest = uri.split(":", 1)
+    if scheme == "file":
+        return "/" + rest.strip("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}".rstrip("/")
+
+
+def _filesystem(uri: str):
     import pyarrow.fs as pafs
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root.rstrip("/")
+    location = arrow_location(uri)
+    return (pafs.LocalFileSystem(), location) if location.startswith("/") else pafs.FileSystem.from_uri(location)
 
 
 def _put(fs, path: str, data: bytes) -> None:
@@ -50,11 +69,12 @@ def write_named_files(df: DataFrame, root: str, pairs: list[tuple[str, str]]) ->
     Rewriting a file with the same content is harmless, so task retries are
     safe.  The result is lazy: an action on it performs the writes.
     """
+    uri = qualified(df.sparkSession, root)
     columns = [c for pair in pairs for c in pair]
     selected = df.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(columns)])
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _filesystem(root)
+        fs, base = _filesystem(uri)
         for pdf in batches:
             targets, sizes = [], []
             for row in pdf.itertuples(index=False):
@@ -67,7 +87,8 @@ def write_named_files(df: DataFrame, root: str, pairs: list[tuple[str, str]]) ->
                     _put(fs, target, data)
                     targets.append(target)
                     sizes.append(len(data))
-            yield pd.DataFrame({"target": targets, "bytes": pd.Series(sizes, dtype="int64")})
+            yield pd.DataFrame({"target": pd.Series(targets, dtype="object"),
+                                "bytes": pd.Series(sizes, dtype="int64")})
 
     return selected.mapInPandas(write, WRITE_RESULT_SCHEMA)
 

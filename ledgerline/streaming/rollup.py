@@ -12,10 +12,10 @@ states.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import events as ev
+from ledgerline.streaming import batches
 
 
 def fold_batch(batch: DataFrame, batch_id: int, states_dir: str) -> None:
@@ -34,55 +34,11 @@ def start_rollup(events: DataFrame, states_dir: str, checkpoint_dir: str, availa
     return writer.start()
 
 
-def _compactions(spark: SparkSession, compacted_root: str) -> list[int]:
-    """Batch ids up to which committed compactions have folded the states."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(compacted_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
-def current_states(spark: SparkSession, states_dir: str, compacted_root: str | None = None) -> DataFrame:
-    """All partial states: the latest compaction plus the batches after it."""
-    states = spark.read.parquet(states_dir)
-    folded = _compactions(spark, compacted_root) if compacted_root else []
-    if not folded:
-        return states.drop("batch_id")
-    through = folded[-1]
-    compacted = spark.read.parquet(f"{compacted_root}/through={through}")
-    return compacted.unionByName(states.where(F.col("batch_id") > through).drop("batch_id"))
-
-
 def serve_rollup(spark: SparkSession, states_dir: str, compacted_root: str | None = None) -> DataFrame:
     """The daily rollup, by merging the stored partial states."""
-    return ev.merge_states(current_states(spark, states_dir, compacted_root))
+    return ev.merge_states(batches.stored(spark, states_dir, compacted_root))
 
 
 def compact(spark: SparkSession, states_dir: str, compacted_root: str) -> int:
-    """Fold every state written so far into one row per date and type.
-
-    The result is written as ``through=<last batch id>``, recording the last
-    batch it folded in; readers then merge it with later batches only.  It
-    builds on the previous compaction, so each run reads only the batches
-    written since.  Returns the last folded batch id (-1 when there is none).
-    """
-    states = spark.read.parquet(states_dir)
-    through = states.agg(F.max("batch_id")).first()[0]
-    if through is None:
-        return -1
-    folded = _compactions(spark, compacted_root)
-    if folded:
-        previous = folded[-1]
-        base = spark.read.parquet(f"{compacted_root}/through={previous}").unionByName(
-            states.where((F.col("batch_id") > previous) & (F.col("batch_id") <= through)).drop("batch_id"))
-    else:
-        base = states.where(F.col("batch_id") <= through).drop("batch_id")
-    ev.compact_states(base).write.mode("overwrite").parquet(f"{compacted_root}/through={through}")
-    return through
+    """Fold every state written so far into one row per date and type; returns the last folded batch id."""
+    return batches.compact(spark, states_dir, compacted_root, ev.compact_states)

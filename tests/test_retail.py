@@ -115,3 +115,55 @@ def test_stage_profiles_equal_profiles_of_each_stage(spark, odd_dir):
                       for stage, df in stages.items() for r in rt.missing_value_profile(df).collect())
     got = sorted(tuple(r) for r in rt.missing_value_profile_by_stage(raw).collect())
     assert got == expected
+
+
+@pytest.fixture
+def sales(spark):
+    """Seven cleaned sales with totals that are easy to add up by hand."""
+    rows = [("T1", "C1", "Food", "Fig", 5.0, 2, 10.0, "Cash", "Online", date(2024, 1, 7)),       # a Sunday
+            ("T2", "C1", "Food", "Fig", 5.0, 4, 20.0, "Card", "Online", date(2024, 1, 8)),
+            ("T3", "C2", "Toys", "Ball", 3.0, 6, 18.0, "Cash", "In-store", date(2023, 1, 2)),
+            ("T4", "C2", "Toys", None, 0.5, 1, 0.5, "Card", "In-store", date(2024, 2, 4)),
+            ("T5", "C3", "Arts", "Ink", 1.0, 7, 7.0, "Cash", None, date(2024, 2, 5)),
+            ("T6", None, "Food", "Fig", 5.0, 1, 5.0, "Card", None, date(2024, 3, 10)),
+            ("T7", "C4", "Wood", "Oak", 9.5, 1, 9.51, None, "Online", None)]
+    return spark.createDataFrame(rows, "transaction_id STRING, customer_id STRING, category STRING, item STRING, "
+                                       "price_per_unit DOUBLE, quantity INT, total_spent DOUBLE, payment_method STRING, "
+                                       "location STRING, transaction_date DATE")
+
+
+def test_quantity_reports(sales):
+    assert {tuple(r) for r in rt.category_quantities(sales).collect()} == {
+        ("Food", 7), ("Toys", 7), ("Arts", 7), ("Wood", 1)}
+    assert [tuple(r) for r in rt.top_categories(sales, 2).collect()] == [("Arts", 7), ("Food", 7)]
+
+
+def test_average_spend_reports(sales):
+    assert [tuple(r) for r in rt.avg_spend_by_payment(sales).collect()] == [
+        ("Cash", 11.67), (None, 9.51), ("Card", 8.5)]
+    # Online 39.51 / 3 = 13.17; in store 18.5 / 2; without a location 12 / 2.
+    assert [tuple(r) for r in rt.avg_spend_by_location(sales).collect()] == [
+        ("Online", 13.17), ("In-store", 9.25), (None, 6.0)]
+    # Sunday 15.5 / 3 = 5.1667; Monday 45 / 3.
+    assert [tuple(r) for r in rt.avg_spend_by_weekday(sales).collect()] == [(None, 9.51), (1, 5.17), (2, 15.0)]
+    # January of both years 48 / 3; February 7.5 / 2.
+    assert [tuple(r) for r in rt.avg_spend_by_month(sales).collect()] == [
+        (None, 9.51), (1, 16.0), (2, 3.75), (3, 5.0)]
+
+
+def test_customer_reports(sales):
+    assert {tuple(r) for r in rt.customer_lifetime_value(sales).collect()} == {
+        ("C1", 30.0), ("C2", 18.5), ("C3", 7.0), (None, 5.0), ("C4", 9.51)}
+    assert [tuple(r) for r in rt.top_customers(sales, 2).collect()] == [("C1", 30.0), ("C2", 18.5)]
+
+
+def test_patterns_of_missing_values(spark):
+    df = raw(spark, [("Food", "Fig", None, 2.0, 4.0),    # price can be computed
+                     ("Food", None, None, None, 4.0),    # dropped: neither price nor quantity
+                     ("Food", None, 2.0, None, None),    # dropped: neither quantity nor total
+                     (None, "Fig", 2.0, 1.0, 2.0),       # dropped: no category
+                     ("Food", "Fig", 2.0, 1.0, 2.0)])
+    assert rt.missing_patterns(df).first().asDict() == {
+        "rows": 5, "price_missing": 2, "price_recoverable": 1, "item_missing": 2, "quantity_missing": 2,
+        "total_missing": 1, "quantity_and_total_missing": 1, "price_and_quantity_missing": 1,
+        "dropped_by_cleaning": 3}

@@ -10,7 +10,7 @@ from ledgerline.operators.ingest import eligible
 from ledgerline.operators.numbering import number_rows
 from ledgerline.sources import tables
 from ledgerline.sources.landing import folder_arrivals
-from ledgerline.sources.objectstore import list_objects, read_objects
+from ledgerline.sources.objectstore import arrow_location, list_objects, qualified, read_objects, write_named_files
 
 
 def test_dense_numbering_follows_the_order(spark):
@@ -132,3 +132,19 @@ def test_publish_dataset_and_cohort_attachment(spark, tmp_path):
     assert attached[1].isoformat() == "2024-01-02" and attached[2] is None
     publish_dataset(df, f"file://{tmp_path}/out", fmt="json")
     assert spark.read.json(f"file://{tmp_path}/out").count() == 2
+
+
+def test_named_files_go_where_spark_would_write(spark, tmp_path):
+    df = spark.createDataFrame([("a/b.csv", "one"), (None, "none"), ("c.csv", "é")], "name STRING, text STRING")
+    for number, root in enumerate((f"file:{tmp_path}/0", f"file://{tmp_path}/1", f"{tmp_path}/2")):
+        assert len(write_named_files(df, root, [("name", "text")]).collect()) == 2
+        assert (tmp_path / str(number) / "a" / "b.csv").read_text() == "one"
+        assert (tmp_path / str(number) / "c.csv").read_text(encoding="utf-8") == "é"
+
+
+def test_store_addresses(spark):
+    assert qualified(spark, "s3a://bucket/out") == "s3a://bucket/out"
+    assert qualified(spark, "/data/out") == "file:/data/out"
+    assert arrow_location("s3a://bucket/out/") == "s3://bucket/out"
+    assert arrow_location("hdfs://name:8020/out") == "hdfs://name:8020/out"
+    assert arrow_location("file:///data/out") == arrow_location("file:/data/out") == "/data/out"

@@ -4,6 +4,8 @@ import os
 import shutil
 import time
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators import audit as au
 from ledgerline.operators import events as ev
 from ledgerline.operators import objects as ob
@@ -85,3 +87,29 @@ def test_compaction_folds_states_and_later_batches_still_count(spark, sf001, tmp
     assert sorted(served) == sorted(ev.daily_rollup_exact(events).collect())
     srollup.compact(spark, states, compacted)
     assert sorted(srollup.serve_rollup(spark, states, compacted).collect()) == sorted(served)
+
+
+def test_object_view_survives_a_stopped_batch_and_compaction(spark, tmp_path):
+    vdir, view, compacted = (str(tmp_path / name) for name in ("versions", "view", "compacted"))
+    schema = "version_id BIGINT, key STRING, minute INT, is_delete_marker BOOLEAN, size_bytes BIGINT, body STRING"
+
+    def batch(*rows):
+        df = spark.createDataFrame(list(rows), schema)
+        return df.withColumn("last_modified", F.timestamp_seconds(F.col("minute") * 60)).drop("minute")
+
+    def served(root=None):
+        return {r.key: r.body for r in sobjects.serve_current(spark, view, root).collect()}
+
+    sobjects.apply_batch(batch((1, "a", 1, False, 1, "x"), (2, "b", 2, False, 1, "y")), 0, vdir, view)
+    # The second batch stops after its first write and is replayed in full.
+    second = batch((3, "a", 3, True, None, None), (4, "c", 4, False, 1, "z"))
+    second.select(*ob.VERSION_COLUMNS).write.parquet(f"{vdir}/batch_id=1")
+    assert served() == {"a": "x", "b": "y"}
+    sobjects.apply_batch(second, 1, vdir, view)
+    assert served() == {"b": "y", "c": "z"}
+    assert sobjects.compact(spark, view, compacted) == 1
+    # An older entry that arrives late replaces neither a newer one nor a delete marker.
+    sobjects.apply_batch(batch((0, "a", 0, False, 1, "old"), (5, "b", 9, False, 1, "new")), 2, vdir, view)
+    assert served(compacted) == served() == {"b": "new", "c": "z"}
+    assert sobjects.compact(spark, view, compacted) == 2
+    assert served(compacted) == {"b": "new", "c": "z"}
