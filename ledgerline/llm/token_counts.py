@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import new_run_dir
+
 LENGTHS_PER_BLOCK = 4096
 
 
@@ -21,10 +23,14 @@ def length_histogram(lengths: DataFrame, column: str = "n_tokens") -> DataFrame:
     - ``tokens_kept``: tokens left when every text is cut to this length
     - ``share_within``: share of texts no longer than this, for quantiles
 
-    Null lengths are ignored; an empty table gives no rows.
+    Null lengths are ignored; an empty table gives no rows.  The counts per
+    length are written to the session's shared folder first, so that texts
+    are encoded once.
     """
-    counts = (lengths.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("bigint").alias("n_tokens"))
-              .agg(F.count(F.lit(1)).alias("texts"))
+    folder = new_run_dir(lengths.sparkSession, "lengths")
+    (lengths.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("bigint").alias("n_tokens"))
+     .agg(F.count(F.lit(1)).alias("texts")).write.parquet(folder))
+    counts = (lengths.sparkSession.read.schema("n_tokens bigint, texts bigint").parquet(folder)
               .withColumn("block", F.floor(F.col("n_tokens") / LENGTHS_PER_BLOCK)))
     tokens = F.sum(F.col("n_tokens") * F.col("texts"))
     # Suffix sums over blocks of lengths, then within a block: no task sees all lengths.
