@@ -45,7 +45,7 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _words() -> WordTable:
-    return WordTable(_word_hashes)
+    return WordTable(_word_hashes, limit=100_000)
 
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
@@ -70,7 +70,8 @@ def _packed(least: np.ndarray) -> bytes:
     return (low[0::2] << KEPT_BITS | low[1::2]).tobytes()
 
 
-def _fingerprints(texts: pa.Array, size: int) -> pa.Array:
+def fingerprints_of(texts: pa.Array, size: int = 5) -> pa.Array:
+    """Fingerprints of an array of texts; see :func:`fingerprint`."""
     listed = [text.lower().split() for text in utf8(texts)]
     hashes = _words().rows([word for words in listed for word in words])
     # Hashes of the shingles that start at each word, over the whole batch at once.
@@ -101,7 +102,7 @@ def fingerprint(text: Column | str, words: int = 5) -> Column:
 
     @F.arrow_udf("binary")
     def printed(texts: pa.Array) -> pa.Array:
-        return in_slices(lambda part: _fingerprints(part, words), texts, pa.binary())
+        return in_slices(lambda part: fingerprints_of(part, words), texts, pa.binary())
 
     return printed.asNondeterministic()(text)
 

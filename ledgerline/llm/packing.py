@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import in_slices
 
 
-def _each(function, values: pa.Array) -> pa.Array:
-    return pa.array((None if v is None else function(v) for v in values.cast(pa.binary()).to_pylist()), pa.binary())
+def _pack(texts: pa.Array) -> pa.Array:
+    compress = zstandard.ZstdCompressor().compress
+    return pa.array((None if t is None else compress(t) for t in texts.cast(pa.binary()).to_pylist()), pa.binary())
 
 
 def pack(text: Column | str) -> Column:
@@ -19,16 +22,12 @@ def pack(text: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        return in_slices(lambda part: _each(zstandard.ZstdCompressor().compress, part), texts, pa.binary())
+        return in_slices(_pack, texts, pa.binary())
 
     return packed(text)
 
 
-def unpack(packed: Column | str) -> Column:
-    """The text that :func:`pack` compressed."""
-
-    @F.arrow_udf("string")
-    def texts(values: pa.Array) -> pa.Array:
-        return in_slices(lambda part: _each(zstandard.ZstdDecompressor().decompress, part), values, pa.string())
-
-    return texts(packed)
+def texts_of(packed: pa.Array) -> Iterator[str]:
+    """The texts of an array that :func:`pack` made, one at a time; null is empty."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return ("" if value is None else decompress(value).decode() for value in packed.to_pylist())

@@ -6,16 +6,21 @@ quarters of the documents, so that the rest can measure them.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (fingerprints, language, mixing, neighbours, packing, pieces, simhash, toxicity,
                             token_counts, url_filter, warc)
 from ledgerline.llm.sequence import with_next
+from ledgerline.llm.words import slices
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_table
 
 TOXIC_FROM = 0.3
+PACKED_AT_ONCE = 1 << 20  # bytes of packed texts that a task unpacks together
 #: Weights of the sources in turn, as schedules: the first source fades out, the others come in.
 SCHEDULES = [[(0.0, 7.0), (1.0, 3.0)], [(0.0, 1.0), (0.5, 2.0), (1.0, 3.0)], [(0.0, 0.5), (1.0, 1.5)]]
 #: Host (and its subdomains), beginning of the path, verdict.
@@ -46,6 +51,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
 
 
+def _edited_copy(packed: str, following: str) -> Column:
+    """Length of a packed text, and digest and fingerprint of its copy that ends as the following text begins."""
+    kind = pa.struct([("n_chars", pa.int64()), ("sha256", pa.string()), ("print", pa.binary())])
+
+    def described(text: str, other: str) -> tuple[int, str]:
+        third = len(text) // 3
+        return len(text), text[:len(text) - third] + other[:third]
+
+    @F.arrow_udf("struct<n_chars: bigint, sha256: string, print: binary>")
+    def copies(texts: pa.Array, others: pa.Array) -> pa.Array:
+        out, start = [pa.array([], kind)], 0
+        for part in slices(texts, PACKED_AT_ONCE):
+            pairs = zip(packing.texts_of(part), packing.texts_of(others.slice(start, len(part))))
+            sizes, edited = zip(*[described(*pair) for pair in pairs]) if len(part) else ((), ())
+            start += len(part)
+            digests = [hashlib.sha256(text.encode()).hexdigest() for text in edited]
+            prints = fingerprints.fingerprints_of(pa.array(edited, pa.string()))
+            out.append(pa.StructArray.from_arrays(
+                [pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), prints], fields=list(kind)))
+        return pa.concat_arrays(out)
+
+    return copies.asNondeterministic()(packed, following)
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document, and how alike it is to an edited copy and to the next document.
 
@@ -56,19 +85,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Texts are moved to the task that holds their neighbour, so they travel compressed.
     printed = docs.select("doc_id", F.xxhash64("text").alias("mark"), packing.pack("text").alias("packed"),
                           fingerprints.fingerprint("text").alias("print"))
-    third = F.floor(F.char_length("text") / 3).cast("int")
     edited = (with_next(printed, "doc_id", ["packed", "print"], tie=["mark"])
-              .withColumn("text", packing.unpack("packed"))
-              .withColumn("next_text", packing.unpack("next.packed"))
-              .withColumn("n_chars", F.char_length("text").cast("bigint"))
-              .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.char_length("text") - third),
-                                             F.substring("next_text", F.lit(1), third)))
-              .select("doc_id", "n_chars", "print", F.col("next.print").alias("next_print"), "edited")
-              .withColumn("edited_print", fingerprints.fingerprint("edited")))
+              .select("doc_id", "print", F.col("next.print").alias("next_print"),
+                      _edited_copy("packed", "next.packed").alias("edited")))
     return edited.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.base64("print").alias("fingerprint"),
-        F.base64("edited_print").alias("edited_fingerprint"),
-        fingerprints.likeness("print", "edited_print").alias("near_edited"),
+        "doc_id", "edited.n_chars", F.col("edited.sha256").alias("edited_sha256"),
+        F.base64("print").alias("fingerprint"), F.base64("edited.print").alias("edited_fingerprint"),
+        fingerprints.likeness("print", "edited.print").alias("near_edited"),
         fingerprints.likeness("print", "next_print").alias("near_next"))
 
 

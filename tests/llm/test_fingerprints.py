@@ -1,3 +1,4 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerline.llm import fingerprints, packing
@@ -51,5 +52,6 @@ def test_next_row_over_many_ranges(spark):
 
 def test_packed_texts_come_back(spark):
     df = spark.createDataFrame([(t,) for t in ODD_TEXTS], "text string")
-    rows = df.select("text", packing.unpack(packing.pack("text")).alias("back")).collect()
-    assert len(rows) == len(ODD_TEXTS) and all(r["text"] == r["back"] for r in rows)
+    rows = df.select("text", packing.pack("text").alias("packed")).collect()
+    back = packing.texts_of(pa.array([r["packed"] for r in rows], pa.binary()))
+    assert list(back) == [r["text"] or "" for r in rows]
