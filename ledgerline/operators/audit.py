@@ -198,3 +198,21 @@ def stamp_audit(changes: DataFrame, actor: str, as_of: str | datetime, first_id:
     numbered = number_rows(stamped, [order_key, "user_id", "_field_rank"], "id", first_id)
     return numbered.select("id", "user_id", "changed_at", "changed_by", "field_changed", "old_value",
                            "new_value")
+
+
+def users_history(versions: DataFrame, fields: Sequence[str] = AUDITED_FIELDS,
+                  bucket_width: int = 1 << 20) -> DataFrame:
+    """Periods in which a user's ``fields`` stayed the same, each with its start, end and starting write.
+
+    A period ends where the user's next one starts; the last one has no end.
+    """
+    writes = with_previous(versions.select("version_id", "user_id", "updated_at", *fields), "user_id", "version_id",
+                           list(fields), bucket_width)
+    changed = F.size(changed_fields({f: F.col(f"_prev_{f}") for f in fields}, {f: F.col(f) for f in fields}, fields)) > 0
+    starts = (writes.where(F.col("_prev_version_id").isNull() | changed)
+              .select("version_id", "user_id", "updated_at", *fields, (-F.col("version_id")).alias("backwards")))
+    # Looking back through descending versions finds the period that follows.
+    followed = with_previous(starts, "user_id", "backwards", ["updated_at"], bucket_width)
+    return followed.select("version_id", "user_id", *fields, F.col("updated_at").alias("valid_from"),
+                           F.col("_prev_updated_at").alias("valid_to"),
+                           F.col("_prev_backwards").isNull().alias("is_current"))

@@ -187,3 +187,45 @@ def signup_retention(events: DataFrame, signup_type: str = "signup", days: int =
                  F.sum("returned").cast("bigint").alias(returned_col))
             .withColumn(f"retention_{days}d_percent",
                         F.bround(F.lit(100.0) * F.col(returned_col) / F.col("signed_up_users"), 2)))
+
+
+def cohort_revenue(events: DataFrame, purchase: str = "purchase") -> DataFrame:
+    """Activity and points spent on purchases per first-activity cohort and day offset."""
+    bought = F.col("event_type") == F.lit(purchase)
+    daily = (events.groupBy("user_id", utc_date("event_time").alias("d"))
+             .agg(F.max(bought).alias("paid"), F.sum(F.when(bought, F.col("points_spent"))).alias("points"))
+             .withColumn("day_0", F.min("d").over(Window.partitionBy("user_id"))))
+    offsets = (daily.groupBy("day_0", F.date_diff("d", "day_0").alias("day_offset"))
+               .agg(F.count(F.lit(1)).alias("active_users"), F.count_if("paid").alias("paying_users"),
+                    F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("points_spent")))
+    # Every user of a cohort is active at offset 0.
+    at_start = F.max(F.when(F.col("day_offset") == 0, F.col("active_users")))
+    return (offsets.withColumn("cohort_users", at_start.over(Window.partitionBy("day_0")))
+            .select("day_0", "day_offset", "cohort_users", "active_users", "paying_users", "points_spent"))
+
+
+def rolling_active_users(events: DataFrame, windows: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Distinct users of the last 1, 7 and 30 days for every day, days without events included.
+
+    Each day is reduced to one sketch of its users; the sketches, not the
+    events, are then merged for every window that a day belongs to.
+    """
+    states = (events.groupBy(utc_date("event_time").alias("d"))
+              .agg(F.theta_sketch_agg("user_id", SKETCH_LG_NOM_ENTRIES).alias("users")))
+    spread = states.select("d", "users", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))).alias("age"))
+    estimates = [F.theta_sketch_estimate(F.theta_union_agg(F.when(F.col("age") < days, F.col("users")),
+                                                           SKETCH_LG_NOM_ENTRIES)).alias(f"active_{days}d")
+                 for days in windows]
+    counted = spread.groupBy(F.date_add("d", F.col("age")).alias("activity_date")).agg(*estimates)
+    span = events.agg(utc_date(F.min("event_time")).alias("first"), utc_date(F.max("event_time")).alias("last"))
+    days = span.where(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("activity_date"))
+    return (days.join(counted, "activity_date", "left")
+            .select("activity_date", *[F.coalesce(f"active_{n}d", F.lit(0)).cast("bigint").alias(f"active_{n}d")
+                                       for n in windows]))
+
+
+def daily_contents(stored: DataFrame) -> DataFrame:
+    """What an event table kept by ``event_date`` holds of each day."""
+    return stored.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"),
+        F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"))

@@ -116,21 +116,41 @@ def storage_usage(versions: DataFrame) -> DataFrame:
                  F.sum("markers").cast("bigint").alias("delete_markers")))
 
 
-def apply_object_changes(versions: DataFrame, puts: DataFrame, deletes: DataFrame,
-                         as_of: str | datetime) -> DataFrame:
-    """The version table after a run of puts (key, body) and deletes (key).
+def change_entries(versions: DataFrame, puts: DataFrame, deletes: DataFrame, as_of: str | datetime) -> DataFrame:
+    """The entries that a run of puts (key, body) and deletes (key) adds to the version table.
 
     A put adds a version; a delete adds a delete marker, which hides the key
     from the current view while its versions stay in the history.  New
     version ids continue after the table's greatest id, puts first.
     """
-    last_id = versions.agg(F.coalesce(F.max("version_id"), F.lit(0)).alias("m"))
+    last_id = versions.agg(F.coalesce(F.max("version_id"), F.lit(0))).first()[0]
     changes = (puts.select("key", F.lit(False).alias("is_delete_marker"), "body", F.lit(0).alias("_kind"))
                .unionByName(deletes.select("key", F.lit(True).alias("is_delete_marker"),
                                            F.lit(None).cast("string").alias("body"), F.lit(1).alias("_kind"))))
-    numbered = number_rows(changes, ["_kind", "key"], "_n", 1).crossJoin(F.broadcast(last_id))
-    added = numbered.select((F.col("m") + F.col("_n")).alias("version_id"), "key",
-                            utc_instant(as_of).alias("last_modified"), "is_delete_marker",
-                            F.coalesce(F.octet_length("body"), F.lit(0)).cast("bigint").alias("size_bytes"),
-                            "body")
-    return versions.select(*VERSION_COLUMNS).unionByName(added)
+    return number_rows(changes, ["_kind", "key"], "version_id", last_id + 1).select(
+        "version_id", "key", utc_instant(as_of).alias("last_modified"), "is_delete_marker",
+        F.coalesce(F.octet_length("body"), F.lit(0)).cast("bigint").alias("size_bytes"), "body")
+
+
+def apply_object_changes(versions: DataFrame, puts: DataFrame, deletes: DataFrame,
+                         as_of: str | datetime) -> DataFrame:
+    """The version table after a run of puts and deletes; see :func:`change_entries`."""
+    return versions.select(*VERSION_COLUMNS).unionByName(change_entries(versions, puts, deletes, as_of))
+
+
+def restore_actions(versions: DataFrame, restore_to: str | datetime) -> DataFrame:
+    """Keys that must change for the bucket to hold what it held at ``restore_to``.
+
+    ``action`` is 'restore' (with the entry and ``body`` to bring back) or
+    'delete'.  Keys whose body is the same then and now are left out.
+    """
+    entry, order = F.struct("is_delete_marker", "version_id", "body"), F.struct(*ORDER)
+    past = F.when(F.col("last_modified") <= utc_instant(restore_to), order)
+    states = versions.groupBy("key").agg(F.max_by(entry, order).alias("now"), F.max_by(entry, past).alias("then"))
+    existed = F.coalesce(~F.col("then.is_delete_marker"), F.lit(False))
+    exists = ~F.col("now.is_delete_marker")
+    action = (F.when(existed & (~exists | ~F.col("then.body").eqNullSafe(F.col("now.body"))), "restore")
+              .when(~existed & exists, "delete"))
+    brought_back = lambda c: F.when(F.col("action") == "restore", F.col(f"then.{c}")).alias(c)
+    return (states.withColumn("action", action).where(F.col("action").isNotNull())
+            .select("key", "action", brought_back("version_id"), brought_back("body")))

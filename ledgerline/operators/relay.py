@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import messages as msg
-from ledgerline.functions.time import ntz_epoch_micros
+from ledgerline.functions.time import ntz_epoch_micros, utc_date
 
 OUTBOX_COLUMNS = ["id", "username", "event_type", "event_time", "sent_to_kafka"]
 
@@ -149,3 +149,14 @@ def backlog_age(outbox: DataFrame, as_of_utc: Column) -> DataFrame:
     return (pending(outbox).groupBy(bucket.alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("lowest_id"),
                  F.min("event_time").alias("oldest_event_time")))
+
+
+def lost(outbox: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Outbox rows flagged as sent whose id no message carries."""
+    return outbox.where("sent_to_kafka").join(decoded.where(F.col("id").isNotNull()).select("id"), "id", "left_anti")
+
+
+def daily_logins(logins: DataFrame) -> DataFrame:
+    """Logins and distinct users per UTC day and event type."""
+    return (logins.groupBy(utc_date("event_time").alias("login_date"), "event_type")
+            .agg(F.count(F.lit(1)).alias("logins"), F.count_distinct("username").alias("users")))

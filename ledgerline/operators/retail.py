@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.numbering import number_rows
+
 # Header names of the retail CSV as exported, in file order, with types.
 RETAIL_CSV_SCHEMA = T.StructType([
     T.StructField("Transaction ID", T.StringType()),
@@ -394,3 +396,29 @@ def as_long_report(name: str, report: DataFrame) -> DataFrame:
     _, key, value = REPORTS[name]
     return report.select(F.lit(name).alias("report"), F.col(key).cast("string").alias("group_key"),
                          F.col(value).cast("double").alias("value"))
+
+
+def purchase_measures(clean: DataFrame) -> DataFrame:
+    """Per customer: last purchase date, number of purchases and their total, rounded half up to cents."""
+    total = F.round(F.sum(F.col("total_spent").cast("decimal(30,10)")), 2).cast("double")
+    return clean.groupBy("customer_id").agg(F.max("transaction_date").alias("last_date"),
+                                            F.count(F.lit(1)).alias("frequency"), total.alias("monetary"))
+
+
+def score_customers(measures: DataFrame) -> DataFrame:
+    """Recency, frequency and value of every customer with scores from 1 to 5.
+
+    A score is 1 plus the fifths of all customers who are strictly worse on
+    that measure.  ``measures`` should be stored, as it is read several times.
+    """
+    customers, newest = measures.agg(F.count(F.lit(1)), F.max("last_date")).first()
+    out = measures.withColumn("recency_days", F.date_diff(F.lit(newest).cast("date"), "last_date"))
+    # Missing dates sort first, as the worst.
+    for name, measure in (("recency", "last_date"), ("frequency", "frequency"), ("monetary", "monetary")):
+        placed = number_rows(measures.select(F.col(measure).alias("_value"), "customer_id"),
+                             ["_value", "customer_id"], "_place", 0)
+        score = (F.floor(F.min("_place") * 5 / F.lit(customers)) + 1).cast("int")
+        scores = placed.groupBy("_value").agg(score.alias(f"{name}_score"))
+        out = out.join(scores, F.col(measure).eqNullSafe(F.col("_value")), "left").drop("_value")
+    return out.select("customer_id", "recency_days", "frequency", "monetary", "recency_score", "frequency_score",
+                      "monetary_score")

@@ -258,3 +258,21 @@ FROM d FULL OUTER JOIN l
   ON d.user_id = l.user_id AND d.field_changed = l.field_changed AND d.changed_at = l.changed_at
  AND d.old_value IS NOT DISTINCT FROM l.old_value AND d.new_value IS NOT DISTINCT FROM l.new_value
 """
+
+
+def users_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which name, email and role each user had in which period, stored as a table."""
+    history = au.users_history(read_table(spark, tables_dir, VERSIONS))
+    return checkpoint_table(spark, history, f"{new_run_dir(spark, 'users-history')}/history")
+
+
+USERS_HISTORY_SQL = """
+WITH w AS (
+  SELECT *, lag({'n': name, 'e': email, 'r': role}) OVER u AS before, row_number() OVER u AS n FROM account_versions
+  WINDOW u AS (PARTITION BY user_id ORDER BY version_id)
+)
+SELECT version_id, user_id, name, email, role, updated_at AS valid_from, lead(updated_at) OVER u AS valid_to,
+       lead(version_id) OVER u IS NULL AS is_current
+FROM w WHERE n = 1 OR name IS DISTINCT FROM before.n OR email IS DISTINCT FROM before.e OR role IS DISTINCT FROM before.r
+WINDOW u AS (PARTITION BY user_id ORDER BY version_id)
+"""

@@ -227,3 +227,49 @@ SELECT o.day_0, CAST(o.day_offset AS INTEGER) AS day_offset, s.cohort_users, o.a
 FROM (SELECT day_0, d - day_0 AS day_offset, count(*) AS active_users FROM dated
       WHERE d - day_0 BETWEEN 1 AND 30 GROUP BY 1, 2) o JOIN sizes s USING (day_0)
 """
+
+
+def revenue_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether users who stay also spend: points spent per cohort and day since its first activity."""
+    return ev.cohort_revenue(load_events(spark, tables_dir))
+
+
+REVENUE_BY_COHORT_SQL = """
+WITH e AS (
+  SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS d,
+         min(CAST(timezone('UTC', event_time) AS DATE)) OVER (PARTITION BY user_id) AS day_0 FROM user_events
+), c AS (SELECT day_0, count(DISTINCT user_id) AS cohort_users FROM e GROUP BY day_0)
+SELECT day_0, d - day_0 AS day_offset, any_value(cohort_users), count(DISTINCT user_id) AS active_users,
+       count(DISTINCT user_id) FILTER (event_type = 'purchase') AS paying_users,
+       coalesce(sum(points_spent) FILTER (event_type = 'purchase'), 0) AS points_spent
+FROM e JOIN c USING (day_0) GROUP BY 1, 2
+"""
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users for every day."""
+    return ev.rolling_active_users(load_events(spark, tables_dir).select("user_id", "event_time"))
+
+
+ROLLING_ACTIVE_USERS_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(timezone('UTC', event_time) AS DATE) AS d FROM user_events),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS activity_date FROM a)
+SELECT activity_date, count(DISTINCT user_id) FILTER (d = activity_date) AS active_1d,
+       count(DISTINCT user_id) FILTER (d > activity_date - 7) AS active_7d, count(DISTINCT user_id) AS active_30d
+FROM days LEFT JOIN a ON d BETWEEN activity_date - 29 AND activity_date GROUP BY 1
+"""
+
+
+def store_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all events by day, sorted by time and user so that scans skip files; what each day holds."""
+    folder = f"{new_run_dir(spark, 'event-log')}/events"
+    dated = load_events(spark, tables_dir).withColumn("event_date", utc_date("event_time"))
+    write_table(dated, folder, ["event_date"], sort_by=["event_time", "user_id"])
+    return ev.daily_contents(spark.read.parquet(folder))
+
+
+STORE_EVENT_LOG_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, count(*) AS events, count(DISTINCT user_id) AS users,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM user_events GROUP BY 1
+"""

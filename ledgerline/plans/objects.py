@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import objects as ob
 from ledgerline.session import new_run_dir
-from ledgerline.sources.files import checkpoint_table
+from ledgerline.sources.files import checkpoint_table, write_table
 from ledgerline.sources.tables import read_table
 
 VERSIONS = "object_versions"
@@ -118,3 +120,28 @@ SELECT CASE WHEN strpos(k.key, '/') > 0 THEN split_part(k.key, '/', 1) ELSE '' E
        CAST(sum(k.markers) AS BIGINT) AS delete_markers
 FROM k JOIN n USING (key) GROUP BY 1
 """
+
+
+def restore_bucket(spark: SparkSession, tables_dir: str, restore_to: str = "2024-01-15 00:00:00") -> DataFrame:
+    """Bring the bucket back to its contents at ``restore_to``; the keys that changed.
+
+    Restored bodies and delete markers are written as new entries beside the
+    stored versions, which stay as they are.
+    """
+    run, versions = new_run_dir(spark, "restore"), _versions(spark, tables_dir)
+    actions = checkpoint_table(spark, ob.restore_actions(versions, restore_to), f"{run}/actions")
+    added = ob.change_entries(versions, actions.where("action = 'restore'"), actions.where("action = 'delete'"),
+                              datetime.now(timezone.utc))
+    write_table(added, f"{run}/added_versions")
+    return actions.select("key", "action", "version_id")
+
+
+RESTORE_BUCKET_SQL = """
+WITH s AS (
+  SELECT key, arg_max(e, o) AS now, arg_max(e, o) FILTER (last_modified <= TIMESTAMPTZ '2024-01-15 00:00:00+00') AS old
+  FROM (SELECT key, last_modified, {'gone': is_delete_marker, 'id': version_id, 'body': body} AS e,
+               {'t': last_modified, 'v': version_id} AS o FROM object_versions) GROUP BY key
+), a AS (SELECT *, coalesce(NOT old.gone, false) AS existed, NOT now.gone AS exists_now FROM s)
+SELECT key, CASE WHEN existed THEN 'restore' ELSE 'delete' END AS action, CASE WHEN existed THEN old.id END AS version_id
+FROM a WHERE existed <> exists_now OR existed AND old.body IS DISTINCT FROM now.body
+"""

@@ -9,7 +9,7 @@ from ledgerline.functions.time import utc_instant
 from ledgerline.operators import relay as rl
 from ledgerline.session import new_run_dir
 from ledgerline.sources.files import checkpoint_table, path_exists, write_table
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import add_new_rows, read_table
 from ledgerline.streaming import relay as srelay
 from ledgerline.streaming.sources import folder_stream, table_stream
 
@@ -214,3 +214,40 @@ SELECT CASE WHEN event_time IS NULL THEN 'unknown' WHEN hours >= 168 THEN 'over_
        count(*) AS rows, min(id) AS lowest_id, min(event_time) AS oldest_event_time
 FROM p GROUP BY 1
 """
+
+
+def republish_lost_logins(spark: SparkSession, tables_dir: str, topic_format: str = "parquet",
+                          topic_options: dict | None = None) -> DataFrame:
+    """Publish again the logins that are flagged as sent but never reached the topic; their fields.
+
+    ``topic_format`` and ``topic_options`` are those of Spark's writer, for
+    example ``kafka`` with kafka.bootstrap.servers and topic.
+    """
+    run = new_run_dir(spark, "relay-republish")
+    lost = rl.lost(read_table(spark, tables_dir, OUTBOX), rl.decode(read_table(spark, tables_dir, MESSAGES)))
+    fields = checkpoint_table(spark, rl.message_fields(lost), f"{run}/lost")
+    (rl.message_values(fields).select("key", "value").write.format(topic_format).mode("append")
+     .options(**(topic_options or {"path": f"{run}/topic"})).save())
+    return fields.withColumn("timestamp", F.col("timestamp").cast("double"))
+
+
+REPUBLISH_LOST_LOGINS_SQL = f"""
+SELECT id, username AS "user", event_type AS event, epoch_us(event_time) / 1e6 AS timestamp FROM login_outbox
+WHERE sent_to_kafka AND id NOT IN (
+  SELECT CAST(j->>'$.id' AS BIGINT) FROM ({_DECODED_SQL}) WHERE reason IS NULL OR reason = 'missing_field')
+"""
+
+
+def daily_login_report(spark: SparkSession, tables_dir: str, table_format: str = "parquet",
+                       table_options: dict | None = None) -> DataFrame:
+    """Load the topic's valid logins into a database table, each id once; logins and users per day from it."""
+    options = table_options or {"path": f"{new_run_dir(spark, 'login-report')}/logins"}
+    logins = rl.valid_logins(rl.decode(read_table(spark, tables_dir, MESSAGES))).dropDuplicates(["id"])
+    return rl.daily_logins(add_new_rows(logins.select(*srelay.SINK_COLUMNS), "id", table_format, options))
+
+
+DAILY_LOGIN_REPORT_SQL = f"""
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS login_date, event_type, count(*) AS logins,
+       count(DISTINCT username) AS users
+FROM ({LOAD_LOGIN_MESSAGES_SQL}) GROUP BY 1, 2
+"""

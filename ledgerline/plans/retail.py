@@ -289,3 +289,23 @@ UNION ALL SELECT 'avg_spend_by_weekday', CAST(day_of_week AS VARCHAR), total_spe
 UNION ALL SELECT 'avg_spend_by_month', CAST(transaction_month AS VARCHAR), total_spent_avg FROM ({AVG_SPEND_BY_MONTH_SQL})
 UNION ALL SELECT 'top_customers', customer_id, CLV FROM ({TOP_CUSTOMERS_SQL})
 """
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and value scores of every customer, for segmentation."""
+    measures = rt.purchase_measures(_clean(spark, tables_dir))
+    return rt.score_customers(checkpoint_table(spark, measures, f"{new_run_dir(spark, 'rfm')}/measures"))
+
+
+CUSTOMER_RFM_SQL = f"""
+WITH c AS (
+  SELECT customer_id, max(transaction_date) AS last_date, count(*) AS frequency,
+         CAST(round(sum(CAST(total_spent AS DECIMAL(30, 10))), 2) AS DOUBLE) AS monetary
+  FROM ({CLEAN_RETAIL_SQL}) GROUP BY customer_id
+)
+SELECT customer_id, max(last_date) OVER () - last_date AS recency_days, frequency, monetary,
+       1 + 5 * (rank() OVER (ORDER BY last_date NULLS FIRST) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () AS monetary_score
+FROM c
+"""

@@ -36,8 +36,15 @@ CSV_READ_OPTIONS = {
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a Parquet table, optionally partitioned."""
+                mode: str = "overwrite", sort_by: list[str] | None = None) -> None:
+    """Write a Parquet table, optionally partitioned.
+
+    With ``sort_by`` every file holds a sorted range of its partition, so
+    that scans filtered on those columns skip most files.
+    """
+    if sort_by:
+        order = [*(partition_by or []), *sort_by]
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

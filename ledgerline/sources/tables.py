@@ -83,3 +83,18 @@ def add_column_default(df: DataFrame, name: str, default, dtype: str | None = No
         return df
     value = F.lit(default)
     return df.withColumn(name, value.cast(dtype) if dtype else value)
+
+
+def add_new_rows(df: DataFrame, key: str, fmt: str, options: dict) -> DataFrame:
+    """Append the rows whose ``key`` the table lacks, so that a repeated load adds nothing; the table.
+
+    ``fmt`` and ``options`` name the table as Spark's readers and writers
+    take them (``jdbc`` with url and dbtable, ``parquet`` with path).  The
+    table is created if it does not exist.  ``df`` must hold each key once.
+    """
+    spark = df.sparkSession
+    append = lambda rows: rows.write.format(fmt).options(**options).mode("append").save()
+    append(spark.createDataFrame([], df.schema))
+    held = spark.read.format(fmt).options(**options).load().select(key)
+    append(df.join(held, key, "left_anti"))
+    return spark.read.format(fmt).options(**options).load()
