@@ -11,11 +11,13 @@ catalogue's real size is known.
 from __future__ import annotations
 
 import re
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.time import date_literal
 from ledgerline.operators.numbering import number_rows
 
 # Header names of the retail CSV as exported, in file order, with types.
@@ -190,28 +192,20 @@ def rejects(raw: DataFrame) -> DataFrame:
 
 # --- profiles -------------------------------------------------------------
 
-def _profile_structs(df: DataFrame, stage: str | None, keep: Column | None = None) -> list[Column]:
-    """One aggregate struct per column: NULL, empty-text and NaN counts."""
-    out = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        in_scope = keep if keep is not None else F.lit(True)
-        nulls = F.count_if(in_scope & c.isNull())
-        empties = (F.count_if(in_scope & (c == F.lit(""))) if isinstance(field.dataType, T.StringType)
-                   else F.lit(0).cast("bigint"))
-        nans = (F.count_if(in_scope & F.isnan(c)) if isinstance(field.dataType, (T.DoubleType, T.FloatType))
-                else F.lit(0).cast("bigint"))
-        parts = ([F.lit(stage).alias("stage")] if stage is not None else []) + [
-            F.lit(field.name).alias("column_name"), nulls.alias("null_count"),
-            empties.alias("empty_count"), nans.alias("nan_count")]
-        out.append(F.struct(*parts))
-    return out
+def _gaps(name: str, value: Column, kind: T.DataType, keep: Column | None = None) -> list[Column]:
+    """A column's name and its NULL, empty-text and NaN values among the rows to ``keep``."""
+    counted = lambda test: F.count_if(test if keep is None else keep & test)
+    none = F.lit(0).cast("bigint")
+    return [F.lit(name).alias("column_name"), counted(value.isNull()).alias("null_count"),
+            (counted(value == F.lit("")) if isinstance(kind, T.StringType) else none).alias("empty_count"),
+            (counted(F.isnan(value)) if isinstance(kind, (T.DoubleType, T.FloatType)) else none).alias("nan_count")]
 
 
 def missing_value_profile(raw: DataFrame) -> DataFrame:
     """Per column: NULL values, empty text (text columns) and NaN (double columns)."""
     df = normalize_column_names(raw)
-    return df.agg(F.array(*_profile_structs(df, None)).alias("p")).select(F.inline("p"))
+    rows = [F.struct(*_gaps(f.name, F.col(f.name), f.dataType)) for f in df.schema.fields]
+    return df.agg(F.array(*rows).alias("p")).select(F.inline("p"))
 
 
 def missing_value_profile_by_stage(raw: DataFrame) -> DataFrame:
@@ -244,21 +238,11 @@ def missing_value_profile_by_stage(raw: DataFrame) -> DataFrame:
             cols.update(quantity=F.col("quantity").try_cast("int"))
         return [cols[c].alias(c) for c in base]
 
-    exprs = []
-    for stage in STAGES:
-        keep = F.col("_keep") if stage == "cleaned" else F.lit(True)
-        for c, col_expr in zip(base, stage_view(stage)):
-            dtype = wide.select(col_expr).schema.fields[0].dataType
-            value = col_expr
-            nulls = F.count_if(keep & value.isNull())
-            empties = (F.count_if(keep & (value == F.lit(""))) if isinstance(dtype, T.StringType)
-                       else F.lit(0).cast("bigint"))
-            nans = (F.count_if(keep & F.isnan(value)) if isinstance(dtype, (T.DoubleType, T.FloatType))
-                    else F.lit(0).cast("bigint"))
-            exprs.append(F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"),
-                                  nulls.alias("null_count"), empties.alias("empty_count"),
-                                  nans.alias("nan_count")))
-    return wide.agg(F.array(*exprs).alias("p")).select(F.inline("p"))
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    rows = [F.struct(F.lit(stage).alias("stage"),
+                     *_gaps(name, value, kinds[name], F.col("_keep") if stage == "cleaned" else None))
+            for stage in STAGES for name, value in zip(base, stage_view(stage))]
+    return wide.agg(F.array(*rows).alias("p")).select(F.inline("p"))
 
 
 def missing_patterns(raw: DataFrame) -> DataFrame:
@@ -422,3 +406,32 @@ def score_customers(measures: DataFrame) -> DataFrame:
         out = out.join(scores, F.col(measure).eqNullSafe(F.col("_value")), "left").drop("_value")
     return out.select("customer_id", "recency_days", "frequency", "monetary", "recency_score", "frequency_score",
                       "monetary_score")
+
+
+def recommend_items(clean: DataFrame, cutoff: str | date, k: int = 5) -> DataFrame:
+    """The ``k`` items each customer is most likely to buy next, learned from purchases before ``cutoff``.
+
+    An item's likelihood is the customer's purchases in its category times
+    the item's share of all purchases there.  Customers of few items are
+    filled up with the items sold most.
+    """
+    bought = clean.where((F.col("transaction_date") < date_literal(cutoff)) & F.col("customer_id").isNotNull()
+                         & F.col("item").isNotNull())
+    in_category = Window.partitionBy("category")
+    # No customer needs more than the first k items of a category.
+    leading = (bought.groupBy("category", "item").agg(F.count(F.lit(1)).alias("sold"))
+               .withColumn("share", F.col("sold") / F.sum("sold").over(in_category))
+               .withColumn("place", F.row_number().over(in_category.orderBy(F.desc("sold"), "item")))
+               .where(F.col("place") <= k))
+    habits = bought.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("purchases"))
+    liked = habits.join(leading, "category").select(
+        "customer_id", "item", (F.col("purchases") * F.col("share")).alias("score"))
+    most_sold = bought.groupBy("item").agg(F.count(F.lit(1)).alias("sold")).orderBy(F.desc("sold"), "item").limit(k)
+    fillers = F.array(*[F.struct(F.lit(r.item).alias("item"), F.lit(-float(place)).alias("score"))
+                        for place, r in enumerate(most_sold.collect())])
+    filled = habits.select("customer_id").distinct().select(
+        "customer_id", F.inline(fillers.cast("array<struct<item: string, score: double>>")))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
+    return (liked.unionByName(filled).groupBy("customer_id", "item").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("customer_id", "rank", "item"))

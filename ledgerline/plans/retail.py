@@ -309,3 +309,8 @@ SELECT customer_id, max(last_date) OVER () - last_date AS recency_days, frequenc
        1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () AS monetary_score
 FROM c
 """
+
+
+def recommend_items(spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
+    """Five items for every customer that they are likely to buy after ``cutoff``."""
+    return rt.recommend_items(clean_retail(spark, tables_dir), cutoff)
