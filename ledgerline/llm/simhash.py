@@ -123,10 +123,17 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
             .select(F.col("print").alias("src"), "dst").distinct())
 
 
+def _row_hash(docs: DataFrame) -> Column:
+    """Hash of all columns.  ``xxhash64`` passes over nulls, so their places are hashed as well."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])
+
+
 def groups(docs: DataFrame, words: int = 3, max_distance: int = MAX_DISTANCE,
            id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every row's id, ``print``, ``row_hash`` (of all its columns) and ``component``.
+    """Every row's id, ``print``, ``row_hash`` (of all its columns), ``label`` and ``component``.
 
+    ``label`` is a fingerprint that tells the groups of near copies apart.
     ``component`` is the smallest id among the texts that can be reached over
     links between fingerprints at most ``max_distance`` bits apart, the row's
     own included.  Null ids are never the smallest unless a group has no other;
@@ -134,8 +141,7 @@ def groups(docs: DataFrame, words: int = 3, max_distance: int = MAX_DISTANCE,
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "simhash")
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    docs.select(F.col(id_column).alias("id"), F.xxhash64(*columns).alias("row_hash"),
+    docs.select(F.col(id_column).alias("id"), _row_hash(docs).alias("row_hash"),
                 fingerprint(text, words).alias("print")).write.parquet(f"{folder}/prints")
     rows = spark.read.parquet(f"{folder}/prints")
     prints = rows.groupBy("print").agg(F.min("id").alias("first"))
@@ -143,7 +149,7 @@ def groups(docs: DataFrame, words: int = 3, max_distance: int = MAX_DISTANCE,
     labelled = prints.join(labels, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("label", "print").alias("label"))
     smallest = labelled.groupBy("label").agg(F.min("first").alias("component"))
-    return rows.join(labelled.join(smallest, "label").select("print", "component"), "print")
+    return rows.join(labelled.join(smallest, "label").select("print", "label", "component"), "print")
 
 
 def deduplicate(docs: DataFrame, words: int = 3, max_distance: int = MAX_DISTANCE,
@@ -151,13 +157,13 @@ def deduplicate(docs: DataFrame, words: int = 3, max_distance: int = MAX_DISTANC
     """One row of each group of near copies: the one with the smallest id.
 
     Of rows with that id, the one with the smallest hash of all columns stays,
-    once.  Columns stay as they are.
+    once.  Groups may share ids or have none.  Columns stay as they are.
     """
     found = groups(docs, words, max_distance, id_column, text)
     order = F.struct(F.col("id").isNull(), "id", "row_hash")
-    kept = found.groupBy("component").agg(F.min(order).alias("kept")).select(
+    kept = found.groupBy("label").agg(F.min(order).alias("kept")).select(
         F.col("kept.id").alias("_kept_id"), F.col("kept.row_hash").alias("_kept_hash"))
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    hashed = docs.withColumn("_row_hash", F.xxhash64(*columns))
+    hashed = docs.withColumn("_row_hash", _row_hash(docs))
     same = (hashed["_row_hash"] == kept["_kept_hash"]) & hashed[id_column].eqNullSafe(kept["_kept_id"])
     return hashed.join(kept, same, "left_semi").dropDuplicates(["_row_hash", id_column]).select(*columns)

@@ -75,6 +75,15 @@ def test_empty_table_and_repeated_rows(spark):
         (1, "same text here"), (None, "other words entirely")]
 
 
+def test_groups_without_ids_or_with_equal_ids_stay_apart(spark):
+    rows = [(None, sentence(1, 60), "a"), (None, sentence(2, 60), "a"), (None, sentence(2, 60), "a"),
+            (7, sentence(3, 60), "a"), (7, sentence(4, 60), "a"), (8, sentence(4, 60), "a"),
+            (None, "moved", None), (None, None, "moved")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = sorted(map(tuple, simhash.deduplicate(df).collect()), key=str)
+    assert kept == sorted(set(rows) - {rows[5]}, key=str)
+
+
 def test_embedding_bounds_the_distance_from_below(spark):
     draw = random.Random(3)
     pairs = [(draw.getrandbits(63), draw.getrandbits(63)) for _ in range(200)]
