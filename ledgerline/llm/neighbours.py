@@ -4,7 +4,8 @@ Vectors are turned by fast pseudo-rotations (random signs and Hadamard
 transforms) and assigned to the nearest signed axis, in several tables with
 rotations of their own.  A query looks into the buckets of its nearest axes in
 every table, and the candidates found there are ranked by their exact inner
-product.  Buckets of any size are compared in blocks of bounded size.
+product.  A query that finds too few there is compared with all vectors.
+Buckets of any size are compared in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import new_run_dir
+
 TURNS = 3
 BLOCK_ROWS = 10_000
 
@@ -82,7 +85,8 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "v
     Vectors that are not :func:`usable` take no part.  All vectors must have one
     length.  Hashing follows directions, so the vectors should have similar
     norms.  More ``tables`` and ``probes`` find more of the true neighbours and
-    compare more candidates.
+    compare more candidates.  Fewer than ``k`` rows come back only where the
+    table has no more.
     """
     spark = vectors.sparkSession
     rows = (vectors.where(usable(vector) & F.col(id_column).isNotNull())
@@ -92,8 +96,23 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "v
     smallest = Window.partitionBy("vector").orderBy("id")
     distinct = (rows.select("vector", "id").withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1)
                 .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    index = distinct.withColumn("bucket", F.explode(_buckets("vector", tables, 1)))
-    asked = rows.where("asks").select("id", "vector").withColumn("bucket", F.explode(_buckets("vector", tables, probes)))
+    asked = rows.where("asks").select("id", "vector")
+    folder = new_run_dir(spark, "neighbours")
+    _nearest(asked.withColumn("bucket", F.explode(_buckets("vector", tables, probes))),
+             distinct.withColumn("bucket", F.explode(_buckets("vector", tables, 1))), k).write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
+    # A query sees all of its own bucket, so only buckets with at most k other ids leave queries short: there are few.
+    short = asked.join(near.where(F.col("rank") == k).select(F.col("query_id").alias("id")), "id", "left_anti")
+    if not short.isEmpty():
+        whole = F.struct(F.lit(0).alias("table"), F.lit(0).alias("axis"))
+        more = _nearest(short.withColumn("bucket", whole), distinct.withColumn("bucket", whole), k)
+        near = near.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(more)
+    return near.select("query_id", "rank", F.col("id").alias(id_column), "score")
+
+
+def _nearest(asked: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of the vectors that share a ``bucket`` with each query."""
+    spark = index.sparkSession
     # A large bucket is cut into blocks; there are at most tables x axes buckets to count.
     sizes = index.groupBy("bucket").count().select("bucket", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks"))
     asks = asked.groupBy("bucket").count().select("bucket", F.ceil(F.col("count") / BLOCK_ROWS).alias("turns"))
@@ -140,5 +159,4 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "v
     # A candidate comes from several tables with the same score.
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.where("query_id <> id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_column), "score"))
+            .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k))

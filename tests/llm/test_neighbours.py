@@ -44,6 +44,17 @@ def test_few_rows_and_none(spark):
     assert neighbours.search(df.limit(0), F.lit(True)).collect() == []
 
 
+def test_small_tables_give_all_vectors(spark):
+    vectors = np.random.default_rng(4).normal(size=(10, 64))
+    vectors[1] = -vectors[0]
+    rows = [(20 * i, v.tolist()) for i, v in enumerate(vectors)]
+    found = {}
+    for r in neighbours.search(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"),
+                               F.lit(True)).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found == brute_force(rows, 20) and found[0][-1] == 20
+
+
 def test_hadamard_keeps_lengths():
     vectors = np.random.default_rng(1).normal(size=(5, 64))
     assert np.allclose(np.linalg.norm(neighbours._hadamard(vectors), axis=1), np.linalg.norm(vectors, axis=1))
