@@ -207,18 +207,20 @@ def fit(labelled: DataFrame, model: bytes, text: str = "text", label: str = "lan
         texts_per_language: int = 400, rounds: int = 4) -> LanguageModel:
     """Fit piece probabilities on labelled texts.
 
-    Rows without text or label are ignored.  About ``texts_per_language``
-    texts of each language, chosen by a hash of the text, are used whole; this
-    bounds what the driver fits on.  Raises ``ValueError`` without any label.
+    Rows without text or label are ignored, and copies count once.  About
+    ``texts_per_language`` distinct texts of each language, chosen by a hash of
+    the text, are used whole; this bounds what the driver fits on.  Raises ``ValueError`` without any label.
     """
-    usable = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("label is not null")
-    sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
+    usable = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
+        "text is not null and label is not null")
+    distinct = usable.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = {r["label"]: r["texts"] for r in distinct.collect()}
     if not sizes:
         raise ValueError("no labelled text to learn languages from")
     languages = tuple(sorted(sizes))
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, texts_per_language / sizes[name])])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000
-    words = (usable.where(F.col("text").isNotNull() & drawn).mapInArrow(_count_words, "label string, word string, n bigint")
+    words = (usable.where(drawn).distinct().mapInArrow(_count_words, "label string, word string, n bigint")
              .groupBy("label", "word").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     pieces = vocabulary(model)
     finder, table = Pieces(pieces), []

@@ -142,7 +142,8 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", labe
         most_examples: int = 12_000, most_terms: int = 1000, least_gain: float = 10.0) -> Examples:
     """Choose terms and index examples from labelled texts (label 0 or 1).
 
-    Rows without text or label are ignored.  About ``most_examples`` texts,
+    Rows without text or label are ignored, and copies with one label count
+    once, under their smallest id.  About ``most_examples`` distinct texts,
     chosen by a hash of the text, serve as examples; of their terms, the
     ``most_terms`` that tell most about the label are used.  Both bound what the
     driver and every task hold.  A term's gain is the logarithm of the
@@ -151,10 +152,11 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", labe
     """
     usable = labelled.select(F.col(id_column).alias("id"), F.col(text).alias("text"),
                              F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    rows = usable.count()
-    if not rows:
+    texts = usable.select(F.xxhash64("text"), "label").distinct().count()
+    if not texts:
         raise ValueError("no labelled text to learn from")
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < most_examples / rows * 1_000_000).persist()
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < most_examples / texts * 1_000_000
+    sample = usable.where(drawn).groupBy("text", "label").agg(F.min("id").alias("id")).persist()
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     total = sum(sizes.values())
     seen = sample.mapInArrow(_document_terms, "term string, label int, n bigint").groupBy("term").agg(*[
