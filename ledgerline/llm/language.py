@@ -209,14 +209,15 @@ def fit(labelled: DataFrame, model: bytes, text: str = "text", label: str = "lan
 
     Rows without text or label are ignored, and copies count once.  About
     ``texts_per_language`` distinct texts of each language, chosen by a hash of
-    the text, are used whole; this bounds what the driver fits on.  Raises ``ValueError`` without any label.
+    the text, are used whole; this bounds what the driver fits on.  Without any
+    label the model has no languages.
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
         "text is not null and label is not null")
     distinct = usable.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
     sizes = {r["label"]: r["texts"] for r in distinct.collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel((), (), b"")
     languages = tuple(sorted(sizes))
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, texts_per_language / sizes[name])])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000
@@ -246,7 +247,10 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
 
     A null text, or one without a letter, is ``und`` with score 0.  The score
     is the language's share of the evidence of ten average words of the text.
+    Under a model without languages every text is ``und``.
     """
+    if not model.languages:
+        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     result = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
     def part(texts: pa.Array) -> pa.Array:
@@ -262,5 +266,10 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
 
 
 def determined(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows whose text has a language; columns stay as they are."""
+    """The rows whose text has a language; columns stay as they are.
+
+    A model without languages can't tell, so every text with a letter stays.
+    """
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     return docs.where(identify(text, model)["lang"] != UNDETERMINED)

@@ -148,13 +148,13 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", labe
     ``most_terms`` that tell most about the label are used.  Both bound what the
     driver and every task hold.  A term's gain is the logarithm of the
     likelihood ratio of its counts; below ``least_gain`` it may be chance.
-    Raises ``ValueError`` without any label.
+    Without any label there are no examples, and every text scores 0.
     """
     usable = labelled.select(F.col(id_column).alias("id"), F.col(text).alias("text"),
                              F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
     texts = usable.select(F.xxhash64("text"), "label").distinct().count()
     if not texts:
-        raise ValueError("no labelled text to learn from")
+        return Examples((OTHER,), (1.0,), (), (), (), 0.0)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < most_examples / texts * 1_000_000
     sample = usable.where(drawn).groupBy("text", "label").agg(F.min("id").alias("id")).persist()
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
