@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (fingerprints, language, mixing, neighbours, packing, pieces, simhash, toxicity,
-                            token_counts, url_filter, warc)
+from ledgerline.llm import (fingerprints, language, mixing, neighbours, packing, pieces, ranking, simhash,
+                            token_counts, toxicity, url_filter, warc)
 from ledgerline.llm.sequence import with_next
 from ledgerline.llm.words import slices
 from ledgerline.session import new_run_dir
@@ -163,3 +163,8 @@ def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of the documents' encoded lengths with the sums for every context limit."""
     docs = read_table(spark, tables_dir, "documents")
     return token_counts.length_histogram(docs.select(pieces.count_tokens("text", pieces.read_model()).alias("n_tokens")))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find those that leak it."""
+    return ranking.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
