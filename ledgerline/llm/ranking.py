@@ -1,7 +1,7 @@
 """Ranked lexical search: the best documents for each of many queries.
 
-Every document becomes a vector over the queries' terms, ordered by how rare
-the terms are.  Vectors that begin alike share a path of a tree.  Each branch
+Every document becomes a vector over the queries' terms, ordered from
+frequent to rare terms.  Vectors that begin alike share a path of a tree.  Each branch
 knows the largest count of its term and the smallest length penalty below it,
 which bounds the score of everything in it, so a depth-first search skips the
 branches that can't hold one of a query's best documents and the result is
@@ -11,7 +11,7 @@ still exact.
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -26,7 +26,8 @@ from ledgerline.session import new_run_dir
 # Terms are runs of ASCII letters and digits and of all characters beyond ASCII; only A-Z are lower-cased.
 IN_TERMS = bytes(range(0x30, 0x3A)) + bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100))
 TO_TERMS = bytes(b if b in IN_TERMS else 0x20 for b in range(256)).lower()
-LEAF = 64  # documents that are scored together
+LEAF = 256  # documents that are scored together
+NO_TERM = 1 << 40  # after all terms
 TREE_TERMS = 1_000_000  # entries of the vectors in one tree
 QUERY_TERMS = 100_000  # terms of the queries that are answered in one pass over the documents
 MERGERS = 64
@@ -48,7 +49,7 @@ def gain(count, penalty):
 
 
 class DocumentTree:
-    """Documents as paths of terms; a term's number is its place from rare to frequent.
+    """Documents as paths of terms; a term's number is its place from frequent to rare.
 
     Document i has the terms ``term[at[i]:at[i + 1]]``, in rising order, with
     their ``count``.
@@ -68,28 +69,37 @@ class DocumentTree:
         self._grow(sizes)
 
     def _grow(self, sizes: np.ndarray) -> None:
-        """Branches as (first document, end, depth, term, largest possible gain of the term, branches below)."""
-        self.root = (0, len(sizes), 0, -1, 0, [])
+        """Branches as (first document, end, depth, own term, its largest possible gain, first later term, branches below).
+
+        Small branches that lie side by side are taken together, without a term of their own.
+        """
+        self.root = (0, len(sizes), 0, -1, 0, 0, [])
         open_branches = [self.root]
         while open_branches:
-            first, end, depth, _, _, below = open_branches.pop()
+            first, end, depth, _, _, _, below = open_branches.pop()
             if end - first <= LEAF:
                 continue
-            going_on = first + int(np.searchsorted(sizes[first:end], depth, "right")) if sizes[first] == depth else first
+            # Documents without further terms come first.
+            going_on = first + int(np.searchsorted(sizes[first:end] > depth, True)) if sizes[first] == depth else first
             if going_on == end:
                 continue
-            if going_on > first:  # documents without further terms come first
-                below.append((first, going_on, depth, -1, 0, []))
             here = self.at[going_on:end] + depth
             starts = np.flatnonzero(np.diff(self.term[here], prepend=-1))
             counts = np.maximum.reduceat(self.count[here], starts)
             penalties = np.minimum.reduceat(self.penalty[going_on:end], starts)
-            bounds = going_on + np.append(starts, len(here))
+            bounds, small = going_on + np.append(starts, len(here)), (first, going_on, NO_TERM)
             for a, b, term, best in zip(bounds.tolist(), bounds[1:].tolist(), self.term[here[starts]].tolist(),
                                         gain(counts, penalties).tolist()):
-                branch = (a, b, depth + 1, term, best, [])
-                below.append(branch)
-                open_branches.append(branch)
+                if b - a <= LEAF and b - small[0] <= LEAF:
+                    small = (small[0], b, min(small[2], term))
+                    continue
+                if small[0] < small[1]:
+                    below.append((*small[:2], depth, -1, 0, small[2], []))
+                small = (b, b, NO_TERM)
+                below.append((a, b, depth + 1, term, best, term + 1, []))
+                open_branches.append(below[-1])
+            if small[0] < small[1]:
+                below.append((*small[:2], depth, -1, 0, small[2], []))
 
     def search(self, wanted: Sequence[int], weights: np.ndarray, k: int, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """All documents that may be among the ``k`` best for the terms ``wanted`` (ascending), and their scores.
@@ -105,16 +115,16 @@ class DocumentTree:
         found, scores, best = [], [], np.zeros(0, np.int64)
         stack = [(rest[0], 0, self.root)]
         while stack:
-            bound, sure, (first, end, _, _, _, below) = stack.pop()
+            bound, sure, (first, end, _, _, _, _, below) = stack.pop()
             if bound < least:
                 continue
             if below:
                 nearer = []
                 for branch in below:
                     most = sure + weigh.get(branch[3], 0) * branch[4]
-                    after = rest[bisect_right(wanted, branch[3])] if branch[3] >= 0 else 0
-                    if most + after >= least:
-                        nearer.append((most + after, most, branch))
+                    bound = most + rest[bisect_left(wanted, branch[5])]
+                    if bound >= least:
+                        nearer.append((bound, most, branch))
                 stack += sorted(nearer, key=lambda b: b[0])
                 continue
             a, b = self.at[first], self.at[end]
@@ -176,10 +186,10 @@ def _search(docs: DataFrame, asked: list, k: int, id_column: str, text: str, fol
     having = np.zeros(len(vocabulary), np.int64)
     for term, n in stored.select(F.explode("terms").alias("term")).groupBy("term").count().toLocalIterator():
         having[term] = n
-    by_rarity = np.lexsort((np.arange(len(having)), having))
-    place = np.empty_like(by_rarity)
-    place[by_rarity] = np.arange(len(by_rarity))
-    weights = np.array([weight(documents, int(having[t])) for t in by_rarity], np.int64)
+    by_frequency = np.lexsort((np.arange(len(having)), -having))
+    place = np.empty_like(by_frequency)
+    place[by_frequency] = np.arange(len(by_frequency))
+    weights = np.array([weight(documents, int(having[t])) for t in by_frequency], np.int64)
     wanted = [sorted(int(place[number[t]]) for t in listed) for _, listed in asked]
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
