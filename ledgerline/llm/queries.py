@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (fingerprints, language, mixing, neighbours, packing, pieces, ranking, simhash,
-                            token_counts, toxicity, url_filter, warc)
+from ledgerline.llm import (alignment, fingerprints, language, mixing, neighbours, packing, pieces, ranking,
+                            simhash, token_counts, toxicity, url_filter, warc)
 from ledgerline.llm.sequence import with_next
 from ledgerline.llm.words import slices
 from ledgerline.session import new_run_dir
@@ -165,6 +165,11 @@ def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.length_histogram(docs.select(pieces.count_tokens("text", pieces.read_model()).alias("n_tokens")))
 
 
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the SentencePiece vocabulary lie over each other in every document."""
+    return alignment.token_links(read_table(spark, tables_dir, "documents"), alignment.read_ranks(), pieces.read_model())
+
+
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, to find those that leak it."""
     return ranking.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
