@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (alignment, fingerprints, language, mixing, neighbours, packing, pieces, ranking,
-                            simhash, token_counts, toxicity, url_filter, warc)
+from ledgerline.llm import (alignment, fingerprints, language, mixing, neighbours, packing, personal_data,
+                            pieces, ranking, simhash, token_counts, toxicity, url_filter, warc)
 from ledgerline.llm.sequence import with_next
 from ledgerline.llm.words import slices
 from ledgerline.session import new_run_dir
@@ -173,3 +173,20 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, to find those that leak it."""
     return ranking.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+def _written_spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: what the patterns find, counted by kind, and what the tagger adds."""
+    docs = read_table(spark, tables_dir, "documents")
+    tagger = personal_data.fit(docs.select("text"), spans=personal_data.by_pattern)
+    found = docs.select("doc_id", personal_data.find("text", tagger).alias("found"))
+    by_pattern = F.filter("found", lambda s: s["by_pattern"])
+    counts = [F.size(F.filter(by_pattern, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_written_spans(by_pattern), 256).alias("base_sha256"),
+                        _written_spans(F.col("found")).alias("spans"))
