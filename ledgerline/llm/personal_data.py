@@ -164,7 +164,7 @@ def gradient(places: np.ndarray, truth: np.ndarray, weights: list[np.ndarray]) -
     share -= np.arange(len(transitions))[:, None] == truth[:, None]
     out[3] += share.sum(axis=(0, 2))[:, None]
     # Back through time.
-    one_hot = np.eye(CLASSES, dtype=inputs.dtype)
+    to_inputs = np.empty((2, length, n, 4 * hidden), inputs.dtype)
     to_h, to_c = np.zeros((2, hidden, n), inputs.dtype), np.zeros((2, hidden, n), inputs.dtype)
     for t in range(length - 1, -1, -1):
         h, before, a, gates, shown = kept[t]
@@ -177,8 +177,11 @@ def gradient(places: np.ndarray, truth: np.ndarray, weights: list[np.ndarray]) -
         to_a *= 1 - a * a
         to_a[:, :3 * hidden] *= 0.5
         out[1] += to_a @ h.transpose(0, 2, 1)
-        out[0] += one_hot[:, np.stack([places[t], places[length - 1 - t]])].transpose(1, 0, 2) @ to_a.transpose(0, 2, 1)
+        to_inputs[0, t], to_inputs[1, length - 1 - t] = to_a[0].T, to_a[1].T
         to_h, to_c = recurrent.transpose(0, 2, 1) @ to_a, to_c * keeps
+    order = np.argsort(places, axis=None, kind="stable")
+    used, starts = np.unique(places.ravel()[order], return_index=True)
+    out[0][:, used] = np.add.reduceat(to_inputs.reshape(2, length * n, -1)[:, order], starts, axis=1)
     return float((log_sum - chosen).mean()), [g / n for g in out]
 
 

@@ -100,8 +100,10 @@ def test_tagger_agrees_with_patterns_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("text is not null")
     tagger = personal_data.fit(docs.where("doc_id % 4 <> 0"), spans=personal_data.by_pattern)
     texts = [r[0] for r in docs.where("doc_id % 4 = 0").select("text").collect()]
-    known, seen = [personal_data.pattern_spans(t)[0] for t in texts], personal_data.tag(texts, tagger)
-    touched = sum(any(s < e2 and s2 < e and k == k2 for s2, k2, e2 in b) for a, b in zip(known, seen) for s, k, e in a)
-    added = sum(not any(s < e2 and s2 < e for s2, _, e2 in a) for a, b in zip(known, seen) for s, _, e in b)
-    total = sum(map(len, known))
-    assert total > 50 and touched / total > 0.95 and added / len(texts) < 0.01
+    known, seen = [personal_data.pattern_spans(t) for t in texts], personal_data.tag(texts, tagger)
+    touched = sum(any(s < e2 and s2 < e and k == k2 for s2, k2, e2 in b) for (a, _), b in zip(known, seen) for s, k, e in a)
+    # What is added should look like personal data: card numbers with a wrong check digit, for instance.
+    wrong = sum(not any(s < e2 and s2 < e for s2, e2 in [(a[0], a[-1]) for a in found] + failed)
+                for (found, failed), b in zip(known, seen) for s, _, e in b)
+    total = sum(len(found) for found, _ in known)
+    assert total > 50 and touched / total > 0.95 and wrong <= 3
