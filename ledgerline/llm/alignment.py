@@ -13,7 +13,6 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import pieces
-from ledgerline.llm.words import slices, sums_by_text
+from ledgerline.llm.words import held_by_worker, slices, sums_by_text
 from ledgerline.session import new_run_dir
 
 LANE = 256  # tokens after which another walk may start
@@ -117,7 +116,7 @@ class Tokenizers:
                 b[np.repeat(whole, np.diff(ends_b))].astype(np.int64), np.append(0, np.cumsum(counts)))
 
 
-@lru_cache(maxsize=1)
+@held_by_worker
 def _tokenizers(ranks: bytes, model: bytes) -> Tokenizers:
     return Tokenizers(ranks, model)
 

@@ -14,7 +14,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import WordTable, in_slices, sums_by_text
+from ledgerline.llm.words import WordTable, held_by_worker, in_slices, sums_by_text
 
 UNDETERMINED = "und"
 LONGEST = 32  # letters scored at once; longer runs of letters are scored in parts
@@ -187,7 +186,7 @@ class Scorer:
         return names, np.where(letters > 0, share, 0.0)
 
 
-@lru_cache(maxsize=1)
+@held_by_worker
 def _scorer(model: LanguageModel) -> Scorer:
     return Scorer(model)
 

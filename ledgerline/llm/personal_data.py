@@ -13,14 +13,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import in_slices, slices
+from ledgerline.llm.words import held_by_worker, in_slices, slices
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
@@ -261,7 +260,7 @@ def fit(labelled: DataFrame, text: str = "text", spans: Callable[[Column], Colum
     return learn(table(0), table(1), hidden, steps)
 
 
-@lru_cache(maxsize=1)
+@held_by_worker
 def _weights(tagger: Tagger) -> list[np.ndarray]:
     return tagger.arrays()
 

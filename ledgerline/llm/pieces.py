@@ -13,7 +13,6 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import WordTable, in_slices
+from ledgerline.llm.words import WordTable, held_by_worker, in_slices
 
 SPACE = "▁"
 CODE_POINTS = 0x110000
@@ -239,9 +238,9 @@ class PieceCodec:
         return out
 
 
-@lru_cache(maxsize=1)
+@held_by_worker
 def codec(model: bytes) -> PieceCodec:
-    """The codec of a model, built once per Python process."""
+    """The codec of a model."""
     return PieceCodec(model)
 
 
@@ -256,7 +255,7 @@ def encode(text: Column | str, model: bytes) -> Column:
     def encoded(texts: pa.Array) -> pa.Array:
         return in_slices(part, texts, pa.list_(pa.int32()))
 
-    return encoded(text)
+    return encoded.asNondeterministic()(text)  # keeps the optimiser from encoding twice
 
 
 def count_tokens(text: Column | str, model: bytes) -> Column:
@@ -266,7 +265,7 @@ def count_tokens(text: Column | str, model: bytes) -> Column:
     def counted(texts: pa.Array) -> pa.Array:
         return in_slices(lambda part: pa.array(codec(model).count(part.to_pylist()), pa.int64()), texts, pa.int64())
 
-    return counted(text)
+    return counted.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, model: bytes) -> Column:

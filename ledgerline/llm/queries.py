@@ -134,9 +134,16 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def learn_toxicity(docs: DataFrame, spark: SparkSession, tables_dir: str) -> toxicity.Examples:
     """Labelled examples among ``docs`` that are not held out."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id")
-    return toxicity.fit(labelled)
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    mark = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    marked = docs.where(~held_out()).select("doc_id", mark.alias("mark"))
+    # The number of examples is bounded, so they go to the texts and not the other way round.
+    drawn = F.broadcast(toxicity.draw(marked.join(labels, "doc_id")))
+    folder = new_run_dir(spark, "examples")
+    (docs.select("doc_id", "text", mark.alias("mark")).join(drawn, ["doc_id", "mark"])
+     .select("doc_id", "text", "toxic").write.parquet(folder))
+    return toxicity.fit(spark.read.schema(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, "
+                                          "toxic int").parquet(folder))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,14 +14,13 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import WordTable, in_slices
+from ledgerline.llm.words import WordTable, held_by_worker, in_slices
 
 OTHER = ""  # the term that counts all words without a chosen term, so that one odd word in a long text weighs little
 STEM = 5  # a word also counts by its first letters, which catches its endings
@@ -122,7 +121,7 @@ class Index:
         return ids[best], cosines[best]
 
 
-@lru_cache(maxsize=1)
+@held_by_worker
 def _index(examples: Examples) -> Index:
     return Index(examples)
 
@@ -138,6 +137,18 @@ def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                           pa.array(counts.values(), pa.int64())], ["term", "label", "n"])
 
 
+def draw(labelled: DataFrame, most_examples: int = 12_000) -> DataFrame:
+    """Choose about ``most_examples`` distinct texts by their hash alone, before any text is moved.
+
+    ``labelled`` has ``doc_id``, ``mark`` (a hash of the text) and ``toxic``.
+    Each text and label comes once, with its smallest id.
+    """
+    usable = labelled.where("mark is not null and toxic in (0, 1)")
+    texts = max(1, usable.select("mark", "toxic").distinct().count())
+    return (usable.where(F.pmod("mark", F.lit(1_000_000)) < most_examples / texts * 1_000_000)
+            .groupBy("mark", "toxic").agg(F.min("doc_id").alias("doc_id")))
+
+
 def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic",
         most_examples: int = 12_000, most_terms: int = 1000, least_gain: float = 10.0) -> Examples:
     """Choose terms and index examples from labelled texts (label 0 or 1).

@@ -8,12 +8,39 @@ looked up for every occurrence.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 SLICE_BYTES = 3 << 20
+_held = {}
+
+
+def held_by_worker(make: Callable) -> Callable:
+    """Keep what ``make`` returned last for later calls and tasks of this Python process.
+
+    A process serves one operator after another.  When a task needs something
+    new, what it doesn't use itself is dropped, so that models and word tables
+    of earlier operators don't pile up.
+    """
+
+    @wraps(make)
+    def get(*arguments):
+        context = TaskContext.get()
+        task = context.taskAttemptId() if context else None
+        known, value, _ = _held.get(make, (None, None, None))
+        if known != arguments:
+            value = None
+            for other in [m for m, (_, _, used) in _held.items() if m is make or used != task]:
+                del _held[other]
+            value = make(*arguments)
+        _held[make] = (arguments, value, task)
+        return value
+
+    return get
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
