@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-END_MARKER = "end of the message"
 # Years 1 to 9999, in epoch seconds.
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 NUMERIC_TYPES = INTEGER_TYPES + ("DOUBLE", "FLOAT")
@@ -25,11 +24,12 @@ def parsed_value(value: Column) -> Column:
     """VARIANT of a UTF-8 JSON object text; NULL when not UTF-8 or not valid JSON.
 
     The parser stops after the first complete value, so the text is parsed as
-    the first element of an array that must go on with a marker: a second
-    value or other text in between is then rejected.
+    the first element of an array that must go on with the text's digest, which
+    the text itself can't hold: anything after the first value is then rejected.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_MARKER}"]')))
-    whole = F.try_variant_get(listed, "$[1]", "string") == END_MARKER
+    digest = F.sha2(value, 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == digest
     return F.when(F.is_valid_utf8(value) & whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 

@@ -81,9 +81,9 @@ SELECT id, username, event_type, event_time, CASE WHEN sent_to_kafka = false THE
 def load_messages(spark: SparkSession, messages_stream: DataFrame, run_dir: str,
                   nullable: tuple[str, ...] = ()) -> DataFrame:
     """Run the topic loader over a stream of messages to completion; the sink."""
-    srelay.wait_all(srelay.start_login_loader(messages_stream, f"{run_dir}/sink", f"{run_dir}/quarantine",
-                                              f"{run_dir}/checkpoints", nullable=nullable))
-    return spark.read.parquet(f"{run_dir}/sink")
+    srelay.wait_all([srelay.start_login_loader(messages_stream, f"{run_dir}/sink", f"{run_dir}/quarantine",
+                                               f"{run_dir}/checkpoints", nullable=nullable)])
+    return srelay.loaded_logins(spark, f"{run_dir}/sink")
 
 
 def load_login_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,11 +21,11 @@ def streaming_event_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Field audit appended continuously from ``account_versions`` read as a stream."""
+    """Field audit kept continuously from ``account_versions`` read as a stream."""
     run = new_run_dir(spark, "stream-audit")
     wait_all([saudit.start_field_audit(table_stream(spark, tables_dir, "account_versions"),
-                                       f"{run}/audit", f"{run}/checkpoint")])
-    return spark.read.parquet(f"{run}/audit")
+                                       f"{run}/writes", f"{run}/audit", f"{run}/checkpoint")])
+    return saudit.audited_changes(spark, f"{run}/audit")
 
 
 def streaming_object_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

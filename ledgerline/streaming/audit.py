@@ -1,83 +1,68 @@
 """Continuous field audit from a stream of users-table writes.
 
-The state of each user is their last seen write (version, name, email,
-role), kept in Spark's state store across micro-batches and restarts.  Each
-batch's writes of a user are diffed against that state and against each
-other, vectorised in pandas per user group, and appended to a file sink
-whose commit log makes every audit row appear exactly once.
-
-The stream must deliver each user's writes in version order across
-micro-batches (a landing folder filled in commit order does); a write older
-than the user's remembered one is not audited again.
+Every write is kept in a log, and every micro-batch audits its writes against
+the log.  A write that arrives late also changes what the user's next write is
+compared with, so that one is audited again.  Audit entries are stored per
+write and batch; readers take the latest one.  Files may therefore land in any
+order and batches may have any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ledgerline.operators.audit import AUDIT_COLUMNS, AUDITED_FIELDS
 
-AUDIT_SCHEMA = ("version_id BIGINT, user_id BIGINT, changed_at TIMESTAMP_NTZ, changed_by STRING, "
-                "field_changed STRING, old_value STRING, new_value STRING")
-STATE_SCHEMA = "version_id BIGINT, name STRING, email STRING, role STRING"
+from ledgerline.operators.audit import AUDIT_COLUMNS, AUDITED_FIELDS, changed_fields
+from ledgerline.operators.skew import with_previous
+from ledgerline.sources.files import write_table
 
+USER_GROUPS = 64
+WRITE_COLUMNS = ["version_id", "user_id", "updated_at", "changed_by", *AUDITED_FIELDS]
 
-def _same(a, b) -> bool:
-    """Null-safe equality of two stored values (NaN stands for a missing value)."""
-    a_missing = a is None or (isinstance(a, float) and a != a)
-    b_missing = b is None or (isinstance(b, float) and b != b)
-    return (a_missing and b_missing) or (not a_missing and not b_missing and a == b)
 
+def audit_batch(writes: DataFrame, batch_id: int, log_dir: str, audit_dir: str, bucket_width: int = 1 << 20) -> None:
+    """Store a batch's writes and audit them and the writes that follow them.
 
-def audit_user_writes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Audit rows of one user's new writes; remembers the user's last write.
-
-    A user's writes in one micro-batch are few, so they are walked as plain
-    tuples: for each write, every audited field that differs null-safely from
-    the previous write gives one row.
+    The log is kept by groups of users, and only the groups of the batch's users
+    are read.  Both outputs go to the batch's own partition, which a replay of
+    the batch replaces.  A write that is delivered again changes nothing.
     """
-    frames = list(batches)
-    writes = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    cols = ["version_id", "user_id", "updated_at", "changed_by", *AUDITED_FIELDS]
-    records = sorted(zip(*(writes[c].tolist() for c in cols)), key=lambda r: r[0])
-    prev = tuple(state.get) if state.exists else None
-    out = {c: [] for c in AUDIT_COLUMNS}
-    for version_id, user_id, updated_at, changed_by, *values in records:
-        if prev is not None and version_id == prev[0]:
-            continue
-        if prev is not None and version_id < prev[0]:
-            raise ValueError(f"write {version_id} of user {user_id} arrived after write {prev[0]}: "
-                             "files must land in the order of their writes")
-        if prev is not None:
-            for field_name, old, new in zip(AUDITED_FIELDS, prev[1:], values):
-                if not _same(old, new):
-                    out["version_id"].append(version_id)
-                    out["user_id"].append(user_id)
-                    out["changed_at"].append(updated_at)
-                    out["changed_by"].append(changed_by)
-                    out["field_changed"].append(field_name)
-                    out["old_value"].append(None if old != old else old)
-                    out["new_value"].append(None if new != new else new)
-        prev = (version_id, *values)
-    if prev is not None:
-        state.update(tuple(None if (isinstance(v, float) and v != v) else v for v in prev))
-    if out["version_id"]:
-        yield pd.DataFrame(out)
+    spark = writes.sparkSession
+    group = F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).cast("int")
+    write_table(writes.select(*WRITE_COLUMNS, group.alias("user_group")), f"{log_dir}/batch_id={batch_id}", ["user_group"])
+    own = spark.read.parquet(f"{log_dir}/batch_id={batch_id}") if not writes.isEmpty() else None
+    if own is None:
+        return
+    touched = [r[0] for r in own.select("user_group").distinct().collect()]
+    log = spark.read.parquet(log_dir).where((F.col("batch_id") <= batch_id) & F.col("user_group").isin(touched))
+    users = own.select(F.col("user_id").alias("_user")).distinct()
+    row = F.struct(*[c for c in WRITE_COLUMNS if c not in ("version_id", "user_id")])
+    history = (log.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi")
+               .groupBy("user_id", "version_id").agg(F.min_by(row, "batch_id").alias("w"), F.max("batch_id").alias("seen"))
+               .select("user_id", "version_id", "w.*", "seen"))
+    compared = with_previous(history, "user_id", "version_id", [*AUDITED_FIELDS, "seen"], bucket_width)
+    changes = changed_fields({f: F.col(f"_prev_{f}") for f in AUDITED_FIELDS}, {f: F.col(f) for f in AUDITED_FIELDS})
+    again = (F.col("seen") == batch_id) | (F.col("_prev_seen") == batch_id)
+    # The first write of a user has no changes, but its entry is kept: an earlier write may still follow.
+    entries = compared.where(again).select(
+        "version_id", "user_id", F.col("updated_at").alias("changed_at"), "changed_by",
+        F.when(F.col("_prev_version_id").isNotNull(), changes).alias("changes"))
+    write_table(entries, f"{audit_dir}/batch_id={batch_id}")
 
 
-def start_field_audit(writes: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True,
+def start_field_audit(writes: DataFrame, log_dir: str, audit_dir: str, checkpoint_dir: str, available_now: bool = True,
                       processing_time: str = "1 minute") -> StreamingQuery:
-    """Start appending audit rows of a stream of user writes to ``sink_dir``."""
-    audited = (writes.select("version_id", "user_id", "updated_at", "changed_by", *AUDITED_FIELDS)
-               .groupBy("user_id")
-               .applyInPandasWithState(audit_user_writes, AUDIT_SCHEMA, STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
-    writer = (audited.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir))
+    """Start auditing a stream of user writes; read the result with :func:`audited_changes`."""
+    writer = (writes.writeStream.option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda df, batch_id: audit_batch(df, batch_id, log_dir, audit_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start(sink_dir)
+    return writer.start()
+
+
+def audited_changes(spark: SparkSession, audit_dir: str) -> DataFrame:
+    """One row per write and changed field, as of the last batch."""
+    entry = F.struct("changed_at", "changed_by", "changes")
+    latest = (spark.read.parquet(audit_dir).groupBy("version_id", "user_id")
+              .agg(F.max_by(entry, "batch_id").alias("e")))
+    return latest.select("version_id", "user_id", "e.changed_at", "e.changed_by", F.inline("e.changes")).select(*AUDIT_COLUMNS)

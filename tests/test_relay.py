@@ -3,6 +3,7 @@ from datetime import datetime
 
 from ledgerline.operators import relay as rl
 from ledgerline.plans.relay import load_messages, publish
+from ledgerline.streaming.relay import load_batch, loaded_logins
 from ledgerline.streaming.sources import folder_stream
 
 MESSAGES = "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, topic STRING, value BINARY"
@@ -30,11 +31,13 @@ def test_decoding_reasons(spark):
         None,
         b"\xff\xfe{}",
         '[1, 2]',
+        '{"id": 8, "user": "x", "event": "login", "timestamp": 1},"more"',
+        '{"id": 9, "user": "x", "event": "login", "timestamp": 1},"more"] and more',
     ]
     decoded = {r.msg_offset: r for r in rl.decode(messages(spark, values)).collect()}
     reasons = [decoded[i].reason for i in range(len(values))]
     assert reasons == [None, None, "undecodable", "undecodable", "missing_id", "missing_id", "missing_field",
-                       "missing_field", "undecodable", "undecodable", "undecodable"]
+                       "missing_field", *["undecodable"] * 5]
     assert decoded[0].username == "o'neil " and decoded[1].username == "über"
     assert decoded[0].event_time == datetime(2024, 1, 1, 0, 0, 7)
 
@@ -74,6 +77,9 @@ def test_loader_deduplicates_across_restarts(spark, tmp_path):
     messages(spark, [ok.format(i=i) for i in (1, 2, 3)] + ["oops"], start=10).write.parquet(str(topic / "b"))
     second = load_messages(spark, stream(), run).collect()
     assert sorted(r.id for r in second) == [1, 2, 3]
+    # A replay of all earlier messages, long after them, adds nothing.
+    messages(spark, [ok.format(i=i) for i in (3, 2, 1, 5_000_000)], start=20).write.parquet(str(topic / "c"))
+    assert sorted(r.id for r in load_messages(spark, stream(), run).collect()) == [1, 2, 3, 5_000_000]
     quarantined = spark.read.parquet(f"{run}/quarantine").collect()
     assert [(r.msg_offset, r.reason) for r in quarantined] == [(13, "undecodable")]
 
@@ -90,3 +96,16 @@ def test_reconciliation_statuses(spark):
                       4: (True, 0, "lost"), 9: (None, 1, "orphan")}
     counts = {r.state: r.rows for r in rl.status_counts(outbox).collect()}
     assert counts == {"sent": 3, "pending": 1, "unknown": 1}
+
+
+def test_a_stopped_load_is_replaced_by_its_replay(spark, tmp_path):
+    sink, bad = str(tmp_path / "sink"), str(tmp_path / "bad")
+    value = '{{"id": {i}, "user": "u", "event": "login", "timestamp": 1}}'
+    load_batch(messages(spark, [value.format(i=i) for i in (1, 2)]), 0, sink, bad)
+    second = messages(spark, [value.format(i=i) for i in (2, 3)] + ["oops"], start=5)
+    for _ in range(2):
+        load_batch(second, 1, sink, bad)
+        assert sorted(r.id for r in loaded_logins(spark, sink).collect()) == [1, 2, 3]
+        assert spark.read.parquet(bad).count() == 1
+    load_batch(second.limit(0), 2, sink, bad)
+    assert loaded_logins(spark, sink).count() == 3 and loaded_logins(spark, str(tmp_path / "none")).count() == 0

@@ -58,11 +58,34 @@ def test_streamed_rollup_equals_batch_rollup(spark, sf001, tmp_path):
 
 def test_streamed_audit_equals_batch_audit(spark, sf001, tmp_path):
     versions = spark.read.parquet(f"{sf001}/account_versions.parquet")
-    landing = Landing(spark, versions, "version_id", tmp_path)
-    sink, ckpt = str(tmp_path / "audit"), str(tmp_path / "ckpt")
-    run_with_restart(landing, lambda s: saudit.start_field_audit(s, sink, ckpt))
-    streamed = spark.read.parquet(sink).select(*au.AUDIT_COLUMNS).collect()
-    assert sorted(streamed) == sorted(au.field_changes(versions).select(*au.AUDIT_COLUMNS).collect())
+    log, audit, ckpt = (str(tmp_path / name) for name in ("log", "audit", "ckpt"))
+    # Files by user and by hash land writes late and mix old with new ones.
+    landing = Landing(spark, versions.withColumn("place", F.xxhash64("version_id")), "place", tmp_path, parts=4)
+    run_with_restart(landing, lambda s: saudit.start_field_audit(s.drop("place"), log, audit, ckpt))
+    streamed = saudit.audited_changes(spark, audit).collect()
+    assert sorted(streamed, key=str) == sorted(au.field_changes(versions).select(*au.AUDIT_COLUMNS).collect(), key=str)
+
+
+def test_late_and_repeated_writes_correct_the_audit(spark, tmp_path):
+    log, audit = str(tmp_path / "log"), str(tmp_path / "audit")
+    schema = "version_id BIGINT, user_id BIGINT, updated_at TIMESTAMP_NTZ, changed_by STRING, name STRING, email STRING, role STRING"
+
+    def audited(batch_id, *writes):
+        rows = [(v, u, None, "x", name, None, role) for v, u, name, role in writes]
+        saudit.audit_batch(spark.createDataFrame(rows, schema), batch_id, log, audit)
+        return {(r.version_id, r.field_changed, r.old_value, r.new_value)
+                for r in saudit.audited_changes(spark, audit).collect()}
+
+    assert audited(0, (30, 1, "c", "r"), (10, 1, "a", "r")) == {(30, "name", "a", "c")}
+    # Write 20 comes late: write 30 changed the name from its value, not from that of write 10.
+    late = {(20, "name", "a", "b"), (30, "name", "b", "c")}
+    assert audited(1, (20, 1, "b", "r"), (5, 2, "z", None)) == late
+    assert audited(1, (20, 1, "b", "r"), (5, 2, "z", None)) == late  # the batch is replayed
+    assert audited(2, (20, 1, "b", "r")) == late                     # the write is delivered again
+    # An earlier insert makes the former first write an update; equal values now cancel a change.
+    assert audited(3, (1, 1, "a", "q"), (25, 1, "c", "r")) == {
+        (10, "role", "q", "r"), (20, "name", "a", "b"), (25, "name", "b", "c")}
+    assert audited(4) == audited(5)
 
 
 def test_streamed_object_view_equals_current_objects(spark, sf001, tmp_path):
