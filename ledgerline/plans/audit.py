@@ -3,6 +3,7 @@ existing field-level audit log (``audit_trail``)."""
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import date_literal
 from ledgerline.operators import audit as au
+from ledgerline.operators.numbering import number_rows
 from ledgerline.session import new_run_dir
+from ledgerline.sources.commits import publish, published, read_published
 from ledgerline.sources.files import (CSV_WRITE_OPTIONS, checkpoint_table, path_exists,
                                       write_single_csv, write_table, write_text_file)
 from ledgerline.sources.tables import read_table
@@ -34,27 +37,32 @@ SELECT user_id, w.name, w.email, w.role, w.updated_at FROM (
 """
 
 
-def apply_writes(spark: SparkSession, versions: DataFrame, users_dir: str, audit_dir: str) -> DataFrame:
-    """Publish the users snapshot and append the writes' audit rows once.
+def apply_writes(spark: SparkSession, versions: DataFrame, root: str) -> DataFrame:
+    """Publish the users snapshot and the writes' audit rows together; the audit table.
 
-    The snapshot is written to a new folder; audit rows already in the
-    audit table (same version and field) are not appended again, so running
-    over the same writes twice adds nothing.
+    Under ``root`` live the tables ``users`` and ``users_audit``.  A run that
+    stops halfway leaves both as they were.  Audit rows that the table already
+    has (same version and field) are not added again, so running over the same
+    writes twice adds nothing; new rows go on with its ids.
     """
-    write_table(au.current_users(versions), users_dir)
-    audit = au.field_changes(versions)
-    if path_exists(spark, audit_dir):
-        audit = audit.join(spark.read.parquet(audit_dir).select("version_id", "field_changed"),
-                           ["version_id", "field_changed"], "left_anti")
-    write_table(audit, audit_dir, mode="append")
-    return spark.read.parquet(audit_dir)
+    run = f"{root}/{uuid.uuid4().hex}"
+    write_table(au.current_users(versions), f"{run}/users")
+    held = published(spark, root).get("users_audit", [])
+    audit, last_id = au.field_changes(versions), 0
+    if held:
+        known = spark.read.parquet(*held)
+        audit = audit.join(known.select("version_id", "field_changed"), ["version_id", "field_changed"], "left_anti")
+        last_id = known.agg(F.max("audit_id")).first()[0] or 0
+    # Fields of one write are numbered in the order of their names.
+    write_table(number_rows(audit, ["version_id", "field_changed"], "audit_id", last_id + 1), f"{run}/users_audit")
+    publish(spark, root, {"users": [f"{run}/users"], "users_audit": [*held, f"{run}/users_audit"]})
+    return read_published(spark, root, "users_audit")
 
 
 def audited_user_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit rows of every changing write, with the new users snapshot written."""
-    run = new_run_dir(spark, "audited-update")
     versions = read_table(spark, tables_dir, VERSIONS)
-    return apply_writes(spark, versions, f"{run}/users", f"{run}/users_audit").select(*au.AUDIT_COLUMNS)
+    return apply_writes(spark, versions, new_run_dir(spark, "audited-update")).select(*au.AUDIT_COLUMNS)
 
 
 AUDITED_USER_UPDATE_SQL = """

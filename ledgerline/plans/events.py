@@ -7,13 +7,17 @@ fresh run folder of the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import utc_date
 from ledgerline.operators import events as ev
 from ledgerline.session import new_run_dir
-from ledgerline.sources.files import checkpoint_table, write_table
+from ledgerline.sources.commits import publish, published, read_published
+from ledgerline.sources.files import checkpoint_table, folder_names, write_table
 from ledgerline.sources.tables import read_table
 
 EVENTS = "user_events"
@@ -125,18 +129,44 @@ def daily_unique_users_merged(spark: SparkSession, tables_dir: str) -> DataFrame
     return ev.daily_unique_users(ev.compact_states(states))
 
 
+def store_days(spark: SparkSession, events: DataFrame, root: str) -> None:
+    """Publish an event table under ``root`` that keeps every UTC day in a folder of its own."""
+    folder = f"{root}/{uuid.uuid4().hex}"
+    dated = events.withColumn("event_date", utc_date("event_time")).repartitionByRange("event_date", "event_time")
+    write_table(dated, folder, partition_by=["event_date"])
+    publish(spark, root, {"events": sorted(f"{folder}/{name}" for name in folder_names(spark, folder))})
+
+
+def expire_days(spark: SparkSession, root: str, days: int, as_of: str | datetime, schema) -> None:
+    """Apply a TTL to an event table of :func:`store_days`.
+
+    Days that have expired whole leave the table, the day in which the TTL ends
+    is written again without its expired rows, and all later days stay untouched.
+    Events without a time leave the table as well.
+    """
+    border = spark.range(1).select(utc_date(ev.ttl_cutoff(as_of, days))).first()[0]
+    kept = []
+    for folder in published(spark, root).get("events", []):
+        day = folder.rsplit("event_date=", 1)[1]
+        if day == str(border):
+            rest = f"{root}/{uuid.uuid4().hex}/event_date={day}"
+            write_table(ev.expire_rows(spark.read.schema(schema).parquet(folder), "event_time", days, as_of), rest)
+            kept.append(rest)
+        elif day[0].isdigit() and date.fromisoformat(day) > border:
+            kept.append(folder)
+    publish(spark, root, {"events": kept})
+
+
 def event_ttl_expiry(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_TTL_AS_OF) -> DataFrame:
     """Rows of ``user_events`` that the 30-day TTL keeps at ``as_of``.
 
-    Only survivors are written, to a new table partitioned by day; if every row
-    has expired, the result has no rows.
+    The events are stored by day; expired days are then dropped without reading
+    them.  If every row has expired, the result has no rows.
     """
-    table = f"{new_run_dir(spark, 'event-ttl')}/events"
-    events = load_events(spark, tables_dir)
-    kept = (ev.expire_rows(events, "event_time", RAW_TTL_DAYS, as_of).withColumn("event_date", utc_date("event_time"))
-            .repartitionByRange("event_date", "event_time"))
-    write_table(kept, table, partition_by=["event_date"])
-    return spark.read.schema(kept.schema).parquet(table).select(*events.columns)
+    root, events = new_run_dir(spark, "event-ttl"), load_events(spark, tables_dir)
+    store_days(spark, events, root)
+    expire_days(spark, root, RAW_TTL_DAYS, as_of, events.schema)
+    return read_published(spark, root, "events", events.schema)
 
 
 EVENT_TTL_EXPIRY_SQL = """

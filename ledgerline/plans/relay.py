@@ -26,27 +26,36 @@ def pending_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
 PENDING_LOGINS_SQL = "SELECT * FROM login_outbox WHERE sent_to_kafka = false"
 
 
+def _with_offsets(spark: SparkSession, messages: DataFrame, topic_dir: str, topic: str) -> DataFrame:
+    """Messages as a stored topic holds them; offsets continue after its last one, so they stay unique across runs."""
+    last = None
+    if path_exists(spark, topic_dir):
+        last = spark.read.parquet(topic_dir).agg(F.max("msg_offset")).first()[0]
+    return messages.select(
+        F.spark_partition_id().alias("msg_partition"),
+        (F.lit(0 if last is None else last + 1) + F.monotonically_increasing_id()).alias("msg_offset"),
+        F.current_timestamp().alias("msg_time"), F.lit(topic).alias("topic"), "key", "value")
+
+
 def publish(spark: SparkSession, outbox: DataFrame, topic_dir: str, ledger_dir: str, staging_dir: str,
-            topic: str = "user_logins") -> DataFrame:
+            topic: str = "user_logins", topic_format: str = "parquet", topic_options: dict | None = None) -> DataFrame:
     """Publish every pending, not yet recorded row once; return the messages' fields.
 
     The increment is materialised first, then written to the topic; only
     after that write commits are its ids appended to the sent ledger.  A
     crash in between republishes the increment, which the loader drops by
-    id; a rerun after success publishes nothing.
+    id; a rerun after success publishes nothing.  The topic is a folder with
+    the columns of a stored topic, or whatever ``topic_format`` and
+    ``topic_options`` name for Spark's writer, for example ``kafka`` with
+    kafka.bootstrap.servers and topic.
     """
     ledger = spark.read.parquet(ledger_dir) if path_exists(spark, ledger_dir) else None
     fields = checkpoint_table(spark, rl.message_fields(rl.unsent_increment(outbox, ledger)), staging_dir)
-    # Offsets continue after the topic's last one, so (partition, offset) stays unique across runs.
-    base = 0
-    if path_exists(spark, topic_dir):
-        last = spark.read.parquet(topic_dir).agg(F.max("msg_offset")).first()[0]
-        base = 0 if last is None else last + 1
-    messages = rl.message_values(fields).select(
-        F.spark_partition_id().alias("msg_partition"),
-        (F.lit(base) + F.monotonically_increasing_id()).alias("msg_offset"),
-        F.current_timestamp().alias("msg_time"), F.lit(topic).alias("topic"), "key", "value")
-    write_table(messages, topic_dir, mode="append")
+    messages = rl.message_values(fields)
+    if topic_format == "parquet":
+        write_table(_with_offsets(spark, messages, topic_dir, topic), topic_dir, mode="append")
+    else:
+        messages.select("key", "value").write.format(topic_format).mode("append").options(**(topic_options or {})).save()
     write_table(fields.select("id", F.current_timestamp().alias("sent_at")), ledger_dir, mode="append")
     return fields.withColumn("timestamp", F.col("timestamp").cast("double"))
 

@@ -58,7 +58,8 @@ def checkpoint_table(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The file system of a path, the path as it takes it, and the JVM."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -67,13 +68,19 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system."""
-    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, hpath, _ = hadoop_fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 def _publish_single_part(spark: SparkSession, staging: str, target: str, suffix: str) -> None:
     """Rename the one part file of ``staging`` to ``target``; drop ``staging``."""
-    fs, stage_path, jvm = _hadoop_fs(spark, staging)
+    fs, stage_path, jvm = hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(stage_path)
              if s.getPath().getName().startswith("part-") and s.getPath().getName().endswith(suffix)]
     if len(parts) != 1:
@@ -117,7 +124,7 @@ def write_single_json_once(df: DataFrame, target: str) -> bool:
 
 def write_text_file(spark: SparkSession, target: str, text: str) -> None:
     """Write a small text file (a header line) through the Hadoop file system."""
-    fs, hpath, _ = _hadoop_fs(spark, target)
+    fs, hpath, _ = hadoop_fs(spark, target)
     fs.mkdirs(hpath.getParent())
     stream = fs.create(hpath, True)
     try:

@@ -1,11 +1,14 @@
 import csv
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import audit as au
-from ledgerline.plans.audit import backfill_exports, export_previous_day
-from ledgerline.sources.files import read_csv
+from ledgerline.plans import audit as audit_jobs
+from ledgerline.plans.audit import apply_writes, backfill_exports, export_previous_day
+from ledgerline.sources.commits import read_published
+from ledgerline.sources.files import read_csv, write_table
 
 USERS = "user_id INT, name STRING, email STRING, role STRING, updated_at TIMESTAMP_NTZ"
 VERSIONS = ("version_id BIGINT, user_id BIGINT, updated_at TIMESTAMP_NTZ, name STRING, email STRING, "
@@ -109,9 +112,34 @@ def test_latest_values_treat_null_as_a_value(spark):
 
 
 def test_applying_the_same_writes_twice_adds_no_audit_rows(spark, sf001, tmp_path):
-    from ledgerline.plans.audit import apply_writes
-    versions = spark.read.parquet(f"{sf001}/account_versions.parquet")
-    first = apply_writes(spark, versions, str(tmp_path / "users1"), str(tmp_path / "audit")).count()
-    second = apply_writes(spark, versions, str(tmp_path / "users2"), str(tmp_path / "audit")).count()
-    assert first == second > 0
-    assert spark.read.parquet(str(tmp_path / "users2")).count() == versions.select("user_id").distinct().count()
+    versions, root = spark.read.parquet(f"{sf001}/account_versions.parquet"), str(tmp_path)
+    half = apply_writes(spark, versions.where("version_id % 1000 < 500 or user_id % 2 = 0"), root).count()
+    first = apply_writes(spark, versions.where("user_id % 2 = 0"), root).count()
+    assert half == first > 0
+    ids = [r[0] for r in read_published(spark, root, "users_audit").select("audit_id").collect()]
+    assert sorted(ids) == list(range(1, first + 1))
+    assert read_published(spark, root, "users").count() == versions.where("user_id % 2 = 0").select("user_id").distinct().count()
+
+
+def test_a_stopped_update_shows_neither_table(spark, tmp_path, monkeypatch):
+    schema = "version_id BIGINT, user_id BIGINT, updated_at TIMESTAMP_NTZ, changed_by STRING, name STRING, email STRING, role STRING"
+    rows = [(v, 1, datetime(2024, 1, v), "x", f"n{v}", None, None) for v in (1, 2, 3)]
+    apply_writes(spark, spark.createDataFrame(rows[:2], schema), str(tmp_path))
+
+    def state():
+        return ([r.name for r in read_published(spark, str(tmp_path), "users").collect()],
+                sorted((r.audit_id, r.new_value) for r in read_published(spark, str(tmp_path), "users_audit").collect()))
+
+    def stop_at_audit(df, path, *args, **kwargs):
+        if path.endswith("users_audit"):
+            raise OSError("executor lost")
+        write_table(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(audit_jobs, "write_table", stop_at_audit)
+    with pytest.raises(OSError):
+        apply_writes(spark, spark.createDataFrame(rows, schema), str(tmp_path))
+    assert state() == (["n2"], [(1, "n2")])
+    monkeypatch.undo()
+    for _ in range(2):
+        apply_writes(spark, spark.createDataFrame(rows, schema), str(tmp_path))
+        assert state() == (["n3"], [(1, "n2"), (2, "n3")])

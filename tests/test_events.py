@@ -3,6 +3,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from ledgerline.operators import events as ev
+from ledgerline.plans.events import expire_days, store_days
+from ledgerline.sources.commits import published, read_published
 
 UTC = timezone.utc
 EVENTS_SCHEMA = ("user_id BIGINT, event_type STRING, points_spent BIGINT, event_time TIMESTAMP, "
@@ -87,3 +89,20 @@ def test_late_arrivals_counts_arrivals_at_midnight_and_negative_delay(spark):
                               F.to_timestamp(F.lit("2024-01-02 00:00:00"))).otherwise(F.col("inserted_at")))).collect()
     assert (row.events, row.late_events) == (2, 1)
     assert row.max_delay_seconds == 3600.0
+
+
+def test_expired_days_leave_and_younger_days_stay_untouched(spark, tmp_path):
+    schema = "user_id BIGINT, event_time TIMESTAMP"
+    times = [datetime(2024, 5, d, h, tzinfo=timezone.utc) for d in (1, 2, 3, 4, 5) for h in (0, 12, 12)]
+    events = spark.createDataFrame([(i, t) for i, t in enumerate(times)] + [(99, None)], schema)
+    store_days(spark, events, str(tmp_path))
+    assert read_published(spark, str(tmp_path), "events", schema).count() == len(times) + 1
+    before = published(spark, str(tmp_path))["events"]
+    for as_of, left in (("2024-06-01 12:00:00", 9), ("2024-06-01 12:00:01", 9), ("2024-06-02 00:00:00", 8),
+                        ("2024-06-09 00:00:00", 0)):
+        expire_days(spark, str(tmp_path), 30, as_of, schema)
+        kept = read_published(spark, str(tmp_path), "events", schema)
+        assert sorted(r[0] for r in kept.collect()) == list(range(len(times) - left, len(times)))
+        after = published(spark, str(tmp_path))["events"]
+        assert set(after[1:]) <= set(before)
+        before = after
