@@ -72,7 +72,7 @@ class PieceCodec:
     and add a leading space; others raise ``ValueError``.
     """
 
-    def __init__(self, model: bytes, limit: int = 400_000):
+    def __init__(self, model: bytes, limit: int = 200_000):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = size = library.vocab_size()
         pieces = [library.id_to_piece(i) for i in range(size)]

@@ -193,7 +193,7 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagger = personal_data.fit(docs.select("text"), spans=personal_data.by_pattern)
     found = docs.select("doc_id", personal_data.find("text", tagger).alias("found"))
     by_pattern = F.filter("found", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter(by_pattern, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+    count = lambda kind: F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("bigint")
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_written_spans(by_pattern), 256).alias("base_sha256"),
                         _written_spans(F.col("found")).alias("spans"))

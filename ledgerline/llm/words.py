@@ -36,6 +36,7 @@ def held_by_worker(make: Callable) -> Callable:
             value = None
             for other in [m for m, (_, _, used) in _held.items() if m is make or used != task]:
                 del _held[other]
+            pa.default_memory_pool().release_unused()
             value = make(*arguments)
         _held[make] = (arguments, value, task)
         return value
@@ -70,7 +71,7 @@ class WordTable(dict):
     its memory whatever the corpus.
     """
 
-    def __init__(self, compute: Callable[[list], np.ndarray], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list], np.ndarray], limit: int = 250_000):
         super().__init__()
         self.compute, self.limit, self.new, self.values = compute, limit, [], None
 
