@@ -13,14 +13,15 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import WordTable, held_by_worker, in_slices
+from ledgerline.llm.words import WordTable, held_by_worker, in_slices, slices
 
 SPACE = "▁"
 CODE_POINTS = 0x110000
@@ -258,6 +259,27 @@ def encode(text: Column | str, model: bytes) -> Column:
     return encoded.asNondeterministic()(text)  # keeps the optimiser from encoding twice
 
 
+def with_ids(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids") -> DataFrame:
+    """The rows with their text replaced by its token ids, passed on a few megabytes of text at a time.
+
+    Long lists of ids then never pile up in a task.  A column called ``name`` is replaced.
+    """
+    kept = docs.select(text, *[F.col(f"`{c}`") for c in docs.columns if c not in (text, name)])
+    schema = ", ".join([f"`{name}` array<int>", *[f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[1:]]])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for part in slices(batch.column(0)):
+                ids, offsets = codec(model).encode(part.to_pylist())
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+                others = batch.slice(start, len(part)).columns[1:]
+                start += len(part)
+                yield pa.RecordBatch.from_arrays([lists, *others], [name, *batch.schema.names[1:]])
+
+    return kept.mapInArrow(encoded, schema)
+
+
 def count_tokens(text: Column | str, model: bytes) -> Column:
     """Number of token ids (``bigint``) of a text column; a null or empty text has none."""
 

@@ -51,6 +51,10 @@ def test_columns(spark):
     for row in rows:
         expected = LIBRARY.encode(row["text"] or "")
         assert (row["ids"], row["n"], row["decoded"]) == (expected, len(expected), LIBRARY.decode(expected))
+    replaced = df.selectExpr("*", "'old' as ids", "map('k', id) as `a b`").transform(lambda d: pieces.with_ids(d, MODEL))
+    assert replaced.columns == ["ids", "id", "a b"]
+    assert {r["id"]: r["ids"] for r in replaced.collect()} == {i: LIBRARY.encode(t or "") for i, t in enumerate(texts)}
+    assert pieces.with_ids(df.limit(0), MODEL).collect() == []
     assert df.limit(0).withColumn("ids", pieces.encode("text", MODEL)).collect() == []
     assert [r[0] for r in spark.createDataFrame([(None,)], "ids array<int>").select(
         pieces.decode(F.col("ids"), MODEL)).collect()] == [""]
