@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, in training order within the files."""
-    return docs.select("doc_id", "source", pieces.encode("text", pieces.read_model()).alias("ids")).withColumn(
-        "n_tokens", F.size("ids"))
+    encoded = pieces.with_ids(docs.select("doc_id", "source", "text"), pieces.read_model())
+    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [
