@@ -1,19 +1,21 @@
 """Toxicity scores by votes of the nearest labelled examples.
 
-Texts become TF-IDF vectors over terms that tell the labels apart.  The
-labelled examples are kept in an inverted index cut into blocks; the largest
-weight of each term in a block bounds the cosine of everything in it, so
-blocks that cannot hold one of the nearest examples are skipped and the
-result is still exact.  The nearest examples vote with their cosine, and
-they are returned as evidence.
+Texts become TF-IDF vectors over the whole vocabulary of the labelled examples.
+Terms that tell the labels apart weigh most, and every other term still
+counts, so each text has its nearest examples.  The examples are kept in an
+inverted index cut into blocks; the largest weight of each term in a block
+bounds the cosine of everything in it, so blocks that cannot hold one of the
+nearest examples are skipped and the result is still exact.  The nearest
+examples vote with their cosine, and they are returned as evidence.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import WordTable, held_by_worker, in_slices
 
-OTHER = ""  # the term that counts all words without a chosen term, so that one odd word in a long text weighs little
 STEM = 5  # a word also counts by its first letters, which catches its endings
 BLOCK = 64  # examples per block
+MOST_EXAMPLES = 3_000  # every text is compared with all examples, so the time to score one grows with them
+LEAST = 1e-4  # what a term that says nothing about the label weighs, against the one that says most
 find_words = re.compile(r"[^\W_]+").findall
 
 
@@ -33,43 +36,40 @@ def terms(word: str) -> list[str]:
     return [word, word[:STEM] + "*"] if len(word) > STEM else [word]
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Labelled examples as sparse vectors over ``terms`` (which have the weights ``idf``)."""
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of every span, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+@dataclass(frozen=True, eq=False)
+class Vocabulary:
+    """Terms and their weights.  Copies of one vocabulary, as tasks get them, are equal."""
 
     terms: tuple[str, ...]
-    idf: tuple[float, ...]
-    ids: tuple
-    labels: tuple[int, ...]
-    vectors: tuple[tuple[tuple[int, float], ...], ...]
-    background: float  # share of label 1 among examples without any of the terms
+    weights: np.ndarray
+    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    def __eq__(self, other) -> bool:
+        return type(other) is type(self) and other.key == self.key
 
-def _vector(counts: dict[int, int], idf) -> list[tuple[int, float]]:
-    """Unit vector of term counts, damped by the logarithm."""
-    weights = [(t, (1 + np.log(n)) * idf[t]) for t, n in sorted(counts.items())]
-    norm = np.sqrt(sum(w * w for _, w in weights))
-    return [(t, float(w / norm)) for t, w in weights]
 
+@dataclass(frozen=True, eq=False)
+class Examples(Vocabulary):
+    """Labelled examples as sparse unit vectors: example i has the next ``sizes[i]`` of ``at`` and ``values``."""
 
-class Index:
-    """Block-max inverted index over the examples."""
+    ids: tuple = ()
+    labels: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    at: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+    values: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
-    def __init__(self, examples: Examples):
-        self.examples = examples
-        self.idf = np.array(examples.idf)
-        self.labels = np.array(examples.labels, np.float64)
-        self.blocks = -(-len(examples.ids) // BLOCK)
-        entries = sorted((t, i, w) for i, vector in enumerate(examples.vectors) for t, w in vector)
-        self.example = np.array([i for _, i, _ in entries], np.int64)
-        self.weight = np.array([w for _, _, w in entries])
-        term = np.array([t for t, _, _ in entries], np.int64)
-        key = term * self.blocks + self.example // BLOCK
-        cells = np.arange(len(examples.terms) * self.blocks + 1)
-        self.cut = np.searchsorted(key, cells).reshape(-1)  # postings of a term in a block
-        self.most = np.zeros((len(examples.terms), self.blocks))
-        np.maximum.at(self.most, (term, self.example // BLOCK), self.weight)
-        self.number = {t: i for i, t in enumerate(examples.terms)}
+
+class Vectors:
+    """Turns texts into sparse unit vectors over a vocabulary."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.weights = vocabulary.weights
+        self.number = {t: i for i, t in enumerate(vocabulary.terms)}
         self.words = WordTable(self._words)
 
     def _words(self, words: list[str]) -> np.ndarray:
@@ -78,44 +78,53 @@ class Index:
         return np.array([(number(word, -1), number(word[:STEM] + "*", -1) if len(word) > STEM else -1)
                          for word in words], np.int32).reshape(-1, 2)
 
-    def vectors(self, texts: list[str | None]) -> list[list[tuple[int, float]]]:
-        """The sparse unit vector of each text; empty if it has none of the terms."""
-        words, ends = [], [0]
-        for text in texts:
-            if text:
-                words += find_words(text.lower())
-            ends.append(len(words))
-        known = self.words.rows(words)
-        at = np.flatnonzero((known >= 0).any(axis=1))
-        cuts, out = np.searchsorted(at, ends), []
-        for i, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
-            counts = Counter(t for pair in known[at[a:b]].tolist() for t in pair if t >= 0)
-            if counts and ends[i + 1] - ends[i] > b - a:
-                counts[self.number[OTHER]] = ends[i + 1] - ends[i] - (b - a)
-            out.append(_vector(counts, self.idf) if counts else [])
-        return out
-
-    def _cosines(self, vector: list[tuple[int, float]], blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All examples of some blocks with a cosine above zero, and the cosines."""
-        at = np.array([t for t, _ in vector])[:, None] * self.blocks + blocks
-        starts, sizes = self.cut[at].ravel(), (self.cut[at + 1] - self.cut[at]).ravel()
-        entries = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        weights = np.repeat(np.repeat([w for _, w in vector], len(blocks)), sizes)
-        cosines = np.bincount(self.example[entries], weights * self.weight[entries], len(self.labels))
+    def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers, ascending, and their values; both empty if the text has none of the terms."""
+        known = self.words.rows(find_words(text.lower()) if text else []).ravel()
+        at, counts = np.unique(known[known >= 0], return_counts=True)
+        values = (1 + np.log(counts)) * self.weights[at]
+        return at, values / np.sqrt(values @ values) if len(at) else values
+
+
+class Index:
+    """Block-max inverted index over the examples."""
+
+    def __init__(self, examples: Examples):
+        self.vectors = Vectors(examples)
+        self.labels = examples.labels
+        owner = np.repeat(np.arange(len(examples.ids)), examples.sizes)
+        order = np.argsort(examples.at, kind="stable")  # by term, then example
+        self.example, self.value = owner[order], examples.values[order]
+        term = examples.at[order]
+        # A run holds the entries of one term in one block.
+        new = (np.diff(term, prepend=-1) != 0) | (np.diff(self.example // BLOCK, prepend=-1) != 0)
+        self.start = np.append(np.flatnonzero(new), len(term)).astype(np.int32)
+        self.block = self.example[self.start[:-1]] // BLOCK
+        self.most = np.maximum.reduceat(self.value, self.start[:-1]) if len(term) else self.value
+        self.runs = np.searchsorted(term[self.start[:-1]], np.arange(len(examples.terms) + 1))
+
+    def _cosines(self, runs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples of some runs with a cosine above zero, and the cosines."""
+        sizes = self.start[runs + 1] - self.start[runs]
+        entries = spans(self.start[runs], sizes)
+        cosines = np.bincount(self.example[entries], np.repeat(weights, sizes) * self.value[entries], len(self.labels))
         ids = np.flatnonzero(cosines > 0)
         return ids, cosines[ids]
 
-    def nearest(self, vector: list[tuple[int, float]], k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, at: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of largest cosine above zero (ties: first example), and the cosines."""
-        bounds = np.array([w for _, w in vector]) @ self.most[[t for t, _ in vector]]
-        order = np.argsort(-bounds, kind="stable")
-        first, rest = np.split(order, [-(-2 * k // BLOCK)])
-        ids, cosines = self._cosines(vector, first)
+        sizes = self.runs[at + 1] - self.runs[at]
+        runs, weights = spans(self.runs[at], sizes), np.repeat(values, sizes)
+        blocks = self.block[runs]
+        bounds = np.bincount(blocks, weights * self.most[runs], -(-len(self.labels) // BLOCK))
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:-(-2 * k // BLOCK)]] = True
+        ids, cosines = self._cosines(runs[first[blocks]], weights[first[blocks]])
         # Blocks whose bound is below the k-th cosine so far hold none of the nearest.
         least = np.partition(cosines, len(cosines) - k)[len(cosines) - k] - 1e-9 if len(cosines) >= k else 0.0
-        rest = rest[bounds[rest] > least]
-        if len(rest):
-            more_ids, more = self._cosines(vector, rest)
+        rest = (~first & (bounds > least))[blocks]
+        if rest.any():
+            more_ids, more = self._cosines(runs[rest], weights[rest])
             ids, cosines = np.append(ids, more_ids), np.append(cosines, more)
         best = np.lexsort((ids, -np.round(cosines, 12)))[:k]
         return ids[best], cosines[best]
@@ -126,6 +135,11 @@ def _index(examples: Examples) -> Index:
     return Index(examples)
 
 
+@held_by_worker
+def _vectors(vocabulary: Vocabulary) -> Vectors:
+    return Vectors(vocabulary)
+
+
 def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of texts of each label that have each term, counted within each batch."""
     for batch in batches:
@@ -137,7 +151,7 @@ def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                           pa.array(counts.values(), pa.int64())], ["term", "label", "n"])
 
 
-def draw(labelled: DataFrame, most_examples: int = 12_000) -> DataFrame:
+def draw(labelled: DataFrame, most_examples: int = MOST_EXAMPLES) -> DataFrame:
     """Choose about ``most_examples`` distinct texts by their hash alone, before any text is moved.
 
     ``labelled`` has ``doc_id``, ``mark`` (a hash of the text) and ``toxic``.
@@ -149,68 +163,76 @@ def draw(labelled: DataFrame, most_examples: int = 12_000) -> DataFrame:
             .groupBy("mark", "toxic").agg(F.min("doc_id").alias("doc_id")))
 
 
+def term_weights(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Inverse document frequency times what a term tells about the label.
+
+    ``counts`` has a row per term: how many texts of label 0 and of label 1
+    have it; ``sizes`` are all texts of each label.  A term tells the
+    logarithm of the likelihood ratio of its counts, as a share of the
+    largest, and at least ``LEAST``.
+    """
+    total, both = sizes.sum(), counts.sum(axis=1, keepdims=True)
+    gain = np.zeros(len(counts))
+    for have, of in ((counts, both), (sizes - counts, total - both)):
+        expected = np.maximum(of * sizes / total, 1e-300)
+        gain += np.where(have > 0, have * np.log(np.maximum(have, 1) / expected), 0.0).sum(axis=1)
+    idf = np.log((1 + total) / (1 + both[:, 0])) + 1
+    return idf * (np.maximum(gain, 0) / max(gain.max(initial=0), 1e-9) + LEAST)
+
+
 def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic",
-        most_examples: int = 12_000, most_terms: int = 1000, least_gain: float = 10.0) -> Examples:
-    """Choose terms and index examples from labelled texts (label 0 or 1).
+        most_examples: int = MOST_EXAMPLES) -> Examples:
+    """Index labelled texts (label 0 or 1) as examples.
 
     Rows without text or label are ignored, and copies with one label count
     once, under their smallest id.  About ``most_examples`` distinct texts,
-    chosen by a hash of the text, serve as examples; of their terms, the
-    ``most_terms`` that tell most about the label are used.  Both bound what the
-    driver and every task hold.  A term's gain is the logarithm of the
-    likelihood ratio of its counts; below ``least_gain`` it may be chance.
-    Without any label there are no examples, and every text scores 0.
+    chosen by a hash of the text, serve as examples, which bounds what the
+    driver and every task hold.  Without any label there are no examples, and
+    every text scores 0.
     """
     usable = labelled.select(F.col(id_column).alias("id"), F.col(text).alias("text"),
                              F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
     texts = usable.select(F.xxhash64("text"), "label").distinct().count()
     if not texts:
-        return Examples((OTHER,), (1.0,), (), (), (), 0.0)
+        return Examples((), np.zeros(0))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < most_examples / texts * 1_000_000
     sample = usable.where(drawn).groupBy("text", "label").agg(F.min("id").alias("id")).persist()
-    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    total = sum(sizes.values())
-    seen = sample.mapInArrow(_document_terms, "term string, label int, n bigint").groupBy("term").agg(*[
-        F.coalesce(F.sum(F.when(F.col("label") == v, F.col("n"))), F.lit(0)).cast("double").alias(f"n{v}")
-        for v in (0, 1)])
-    both = F.col("n0") + F.col("n1")
-    cell = lambda n, of, among: F.when(n > 0, n * F.log(n * total / (of * among))).otherwise(0.0)
-    parts = []
-    for v in (0, 1):
-        have, size = F.col(f"n{v}"), F.lit(float(max(sizes.get(v, 0), 1)))
-        parts += [cell(have, both, size), cell(size - have, F.lit(float(total)) - both, size)]
-    chosen = (seen.withColumn("gain", sum(parts[1:], parts[0])).where(F.col("gain") >= least_gain)
-              .orderBy(F.desc("gain"), "term").limit(most_terms).collect())
-    names = (*(r["term"] for r in chosen), OTHER)
-    idf = (*(float(np.log((1 + total) / (1 + r["n0"] + r["n1"])) + 1) for r in chosen), 1.0)
-    blank = Examples(names, idf, (), (), (), 0.0)
+    found = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    sizes = np.array([found.get(0, 0), found.get(1, 0)], np.float64)
+    of_label = lambda v: F.sum(F.when(F.col("label") == v, F.col("n")).otherwise(0)).cast("double").alias(f"n{v}")
+    seen = (sample.mapInArrow(_document_terms, "term string, label int, n bigint").groupBy("term")
+            .agg(of_label(0), of_label(1)).toArrow().sort_by("term"))
+    weights = term_weights(np.stack([seen["n0"].to_numpy(), seen["n1"].to_numpy()], axis=1), sizes)
+    order = np.argsort(-weights, kind="stable")
+    vocabulary = Vocabulary(tuple(seen["term"].take(order).to_pylist()), weights[order])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _index(blank).vectors(batch.column("text").to_pylist())
+            rows = [_vectors(vocabulary).of(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("label"),
-                 pa.array([[t for t, _ in v] for v in found], pa.list_(pa.int32())),
-                 pa.array([[w for _, w in v] for v in found], pa.list_(pa.float64()))],
-                ["id", "label", "at", "weights"])
+                [batch.column("id"), batch.column("label"), pa.array([at for at, _ in rows], pa.list_(pa.int32())),
+                 pa.array([values for _, values in rows], pa.list_(pa.float64()))], ["id", "label", "at", "values"])
 
     kind = usable.schema["id"].dataType.simpleString()
-    examples = sample.mapInArrow(vectors, f"id {kind}, label int, at array<int>, weights array<double>").collect()
+    rows = sample.mapInArrow(vectors, f"id {kind}, label int, at array<int>, values array<double>").toArrow()
     sample.unpersist()
-    silent = [r["label"] for r in examples if not r["at"]]
-    speaking = sorted((r for r in examples if r["at"]), key=lambda r: (r["at"], r["weights"], str(r["id"])))
-    return Examples(names, idf, tuple(r["id"] for r in speaking), tuple(r["label"] for r in speaking),
-                    tuple(tuple(zip(r["at"], r["weights"])) for r in speaking),
-                    (sum(silent) + sizes.get(1, 0) / total) / (len(silent) + 1))
+    ids, at = rows["id"].to_pylist(), rows["at"].to_pylist()
+    # Examples that share their weightiest terms lie in one block, which keeps its bounds low.
+    rows = rows.take(sorted(range(len(ids)), key=lambda i: (at[i], str(ids[i]))))
+    flat = lambda name: rows[name].combine_chunks().flatten().to_numpy()
+    return Examples(vocabulary.terms, vocabulary.weights, ids=tuple(rows["id"].to_pylist()),
+                    labels=rows["label"].to_numpy().astype(np.float64),
+                    sizes=np.array([len(v) for v in rows["at"].to_pylist()], np.int64), at=flat("at"),
+                    values=flat("values"))
 
 
 def score(text: Column | str, examples: Examples, k: int = 15, prior: float = 0.5) -> Column:
     """Struct ``(score, evidence)`` of a text column.
 
     ``score`` is the share of label 1 among the ``k`` nearest examples,
-    weighted by cosine, with the background rate counting as ``prior`` of an
-    identical example.  A null or empty text, or one without any of the terms,
-    gets the background rate.  ``evidence`` lists ids and cosines, nearest first.
+    weighted by cosine, with ``prior`` of an identical example added to label 0.
+    A null or empty text, or one that shares no term with any example, scores 0.
+    ``evidence`` lists ids and cosines, nearest first.
     """
     sample_id = next((i for i in examples.ids if i is not None), 0)
     kind, name = (pa.int64(), "bigint") if isinstance(sample_id, int) else (pa.string(), "string")
@@ -219,9 +241,9 @@ def score(text: Column | str, examples: Examples, k: int = 15, prior: float = 0.
 
     def part(texts: pa.Array) -> pa.Array:
         index, out = _index(examples), []
-        for vector in index.vectors(texts.to_pylist()):
-            ids, cosines = index.nearest(vector, k) if vector else (np.zeros(0, np.int64), np.zeros(0))
-            vote = (cosines @ index.labels[ids] + prior * examples.background) / (cosines.sum() + prior)
+        for text in texts.to_pylist():
+            ids, cosines = index.nearest(*index.vectors.of(text), k)
+            vote = cosines @ index.labels[ids] / (cosines.sum() + prior)
             out.append({"score": float(np.clip(vote, 0, 1)),
                         "evidence": [{"id": examples.ids[i], "cosine": float(c)} for i, c in zip(ids, cosines)]})
         return pa.array(out, result)
