@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.functions.time import date_literal
 from ledgerline.operators import audit as au
@@ -17,7 +18,7 @@ from ledgerline.session import new_run_dir
 from ledgerline.sources.commits import publish, published, read_published
 from ledgerline.sources.files import (CSV_WRITE_OPTIONS, checkpoint_table, path_exists,
                                       write_single_csv, write_table, write_text_file)
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, with_defaults
 
 VERSIONS = "account_versions"
 AUDIT = "audit_trail"
@@ -37,24 +38,30 @@ SELECT user_id, w.name, w.email, w.role, w.updated_at FROM (
 """
 
 
-def apply_writes(spark: SparkSession, versions: DataFrame, root: str) -> DataFrame:
+def apply_writes(spark: SparkSession, versions: DataFrame, root: str, log: DataFrame | None = None) -> DataFrame:
     """Publish the users snapshot and the writes' audit rows together; the audit table.
 
     Under ``root`` live the tables ``users`` and ``users_audit``.  A run that
     stops halfway leaves both as they were.  Audit rows that the table already
     has (same version and field) are not added again, so running over the same
-    writes twice adds nothing; new rows go on with its ids.
+    writes twice adds nothing; new rows go on with its ids, by version and, within
+    a write, in the order of ``AUDITED_FIELDS``.  An audit table that doesn't exist
+    yet begins with the rows of ``log``, ids included.
     """
     run = f"{root}/{uuid.uuid4().hex}"
     write_table(au.current_users(versions), f"{run}/users")
     held = published(spark, root).get("users_audit", [])
     audit, last_id = au.field_changes(versions), 0
+    if not held and log is not None:
+        schema = StructType([*audit.schema, StructField("audit_id", LongType())])
+        write_table(with_defaults(log, schema, {}), f"{run}/log")
+        held = [f"{run}/log"]
     if held:
         known = spark.read.parquet(*held)
         audit = audit.join(known.select("version_id", "field_changed"), ["version_id", "field_changed"], "left_anti")
         last_id = known.agg(F.max("audit_id")).first()[0] or 0
-    # Fields of one write are numbered in the order of their names.
-    write_table(number_rows(audit, ["version_id", "field_changed"], "audit_id", last_id + 1), f"{run}/users_audit")
+    place = F.array_position(F.lit(list(au.AUDITED_FIELDS)), F.col("field_changed"))
+    write_table(number_rows(audit, ["version_id", place], "audit_id", last_id + 1), f"{run}/users_audit")
     publish(spark, root, {"users": [f"{run}/users"], "users_audit": [*held, f"{run}/users_audit"]})
     return read_published(spark, root, "users_audit")
 
@@ -82,6 +89,22 @@ FROM v WHERE p_version IS NOT NULL AND p_role IS DISTINCT FROM role
 """
 
 
+def extend_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored audit log with the changes of all writes added, published together with the users table."""
+    versions, log = read_table(spark, tables_dir, VERSIONS), read_table(spark, tables_dir, AUDIT)
+    return apply_writes(spark, versions, new_run_dir(spark, "audit-log"), log).select(*EXPORT_COLUMNS)
+
+
+EXTEND_AUDIT_LOG_SQL = f"""
+SELECT audit_id, user_id, changed_at, changed_by, field_changed, old_value, new_value FROM audit_trail
+UNION ALL
+SELECT (SELECT coalesce(max(audit_id), 0) FROM audit_trail)
+         + row_number() OVER (ORDER BY version_id, list_position(['name', 'email', 'role'], field_changed)),
+       user_id, changed_at, changed_by, field_changed, old_value, new_value
+FROM ({AUDITED_USER_UPDATE_SQL})
+"""
+
+
 def field_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily audited changes per field and users affected."""
     return au.change_counts(au.field_changes(read_table(spark, tables_dir, VERSIONS)))

@@ -121,6 +121,17 @@ def test_applying_the_same_writes_twice_adds_no_audit_rows(spark, sf001, tmp_pat
     assert read_published(spark, root, "users").count() == versions.where("user_id % 2 = 0").select("user_id").distinct().count()
 
 
+def test_log_is_the_same_however_its_writes_are_split(spark, sf001, tmp_path):
+    versions, log = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("account_versions", "audit_trail"))
+    middle = versions.selectExpr("percentile_disc(0.4) within group (order by version_id)").first()[0]
+    rows = lambda root: sorted(map(str, read_published(spark, root, "users_audit").select(*audit_jobs.EXPORT_COLUMNS).collect()))
+    once, split = str(tmp_path / "once"), str(tmp_path / "split")
+    apply_writes(spark, versions, once, log)
+    for part in (versions.where(F.col("version_id") <= middle), versions, versions):
+        apply_writes(spark, part, split, log)
+    assert rows(once) == rows(split) and len(rows(once)) > log.count()
+
+
 def test_a_stopped_update_shows_neither_table(spark, tmp_path, monkeypatch):
     schema = "version_id BIGINT, user_id BIGINT, updated_at TIMESTAMP_NTZ, changed_by STRING, name STRING, email STRING, role STRING"
     rows = [(v, 1, datetime(2024, 1, v), "x", f"n{v}", None, None) for v in (1, 2, 3)]
