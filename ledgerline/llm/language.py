@@ -29,7 +29,15 @@ WORDS_AT_ONCE = 8192
 HASH_BITS = 20
 FLOOR = 1e-8  # least probability of a piece, so that products of LONGEST pieces stay above zero
 EVIDENCE_WORDS = 10  # the score weighs a text like this many of its words, however long it is
-find_words = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}").findall
+find_runs = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}").findall
+
+
+def find_words(text: str) -> list[str]:
+    """The runs of letters in a text.  Numerals such as a superscript two are no letters."""
+    found = find_runs(text)
+    if all(map(str.isalpha, found)):
+        return found
+    return [word for run in found for word in "".join(c if c.isalpha() else " " for c in run).split()]
 
 
 class Pieces:
