@@ -74,14 +74,14 @@ def _time(passed: Column) -> Column:
 def positions(docs: DataFrame, schedule_of: Callable[[int, str | None], Schedule], id_column: str = "doc_id",
               text: str = "text", source: str = "source", most_passes: int = MOST_PASSES,
               keep: Sequence[str] = ()) -> DataFrame:
-    """When each row is trained on: ``size``, ``source_size``, ``target`` and ``times`` (one per pass).
+    """When each row is trained on: ``size``, ``source_size``, ``target``, ``start`` and ``times`` (one per pass).
 
     ``schedule_of(rank, source)`` gives the schedule of the source at that
     place by code point, null last.  Rows of a source come in a random order
     that depends on their id and size alone.  A pass over a row is taken if its
     middle word lies within the source's target, so each source's words differ
-    from its target by at most half a text.  ``keep`` names more columns to
-    carry along.  The number of sources must fit the driver, as each one has a
+    from its target by at most half a text.  ``start`` counts the words before
+    the row in its source's order.  ``keep`` names more columns to carry along.  The number of sources must fit the driver, as each one has a
     schedule of its own; their rows are never gathered.
     """
     spark = docs.sparkSession
@@ -108,11 +108,32 @@ def positions(docs: DataFrame, schedule_of: Callable[[int, str | None], Schedule
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = (ranged.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
               .join(before, ["rank", "range"]))
-    middle = F.col("before") + F.col("inside") + F.col("size") / 2
+    start = F.col("before") + F.col("inside")
+    middle = start + F.col("size") / 2
     taken = F.filter(F.array(*[middle + F.lit(n) * F.col("source_size") for n in range(most_passes)]),
                      lambda at: (at < F.col("target")) & (F.col("size") > 0))
     times = F.transform(taken, lambda at: _time(at / F.col("target") * F.col("area")))
-    return placed.select("id", "source", "size", "source_size", "target", times.alias("times"), *keep)
+    return placed.select("id", "source", "size", "source_size", "target", start.alias("start"), times.alias("times"), *keep)
+
+
+def interleave(placed: DataFrame) -> DataFrame:
+    """The mix in training order: every reading of every row, with its ``time`` and the ``words_before`` it.
+
+    ``placed`` has the columns of :func:`positions`.  ``words_before`` counts
+    the words of all sources that are trained on earlier.
+    """
+    readings = placed.select("id", "source", "start", "size", F.explode("times").alias("time"))
+    slices = -(-readings.count() // ROWS_PER_RANGE)
+    sliced = readings.withColumn("slice", F.floor(F.col("time") * F.lit(slices)))
+    # One row per slice of the training time, so this window stays small.
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (sliced.groupBy("slice").agg(F.sum("size").alias("words"))
+              .select("slice", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before")))
+    inside = (Window.partitionBy("slice").orderBy("time", "id", "source", "start")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    words_before = F.col("before") + F.coalesce(F.col("inside"), F.lit(0))
+    return (sliced.withColumn("inside", F.sum("size").over(inside)).join(before, "slice")
+            .select("id", "source", "start", "size", "time", words_before.alias("words_before")))
 
 
 def curriculum(docs: DataFrame, schedule_of: Callable[[int, str | None], Schedule], id_column: str = "doc_id",

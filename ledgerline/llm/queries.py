@@ -112,10 +112,17 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mix takes of every document, and when training first meets it."""
-    placed = mixing.positions(read_table(spark, tables_dir, "documents"), source_schedule)
-    return placed.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
-                         (F.col("size") * F.size("times")).alias("taken"), F.get("times", F.lit(0)).alias("first_time"))
+    """How many words the mix takes of every document, and when and after how many words training first meets it."""
+    folder = new_run_dir(spark, "mix")
+    mixing.positions(read_table(spark, tables_dir, "documents"), source_schedule).write.parquet(folder)
+    placed = spark.read.parquet(folder)
+    # Ids may repeat; rows with words differ in where they start within their source.
+    read = mixing.interleave(placed).groupBy(F.col("source").alias("of"), F.col("start").alias("at")).agg(
+        F.sum("size").alias("taken"), F.min("time").alias("first_time"), F.min("words_before").alias("words_before"))
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("start") == F.col("at")) & (F.col("size") > 0)
+    return placed.join(read, same, "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target",
+        F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "first_time", "words_before")
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

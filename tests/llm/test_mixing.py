@@ -62,3 +62,17 @@ def test_curriculum_repeats_rows_and_keeps_columns(spark):
     counted = {str(r["doc_id"]): r["count"] for r in out.groupBy("doc_id").count().collect()}
     assert counted == {i: n for i, n in times.items() if n} and max(counted.values()) == 3
     assert mixing.curriculum(df.limit(0), schedule).collect() == []
+
+
+def test_interleaved_mix_counts_the_words_before_each_reading(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_RANGE", 50)
+    df, _ = table(spark)
+    placed = mixing.positions(df, lambda rank, _: TILTED[rank % 3]).localCheckpoint()
+    mix = sorted(mixing.interleave(placed).collect(), key=lambda r: r["words_before"])
+    assert len(mix) == sum(len(r["times"]) for r in placed.collect())
+    assert [r["time"] for r in mix] == sorted(r["time"] for r in mix)
+    before = 0
+    for reading in mix:
+        assert reading["words_before"] == before
+        before += reading["size"]
+    assert mixing.interleave(placed.limit(0)).collect() == []

@@ -1,8 +1,10 @@
 """Jobs over the stored tables against the operators' plain definitions."""
 
 import hashlib
+import os
 
-from ledgerline.llm import queries
+from ledgerline.llm import mixing, queries
+from tests.llm.data import ODD_TEXTS, sentence
 from tests.llm.test_personal_data import plain_patterns
 
 KINDS = ("email", "ip", "card", "phone")
@@ -19,3 +21,25 @@ def test_personal_spans(spark, data_root):
         assert [row[f"n_{kind}"] for kind in KINDS] == [sum(k == i for _, k, _ in own) for i in range(4)]
         assert row["base_sha256"] == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert set(written) <= set(row["spans"].split(","))
+
+
+def stored_documents(spark, folder):
+    """Documents of a few sources, one of them twice, and their rows."""
+    rows = [(i, sentence(i, 5 + i % 40), "abc"[i % 3]) for i in range(300)] + [(7, sentence(7, 12), "b")] * 2
+    rows += [(1000 + i, text, None) for i, text in enumerate(ODD_TEXTS)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(
+        os.path.join(folder, "documents.parquet"))
+    return rows
+
+
+def test_source_mix_is_measured_on_the_interleaved_mix(spark, tmp_path):
+    stored = stored_documents(spark, str(tmp_path))
+    rows = queries.source_mix(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(r[0] for r in stored)
+    placed = mixing.positions(spark.read.parquet(f"{tmp_path}/documents.parquet"), queries.source_schedule).collect()
+    assert sorted((r["doc_id"], r["size"], r["taken"]) for r in rows) == sorted(
+        (r["id"], r["size"], r["size"] * len(r["times"])) for r in placed)
+    met = sorted((r for r in rows if r["taken"]), key=lambda r: r["words_before"])
+    assert met[0]["words_before"] == 0 and len({r["words_before"] for r in met}) == len(met)
+    assert [r["first_time"] for r in met] == sorted(r["first_time"] for r in met)
+    assert all(r["first_time"] is None and r["words_before"] is None for r in rows if not r["taken"])
