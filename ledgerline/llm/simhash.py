@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.words import in_slices, utf8
+from ledgerline.llm.words import in_slices, release_held, utf8
 from ledgerline.session import new_run_dir
 
 BITS = 64
@@ -60,6 +60,7 @@ def fingerprint(text: Column | str, words: int = 3, seed: int = 42) -> Column:
 
     @F.arrow_udf("bigint")
     def hashed(texts: pa.Array) -> pa.Array:
+        release_held()
         return in_slices(lambda part: pa.array([_fingerprint(t, words, seed) for t in utf8(part)], pa.int64()),
                          texts, pa.int64())
 

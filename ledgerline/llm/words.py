@@ -7,6 +7,7 @@ looked up for every occurrence.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from functools import wraps
 
@@ -19,6 +20,26 @@ SLICE_BYTES = 3 << 20
 _held = {}
 
 
+def _task() -> int | None:
+    context = TaskContext.get()
+    return context.taskAttemptId() if context else None
+
+
+def release_held(*makers: Callable) -> None:
+    """Drop what :func:`held_by_worker` keeps for other tasks than the current one, and for ``makers``.
+
+    Operators without a model of their own call this, so that a process does
+    not keep the last model for as long as it lives.
+    """
+    task = _task()
+    old = [m for m, (_, _, used) in _held.items() if m in makers or used != task]
+    for make in old:
+        del _held[make]
+    if old:
+        gc.collect()  # word tables refer back to their models
+        pa.default_memory_pool().release_unused()
+
+
 def held_by_worker(make: Callable) -> Callable:
     """Keep what ``make`` returned last for later calls and tasks of this Python process.
 
@@ -29,16 +50,12 @@ def held_by_worker(make: Callable) -> Callable:
 
     @wraps(make)
     def get(*arguments):
-        context = TaskContext.get()
-        task = context.taskAttemptId() if context else None
         known, value, _ = _held.get(make, (None, None, None))
         if known != arguments:
             value = None
-            for other in [m for m, (_, _, used) in _held.items() if m is make or used != task]:
-                del _held[other]
-            pa.default_memory_pool().release_unused()
+            release_held(make)
             value = make(*arguments)
-        _held[make] = (arguments, value, task)
+        _held[make] = (arguments, value, _task())
         return value
 
     return get
