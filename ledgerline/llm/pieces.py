@@ -295,11 +295,11 @@ def decode(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        this, offsets, texts = codec(model), lists.offsets.to_numpy(), []
+        this, offsets, texts = codec(model), lists.offsets.to_numpy(), [pa.array([], pa.string())]
         values = lists.values.to_numpy(zero_copy_only=False)
         for start in range(0, len(lists), LISTS_AT_ONCE):
             own = offsets[start:start + LISTS_AT_ONCE + 1]
-            texts += this.decode(values[own[0]:own[-1]], own - own[0])
-        return pa.array(texts, pa.string())
+            texts.append(pa.array(this.decode(values[own[0]:own[-1]], own - own[0]), pa.string()))
+        return pa.concat_arrays(texts)
 
     return decoded(ids)

@@ -165,9 +165,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    model = pieces.read_model()
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", pieces.encode("text", model).alias("ids"))
-    return docs.withColumn("decoded", pieces.decode("ids", model)).select(
+    model, folder = pieces.read_model(), new_run_dir(spark, "ids")
+    # Stored in between, so that no task has to hold an encoder and a decoder at once.
+    pieces.with_ids(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model).write.parquet(folder)
+    return spark.read.parquet(folder).withColumn("decoded", pieces.decode("ids", model)).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
