@@ -25,10 +25,18 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import WordTable, held_by_worker, in_slices
 
 STEM = 5  # a word also counts by its first letters, which catches its endings
-BLOCK = 64  # examples per block
+BLOCK = 512  # examples per block
+COMMON = 512  # terms kept as a dense matrix
+TEXTS_AT_ONCE = 64  # texts whose common terms are compared together
 MOST_EXAMPLES = 3_000  # every text is compared with all examples, so the time to score one grows with them
 LEAST = 1e-4  # what a term that says nothing about the label weighs, against the one that says most
-find_words = re.compile(r"[^\W_]+").findall
+PLAIN = {i: " " for i in range(128) if not chr(i).isalnum()}
+any_words = re.compile(r"[^\W_]+").findall
+
+
+def find_words(text: str) -> list[str]:
+    """Runs of letters and digits; ASCII texts are split, which is faster."""
+    return text.translate(PLAIN).split() if text.isascii() else any_words(text)
 
 
 def terms(word: str) -> list[str]:
@@ -87,47 +95,71 @@ class Vectors:
 
 
 class Index:
-    """Block-max inverted index over the examples."""
+    """Block-max inverted index over the examples.
+
+    The terms that most examples have would make up most of its entries.  They
+    are kept as a dense matrix instead, which serves many texts at once.
+    """
 
     def __init__(self, examples: Examples):
         self.vectors = Vectors(examples)
         self.labels = examples.labels
         owner = np.repeat(np.arange(len(examples.ids)), examples.sizes)
-        order = np.argsort(examples.at, kind="stable")  # by term, then example
-        self.example, self.value = owner[order], examples.values[order]
-        term = examples.at[order]
-        # A run holds the entries of one term in one block.
-        new = (np.diff(term, prepend=-1) != 0) | (np.diff(self.example // BLOCK, prepend=-1) != 0)
-        self.start = np.append(np.flatnonzero(new), len(term)).astype(np.int32)
-        self.block = self.example[self.start[:-1]] // BLOCK
-        self.most = np.maximum.reduceat(self.value, self.start[:-1]) if len(term) else self.value
-        self.runs = np.searchsorted(term[self.start[:-1]], np.arange(len(examples.terms) + 1))
-
-    def _cosines(self, runs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of some runs with a cosine above zero, and the cosines."""
-        sizes = self.start[runs + 1] - self.start[runs]
-        entries = spans(self.start[runs], sizes)
-        cosines = np.bincount(self.example[entries], np.repeat(weights, sizes) * self.value[entries], len(self.labels))
-        ids = np.flatnonzero(cosines > 0)
-        return ids, cosines[ids]
-
-    def nearest(self, at: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest cosine above zero (ties: first example), and the cosines."""
-        sizes = self.runs[at + 1] - self.runs[at]
-        runs, weights = spans(self.runs[at], sizes), np.repeat(values, sizes)
-        blocks = self.block[runs]
-        bounds = np.bincount(blocks, weights * self.most[runs], -(-len(self.labels) // BLOCK))
-        first = np.zeros(len(bounds), bool)
-        first[np.argsort(-bounds, kind="stable")[:-(-2 * k // BLOCK)]] = True
-        ids, cosines = self._cosines(runs[first[blocks]], weights[first[blocks]])
+        usual = np.argsort(-np.bincount(examples.at, minlength=len(examples.terms)), kind="stable")[:COMMON]
+        self.row = np.full(len(examples.terms), -1)  # of each common term in the matrix
+        self.row[usual] = np.arange(len(usual))
+        row = self.row[examples.at]
+        self.common = np.zeros((len(usual), len(examples.ids)))
+        self.common[row[row >= 0], owner[row >= 0]] = examples.values[row >= 0]
+        rare = np.flatnonzero(row < 0)
+        rare = rare[np.argsort(examples.at[rare], kind="stable")]  # by term, then example
+        self.example, self.value = owner[rare], examples.values[rare]
+        # Entries of one term in one block lie together; each such run has its start and its largest value.
+        self.blocks = np.arange(0, len(examples.ids), BLOCK)
+        run = examples.at[rare].astype(np.int64) * len(self.blocks) + self.example // BLOCK
+        shape = len(examples.terms), len(self.blocks)
+        sizes = np.bincount(run, minlength=shape[0] * shape[1])
+        self.size, self.start = (v.astype(np.int32).reshape(shape) for v in (sizes, np.cumsum(sizes) - sizes))
+        most = np.zeros(len(sizes))
+        first = np.flatnonzero(np.diff(run, prepend=-1))
+        most[run[first]] = np.maximum.reduceat(self.value, first) if len(first) else 0.0
+        self.most = most.reshape(shape)
+
+    def shared(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common terms add to the cosine of each text (row) with each example."""
+        weights = np.zeros((len(vectors), len(self.common)))
+        for own, (at, values) in zip(weights, vectors):
+            row = self.row[at]
+            own[row[row >= 0]] = values[row >= 0]
+        return weights @ self.common
+
+    def nearest(self, at: np.ndarray, values: np.ndarray, k: int,
+                shared: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples of largest cosine above zero (ties: first example), and the cosines.
+
+        ``shared`` is the text's row of :meth:`shared`, if it is known already.
+        """
+        if not len(self.labels):
+            return np.zeros(0, np.int64), np.zeros(0)
+        cosines = self.shared([(at, values)])[0] if shared is None else shared
+        rare = self.row[at] < 0
+        at, values = at[rare], values[rare]
         # Blocks whose bound is below the k-th cosine so far hold none of the nearest.
-        least = np.partition(cosines, len(cosines) - k)[len(cosines) - k] - 1e-9 if len(cosines) >= k else 0.0
-        rest = (~first & (bounds > least))[blocks]
-        if rest.any():
-            more_ids, more = self._cosines(runs[rest], weights[rest])
-            ids, cosines = np.append(ids, more_ids), np.append(cosines, more)
-        best = np.lexsort((ids, -np.round(cosines, 12)))[:k]
-        return ids[best], cosines[best]
+        bounds = np.maximum.reduceat(cosines, self.blocks) + values @ self.most[at]
+        near = bounds > _least_of(cosines, k)
+        sizes = self.size[at][:, near]
+        entries = spans(self.start[at][:, near].ravel(), sizes.ravel())
+        added = np.repeat(values, sizes.sum(axis=1)) * self.value[entries]
+        cosines = cosines + np.bincount(self.example[entries], added, len(cosines))
+        cosines[~np.repeat(near, BLOCK)[:len(cosines)]] = 0.0
+        ids = np.flatnonzero(cosines > _least_of(cosines, k))
+        best = ids[np.lexsort((ids, -np.round(cosines[ids], 12)))[:k]]
+        return best, cosines[best]
+
+
+def _least_of(cosines: np.ndarray, k: int) -> float:
+    """Just below the ``k``-th largest cosine; 0 if fewer are above zero."""
+    return max(np.partition(cosines, len(cosines) - k)[len(cosines) - k] - 1e-9, 0.0) if len(cosines) >= k else 0.0
 
 
 @held_by_worker
@@ -238,15 +270,20 @@ def score(text: Column | str, examples: Examples, k: int = 15, prior: float = 0.
     kind, name = (pa.int64(), "bigint") if isinstance(sample_id, int) else (pa.string(), "string")
     neighbour = pa.struct([("id", kind), ("cosine", pa.float64())])
     result = pa.struct([("score", pa.float64()), ("evidence", pa.list_(neighbour))])
+    names = pa.array(examples.ids, kind)
 
     def part(texts: pa.Array) -> pa.Array:
-        index, out = _index(examples), []
-        for text in texts.to_pylist():
-            ids, cosines = index.nearest(*index.vectors.of(text), k)
-            vote = cosines @ index.labels[ids] / (cosines.sum() + prior)
-            out.append({"score": float(np.clip(vote, 0, 1)),
-                        "evidence": [{"id": examples.ids[i], "cosine": float(c)} for i, c in zip(ids, cosines)]})
-        return pa.array(out, result)
+        index, found = _index(examples), []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            vectors = [index.vectors.of(text) for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]
+            found += [index.nearest(*vector, k, shared) for vector, shared in zip(vectors, index.shared(vectors))]
+        votes = [float(np.clip(cosines @ index.labels[ids] / (cosines.sum() + prior), 0, 1)) for ids, cosines in found]
+        ends = np.cumsum([0, *(len(ids) for ids, _ in found)])
+        ids, cosines = (np.concatenate(v) for v in zip(*found))
+        evidence = pa.StructArray.from_arrays([names.take(pa.array(ids)), pa.array(cosines)], fields=list(neighbour))
+        return pa.StructArray.from_arrays(
+            [pa.array(votes, pa.float64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), evidence)],
+            fields=list(result))
 
     @F.arrow_udf(f"score double, evidence array<struct<id: {name}, cosine: double>>")
     def scored(texts: pa.Array) -> pa.Array:
